@@ -87,7 +87,8 @@ def running_sums(df: DataFrame, keys: Sequence[str], order: Sequence[str],
 
 
 def floored_counter(df: DataFrame, keys: Sequence[str], order: Sequence[str], delta: Column,
-                    out: str, initial: Column | None = None) -> DataFrame:
+                    out: str, initial: Column | None = None,
+                    floor_hit_out: str | None = None) -> DataFrame:
     """Add ``out``: a counter per key that moves by ``delta`` and never drops below 0.
 
     Sequentially ``c = max(0, c + delta)`` starting from ``initial`` (default
@@ -95,6 +96,10 @@ def floored_counter(df: DataFrame, keys: Sequence[str], order: Sequence[str], de
     In closed form, with X the running sum of delta plus the start value,
     ``c = X - least(0, running min of X)``; buckets carry the sum and the
     minimum of earlier buckets.
+
+    ``floor_hit_out`` names an optional flag: the row lowered a counter that
+    was already 0.  That happens exactly when X makes a new strict minimum
+    below 0.
     """
     keys = list(keys)
     start = initial if initial is not None else F.lit(0).cast("long")
@@ -104,6 +109,9 @@ def floored_counter(df: DataFrame, keys: Sequence[str], order: Sequence[str], de
              .withColumn("_c0", start.cast("long"))
              .withColumn("_p", F.sum("_d").over(local_w))
              .withColumn("_m", F.min("_p").over(local_w)))
+    if floor_hit_out:
+        local = local.withColumn("_mb", F.min("_p").over(
+            Window.partitionBy(*keys, BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)))
     summary = local.groupBy(*keys, BUCKET).agg(
         F.sum("_d").alias("_s"), F.min("_p").alias("_mn"), F.max("_c0").alias("_start"))
     before = (Window.partitionBy(*keys).orderBy(BUCKET)
@@ -116,7 +124,12 @@ def floored_counter(df: DataFrame, keys: Sequence[str], order: Sequence[str], de
     joined = _join_back(local, summary, keys)
     value = (F.col("_base") + F.col("_p")
              - F.least(F.col("_mprev"), F.col("_base") + F.col("_m"), F.lit(0).cast("long")))
-    return joined.withColumn(out, value).drop("_d", "_c0", "_p", "_m", "_base", "_mprev")
+    joined = joined.withColumn(out, value)
+    if floor_hit_out:
+        x = F.col("_base") + F.col("_p")
+        prior_min = F.least(F.col("_mprev"), F.coalesce(F.col("_base") + F.col("_mb"), F.col("_mprev")))
+        joined = joined.withColumn(floor_hit_out, (F.col("_d") < 0) & (x < prior_min)).drop("_mb")
+    return joined.drop("_d", "_c0", "_p", "_m", "_base", "_mprev")
 
 
 def prior_flag(df: DataFrame, keys: Sequence[str], order: Sequence[str], flag: Column,
