@@ -161,3 +161,27 @@ def running_max_before(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     summary = summary.select(*keys, BUCKET, F.max("_sx").over(before).alias("_cx"))
     joined = _join_back(local, summary, keys)
     return joined.withColumn(out, F.greatest(F.col("_lx"), F.col("_cx"))).drop("_x", "_lx", "_cx")
+
+
+def previous_value(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column,
+                   out: str, exists_out: str | None = None) -> DataFrame:
+    """Add ``out``: ``value`` of the previous row of the key in ``order`` (a bucketed lag).
+
+    The first row of a bucket takes the last row of the nearest earlier
+    non-empty bucket of its key.  ``exists_out`` optionally flags rows that
+    have a previous row at all (the value itself may be null).
+    """
+    keys = list(keys)
+    w = Window.partitionBy(*keys, BUCKET).orderBy(*order)
+    local = (df.withColumn("_x", value)
+             .withColumn("_rn", F.row_number().over(w))
+             .withColumn("_lx", F.lag("_x").over(w)))
+    summary = local.groupBy(*keys, BUCKET).agg(F.max_by("_x", F.col("_rn")).alias("_last"))
+    summary = summary.select(*keys, BUCKET, F.lag(F.struct(F.col("_last").alias("v"))).over(
+        Window.partitionBy(*keys).orderBy(BUCKET)).alias("_carry"))
+    joined = _join_back(local, summary, keys)
+    first = F.col("_rn") == 1
+    joined = joined.withColumn(out, F.when(first, F.col("_carry.v")).otherwise(F.col("_lx")))
+    if exists_out:
+        joined = joined.withColumn(exists_out, ~first | F.col("_carry").isNotNull())
+    return joined.drop("_x", "_rn", "_lx", "_carry")
