@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tavern.functions.events import HEADER_MEMBERS, is_purchase, record_time_text, with_members
 from tavern.operators.joins import small_side
 from tavern.operators.scan import add_buckets, previous_value, running_sums
-from tavern.plans.landing import guild_events
+from tavern.plans.landing import LOG_EVENTS_SQL, guild_events
 from tavern.session import use_utc
 from tavern.sources.log import one_per_position, read_log
 from tavern.sources.tables import read_starter_guilds
@@ -169,8 +169,6 @@ def player_guild_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---- DuckDB reference SQL (over views event_log, starter_guilds) ----------------
 
-from tavern.plans.landing import LOG_EVENTS_SQL  # noqa: E402
-
 HOURLY_EVENT_COUNTS_SQL = LOG_EVENTS_SQL + """
 SELECT date_trunc('hour', timezone('UTC', record_time)) AS hour, event_type, count(*) AS num_events,
        count(DISTINCT host) AS num_hosts

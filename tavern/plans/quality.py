@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tavern.functions.events import document, is_object, raw_text, record_time_text, string_member
 from tavern.operators.joins import small_side
 from tavern.operators.scan import add_buckets, previous_value, prior_flag, running_max_before, running_sums
-from tavern.plans.landing import guild_events
+from tavern.plans.landing import LOG_EVENTS_SQL, guild_events
 from tavern.session import job_dir, use_utc
 from tavern.sources.log import POSITION, one_per_position, read_log
 from tavern.sources.tables import read_starter_guilds
@@ -184,8 +184,6 @@ def guild_counter_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---- DuckDB reference SQL (over views event_log, starter_guilds) ----------------
 
-from tavern.plans.landing import LOG_EVENTS_SQL  # noqa: E402
-
 EVENT_TYPE_CENSUS_SQL = LOG_EVENTS_SQL + """
 SELECT event_type, count(*) AS num_records,
   list_filter([CASE WHEN contains(event_type, 'guild') THEN 'guilds' END,
