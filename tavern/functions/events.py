@@ -97,20 +97,25 @@ def with_members(log: DataFrame, members: Sequence[tuple[str, str, str]],
     Adds ``log_partition, log_offset, record_time, is_event`` and one column
     per member.  ``raw_event`` is added when ``keep_raw`` is set.
     """
-    doc = document(F.col("value"))
+    # The parsed document is tied to the (non-deterministic) task id, so the
+    # optimizer keeps route filters above this projection instead of
+    # inlining the parse into them: each value is parsed exactly once.
+    doc = F.when(F.spark_partition_id() >= 0, document(F.col("value")))
     cols = [
         F.col("partition").alias("log_partition"),
         F.col("offset").alias("log_offset"),
         F.col("timestamp").alias("record_time"),
-        is_object(F.col("value"), doc).alias("is_event"),
+        doc.alias("_doc"),
+        F.col("value").cast("string").rlike(OBJECT_START).alias("_brace"),
     ]
     if keep_raw:
         cols.append(raw_text(F.col("value")).alias("raw_event"))
-    parsed = log.select(*cols, doc.alias("_doc"))
+    parsed = log.select(*cols)
+    event = F.col("_doc").isNotNull() & F.col("_brace")
     return parsed.select(
-        *[c for c in parsed.columns if c != "_doc"],
-        *[F.when(F.col("is_event"), member(F.col("_doc"), name, kind)).alias(alias)
-          for alias, name, kind in members],
+        *[c for c in parsed.columns if c not in ("_doc", "_brace")],
+        event.alias("is_event"),
+        *[F.when(event, member(F.col("_doc"), name, kind)).alias(alias) for alias, name, kind in members],
     )
 
 

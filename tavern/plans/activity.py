@@ -22,6 +22,7 @@ from tavern.sources.tables import read_starter_guilds
 
 LOG_ORDER = ["record_time", "log_partition", "log_offset"]
 SESSION_GAP_SECONDS = 30 * 60
+SESSION_COLUMNS = ["host", "record_time", "event_type", "cost"]
 
 EVENT_MEMBERS = HEADER_MEMBERS + [
     ("event_type", "event_type", "string"),
@@ -31,16 +32,22 @@ EVENT_MEMBERS = HEADER_MEMBERS + [
 ]
 
 
-def all_events(spark: SparkSession, base_dir: str, members=EVENT_MEMBERS) -> DataFrame:
-    """Every readable event, one per record, with the common members."""
+def all_events(spark: SparkSession, base_dir: str, columns: list[str]) -> DataFrame:
+    """Every readable event, one per record, with its position and ``columns``.
+
+    ``columns`` name members of ``EVENT_MEMBERS`` or ``record_time``; only
+    those are read and carried through the de-duplicating shuffle.
+    """
     use_utc(spark)
+    members = [m for m in EVENT_MEMBERS if m[0] in columns]
     rows = with_members(read_log(spark, base_dir), members).filter(F.col("is_event"))
-    return one_per_position(rows.drop("is_event"))
+    return one_per_position(rows.select(*dict.fromkeys(["log_partition", "log_offset", *columns])))
 
 
 def hourly_event_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Events and distinct hosts per UTC hour and event_type."""
-    rows = all_events(spark, base_dir).filter(F.col("event_type").isNotNull())
+    rows = all_events(spark, base_dir, ["record_time", "event_type", "host"]).filter(
+        F.col("event_type").isNotNull())
     return rows.groupBy(F.date_trunc("hour", "record_time").alias("hour"), "event_type").agg(
         F.count("*").alias("num_events"), F.count_distinct("host").alias("num_hosts"))
 
@@ -54,12 +61,12 @@ def daily_active(rows: DataFrame) -> DataFrame:
 
 def daily_active_players(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct active and paying hosts per UTC day."""
-    return daily_active(all_events(spark, base_dir))
+    return daily_active(all_events(spark, base_dir, ["record_time", "host", "event_type"]))
 
 
 def last_seen_per_player(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each host's last event in log order and its number of events."""
-    rows = all_events(spark, base_dir).filter(F.col("host").isNotNull())
+    rows = all_events(spark, base_dir, ["host", "record_time", "event_type"]).filter(F.col("host").isNotNull())
     last = rows.groupBy("host").agg(
         F.max_by(F.struct(F.col("record_time").alias("last_time"), "event_type", "log_partition", "log_offset"),
                  F.struct(*LOG_ORDER)).alias("l"),
@@ -69,7 +76,7 @@ def last_seen_per_player(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def user_agent_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Events, hosts and purchases per User-Agent."""
-    rows = all_events(spark, base_dir)
+    rows = all_events(spark, base_dir, ["user_agent", "host", "event_type"])
     return (rows.groupBy("user_agent").agg(
         F.count("*").alias("num_events"), F.count_distinct("host").alias("num_hosts"),
         F.count(F.when(is_purchase(F.col("event_type")), 1)).alias("num_purchases"))
@@ -78,7 +85,7 @@ def user_agent_mix(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def region_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Events, purchases and revenue per X-Region header value."""
-    rows = all_events(spark, base_dir)
+    rows = all_events(spark, base_dir, ["region", "event_type", "cost"])
     purchase = is_purchase(F.col("event_type"))
     return rows.groupBy("region").agg(
         F.count("*").alias("num_events"), F.count(F.when(purchase, 1)).alias("num_purchases"),
@@ -102,20 +109,22 @@ def sessions(rows: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFra
 
 def player_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each host's sessions: start, end, events, purchases and spend."""
-    rows = all_events(spark, base_dir).filter(F.col("host").isNotNull()).select(
+    rows = all_events(spark, base_dir, SESSION_COLUMNS).filter(F.col("host")
+                                                               .isNotNull()).select(
         "host", "record_time", "log_partition", "log_offset", "event_type", "cost")
     return sessions(rows).select("host", "session_start", "session_end", "num_events",
                                  "num_purchases", "money_spent")
 
 
-def _guilds(spark: SparkSession, base_dir: str) -> DataFrame:
+def _guilds(spark: SparkSession, base_dir: str, columns: list[str]) -> DataFrame:
     use_utc(spark)
-    return guild_events(read_log(spark, base_dir), keep_time=True)
+    return guild_events(read_log(spark, base_dir), columns=columns)
 
 
 def guild_size_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     """End-of-day member count per guild, from the counters written in guild events."""
-    rows = _guilds(spark, base_dir).filter(F.col("guild_member_cnt").isNotNull())
+    rows = _guilds(spark, base_dir, ["guild_name", "guild_member_cnt", *LOG_ORDER]).filter(
+        F.col("guild_member_cnt").isNotNull())
     return rows.groupBy("guild_name", F.to_date("record_time").alias("day")).agg(
         F.max_by("guild_member_cnt", F.struct(*LOG_ORDER)).alias("members"),
         F.count("*").alias("num_events"))
@@ -123,7 +132,7 @@ def guild_size_daily(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def guild_net_change_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily joins, valid leaves and net change per guild."""
-    rows = _guilds(spark, base_dir)
+    rows = _guilds(spark, base_dir, ["guild_name", "record_time", "event_type", "guild_member_cnt"])
     join = F.col("event_type") == "join_guild"
     leave = (F.col("event_type") == "leave_guild") & F.col("guild_member_cnt").isNotNull()
     daily = rows.filter(join | leave).groupBy("guild_name", F.to_date("record_time").alias("day")).agg(
@@ -134,7 +143,7 @@ def guild_net_change_daily(spark: SparkSession, base_dir: str) -> DataFrame:
 def starter_guild_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Joins, leaves and last member count of every starter guild, untouched ones included."""
     starters = read_starter_guilds(spark, base_dir)
-    rows = _guilds(spark, base_dir).join(
+    rows = _guilds(spark, base_dir, ["guild_name", "event_type", "guild_member_cnt", *LOG_ORDER]).join(
         small_side(starters.select(F.col("guild_name").alias("_g"))), F.col("guild_name") == F.col("_g"),
         "left_semi")
     stats = rows.groupBy("guild_name").agg(
@@ -149,7 +158,7 @@ def starter_guild_activity(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def unknown_guild_leaves(spark: SparkSession, base_dir: str) -> DataFrame:
     """Leaves of guilds that did not exist, by guild name."""
-    rows = _guilds(spark, base_dir).filter(
+    rows = _guilds(spark, base_dir, ["guild_name", "event_type", "guild_member_cnt", "host"]).filter(
         (F.col("event_type") == "leave_guild") & F.col("guild_member_cnt").isNull())
     return (rows.groupBy("guild_name").agg(F.count("*").alias("num_leaves"),
                                            F.count_distinct("host").alias("num_hosts"))
@@ -158,7 +167,8 @@ def unknown_guild_leaves(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def player_guild_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per host: joins, valid leaves and distinct guilds joined and left."""
-    rows = _guilds(spark, base_dir).filter(F.col("host").isNotNull())
+    rows = _guilds(spark, base_dir, ["host", "event_type", "guild_member_cnt", "guild_name"]).filter(
+        F.col("host").isNotNull())
     join = F.col("event_type") == "join_guild"
     leave = (F.col("event_type") == "leave_guild") & F.col("guild_member_cnt").isNotNull()
     return rows.filter(join | leave).groupBy("host").agg(

@@ -41,38 +41,53 @@ ROUTES = {
 
 
 def route_rows(log: DataFrame, members, predicate, keep_raw: bool = False,
-               dedupe: bool = True) -> DataFrame:
-    """Rows of one route: events passing ``predicate`` with their members."""
-    rows = with_members(log, members, keep_raw=keep_raw)
+               dedupe: bool = True, columns=None) -> DataFrame:
+    """Rows of one route: events passing ``predicate`` with their members.
+
+    ``columns`` (landed column names, optionally ``record_time`` and
+    ``raw_event``) limits which members are read and carried through the
+    de-duplicating shuffle; the log position is always kept.
+    """
+    wanted = None if columns is None else set(columns) | {"event_type"}
+    picked = [m for m in members if wanted is None or m[0] in wanted]
+    rows = with_members(log, picked, keep_raw=keep_raw)
     rows = rows.filter(predicate(F.col("event_type")))
-    rows = rows.withColumn("timestamp", record_time_text(F.col("record_time")))
+    if columns is None or "timestamp" in columns:
+        rows = rows.withColumn("timestamp", record_time_text(F.col("record_time")))
+    if columns is not None:
+        rows = rows.select(*dict.fromkeys(["log_partition", "log_offset", *columns]))
     return one_per_position(rows) if dedupe else rows
 
 
+def _landed(log: DataFrame, members, predicate, landed_columns, columns, keep_time, keep_raw, dedupe):
+    if columns is None:
+        columns = (["raw_event"] if keep_raw else []) + (["record_time"] if keep_time else []) + landed_columns
+    rows = route_rows(log, members, predicate, keep_raw="raw_event" in columns, dedupe=dedupe, columns=columns)
+    return rows.select(*columns)
+
+
 def purchase_events(log: DataFrame, keep_time: bool = False, keep_raw: bool = False,
-                    dedupe: bool = True) -> DataFrame:
-    """Purchases with the landed columns (plus ``record_time``/``raw_event`` on request)."""
-    rows = route_rows(log, PURCHASE_MEMBERS, is_purchase, keep_raw=keep_raw, dedupe=dedupe)
-    extra = (["raw_event"] if keep_raw else []) + (["record_time"] if keep_time else [])
-    return rows.select(*extra, *PURCHASE_COLUMNS)
+                    dedupe: bool = True, columns=None) -> DataFrame:
+    """Purchases with the landed columns, or just ``columns`` (plus ``record_time``/``raw_event`` on request)."""
+    return _landed(log, PURCHASE_MEMBERS, is_purchase, PURCHASE_COLUMNS, columns, keep_time, keep_raw, dedupe)
 
 
 def guild_events(log: DataFrame, keep_time: bool = False, keep_raw: bool = False,
-                 dedupe: bool = True) -> DataFrame:
-    """Guild events with the landed columns (plus ``record_time``/``raw_event`` on request)."""
-    rows = route_rows(log, GUILD_MEMBERS, is_guild_event, keep_raw=keep_raw, dedupe=dedupe)
-    extra = (["raw_event"] if keep_raw else []) + (["record_time"] if keep_time else [])
-    return rows.select(*extra, *GUILD_COLUMNS)
+                 dedupe: bool = True, columns=None) -> DataFrame:
+    """Guild events with the landed columns, or just ``columns`` (plus ``record_time``/``raw_event`` on request)."""
+    return _landed(log, GUILD_MEMBERS, is_guild_event, GUILD_COLUMNS, columns, keep_time, keep_raw, dedupe)
 
 
-def purchases(spark: SparkSession, base_dir: str, keep_time: bool = False) -> DataFrame:
+def purchases(spark: SparkSession, base_dir: str, keep_time: bool = False, columns=None) -> DataFrame:
+    """Purchases of the whole log; ``columns`` narrows what is read and shuffled."""
     use_utc(spark)
-    return purchase_events(read_log(spark, base_dir), keep_time=keep_time)
+    return purchase_events(read_log(spark, base_dir), keep_time=keep_time, columns=columns)
 
 
-def guilds(spark: SparkSession, base_dir: str, keep_time: bool = False) -> DataFrame:
+def guilds(spark: SparkSession, base_dir: str, keep_time: bool = False, columns=None) -> DataFrame:
+    """Guild events of the whole log; ``columns`` narrows what is read and shuffled."""
     use_utc(spark)
-    return guild_events(read_log(spark, base_dir), keep_time=keep_time)
+    return guild_events(read_log(spark, base_dir), keep_time=keep_time, columns=columns)
 
 
 def to_stored_names(df: DataFrame) -> DataFrame:

@@ -155,7 +155,8 @@ def guild_counter_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     guild.  The lookbacks are bucketed lags, so a hot guild or a single
     partition stays parallel.
     """
-    rows = guild_events(read_log(spark, base_dir)).filter(
+    rows = guild_events(read_log(spark, base_dir), columns=[
+        "log_partition", "log_offset", "event_type", "guild_name", "guild_member_cnt", "tot_guild_member_cnt"]).filter(
         F.col("event_type").isin("join_guild", "leave_guild")).select(
         "log_partition", "log_offset", "event_type", "guild_name", "guild_member_cnt", "tot_guild_member_cnt")
     rows = add_buckets(rows, F.col("log_offset"))

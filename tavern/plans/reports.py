@@ -17,6 +17,7 @@ from tavern.plans.landing import LOG_EVENTS_SQL, guilds, purchases
 from tavern.sources.tables import read_item_prices
 
 LOG_ORDER = ["record_time", "log_partition", "log_offset"]
+GUILD_HOST_COLUMNS = ["host", "event_type", "guild_member_cnt", "guild_name"]
 
 
 def _money(col: str = "cost"):
@@ -33,12 +34,12 @@ def sample_purchases(spark: SparkSession, base_dir: str, n: int = 5) -> DataFram
 
 def distinct_buyers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every host that bought something."""
-    return purchases(spark, base_dir).select("host").distinct()
+    return purchases(spark, base_dir, columns=["host"]).select("host").distinct()
 
 
 def purchases_by_player(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hosts by number of purchases, most first."""
-    return (purchases(spark, base_dir).groupBy("host").agg(F.count("*").alias("num_purchases"))
+    return (purchases(spark, base_dir, columns=["host"]).groupBy("host").agg(F.count("*").alias("num_purchases"))
             .orderBy(F.desc("num_purchases"), F.asc_nulls_last("host")))
 
 
@@ -48,24 +49,24 @@ def spend_per_host(rows: DataFrame) -> DataFrame:
 
 def spend_by_player(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hosts by money spent on priced items, most first."""
-    return (spend_per_host(purchases(spark, base_dir))
+    return (spend_per_host(purchases(spark, base_dir, columns=["host", "cost"]))
             .orderBy(F.desc_nulls_last("money_spent"), F.asc_nulls_last("host")))
 
 
 def purchases_by_item(spark: SparkSession, base_dir: str) -> DataFrame:
     """Items by number of purchases, most first."""
-    return (purchases(spark, base_dir).groupBy("type").agg(F.count("*").alias("num_purchases"))
+    return (purchases(spark, base_dir, columns=["type"]).groupBy("type").agg(F.count("*").alias("num_purchases"))
             .orderBy(F.desc("num_purchases"), F.asc_nulls_last("type")))
 
 
 def guild_event_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Number of guild events."""
-    return guilds(spark, base_dir).agg(F.count("*").alias("num_events"))
+    return guilds(spark, base_dir, columns=["event_type"]).agg(F.count("*").alias("num_events"))
 
 
 def valid_guild_event_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Number of guild events that carry a member count."""
-    return (guilds(spark, base_dir).filter(F.col("guild_member_cnt").isNotNull())
+    return (guilds(spark, base_dir, columns=["guild_member_cnt"]).filter(F.col("guild_member_cnt").isNotNull())
             .agg(F.count("*").alias("num_events")))
 
 
@@ -75,7 +76,8 @@ def current_guild_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
     The latest row per guild is a ``max_by`` aggregate, reduced map-side, so
     a guild with a third of all events still costs one row per task.
     """
-    rows = guilds(spark, base_dir, keep_time=True).filter(F.col("guild_member_cnt").isNotNull())
+    rows = guilds(spark, base_dir, columns=["guild_name", "guild_member_cnt", "record_time", "log_partition", "log_offset"]).filter(
+        F.col("guild_member_cnt").isNotNull())
     latest = rows.groupBy("guild_name").agg(
         F.max_by("guild_member_cnt", F.struct(*LOG_ORDER)).alias("guild_member_cnt"))
     return latest.orderBy(F.desc("guild_member_cnt"), F.asc_nulls_last("guild_name"))
@@ -90,19 +92,19 @@ def _distinct_guilds_by_host(rows: DataFrame, event_type: str) -> DataFrame:
 
 def guilds_joined_by_player(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct guilds each host joined."""
-    return _distinct_guilds_by_host(guilds(spark, base_dir), "join_guild")
+    return _distinct_guilds_by_host(guilds(spark, base_dir, columns=GUILD_HOST_COLUMNS), "join_guild")
 
 
 def guilds_left_by_player(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct existing guilds each host left."""
-    return _distinct_guilds_by_host(guilds(spark, base_dir), "leave_guild")
+    return _distinct_guilds_by_host(guilds(spark, base_dir, columns=GUILD_HOST_COLUMNS), "leave_guild")
 
 
 # ---- spending reports ----------------------------------------------------------
 
 def spend_by_item(spark: SparkSession, base_dir: str) -> DataFrame:
     """Revenue, purchases and distinct buyers per item."""
-    return (purchases(spark, base_dir).groupBy("type").agg(
+    return (purchases(spark, base_dir, columns=["type", "cost", "host"]).groupBy("type").agg(
         F.count("*").alias("num_purchases"), _money().alias("money_spent"),
         F.count_distinct("host").alias("num_buyers"))
         .orderBy(F.desc_nulls_last("money_spent"), F.asc_nulls_last("type")))
@@ -110,7 +112,7 @@ def spend_by_item(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def daily_spend_by_kind(spark: SparkSession, base_dir: str) -> DataFrame:
     """Revenue and purchases per UTC day and purchase event type."""
-    rows = purchases(spark, base_dir, keep_time=True)
+    rows = purchases(spark, base_dir, columns=["record_time", "event_type", "cost"])
     return (rows.groupBy(F.to_date("record_time").alias("day"), "event_type")
             .agg(F.count("*").alias("num_purchases"), _money().alias("money_spent")))
 
@@ -122,7 +124,7 @@ def top_spenders(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     ``k``; they come from a distributed top-k (at most ``k`` rows), get their
     ranks from cumulative counts, and are joined back by value.
     """
-    spend = spend_per_host(purchases(spark, base_dir)).filter(
+    spend = spend_per_host(purchases(spark, base_dir, columns=["host", "cost"])).filter(
         F.col("host").isNotNull() & F.col("money_spent").isNotNull())
     values = (spend.groupBy("money_spent").agg(F.count("*").alias("n"))
               .orderBy(F.desc("money_spent")).limit(k))
@@ -135,7 +137,7 @@ def top_spenders(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
 
 def unpriced_purchases(spark: SparkSession, base_dir: str) -> DataFrame:
     """Items bought without a price, by purchase type."""
-    rows = purchases(spark, base_dir).filter(F.col("cost").isNull())
+    rows = purchases(spark, base_dir, columns=["event_type", "type", "cost", "host"]).filter(F.col("cost").isNull())
     return (rows.groupBy("event_type", "type").agg(
         F.count("*").alias("num_purchases"), F.count_distinct("host").alias("num_buyers"))
         .orderBy(F.desc("num_purchases"), F.asc_nulls_last("event_type"), F.asc_nulls_last("type")))
@@ -143,7 +145,7 @@ def unpriced_purchases(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def catalog_items_never_bought(spark: SparkSession, base_dir: str) -> DataFrame:
     """Price-list items never bought through their own shop."""
-    bought = (purchases(spark, base_dir).select("event_type", "type").distinct()
+    bought = (purchases(spark, base_dir, columns=["event_type", "type"]).select("event_type", "type").distinct()
               .filter(F.col("event_type").startswith("purchase_")))
     prices = read_item_prices(spark, base_dir)
     cond = ((F.concat(F.lit("purchase_"), prices["kind"]) == bought["event_type"])
@@ -153,7 +155,8 @@ def catalog_items_never_bought(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def player_kind_spend_pivot(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sword and shield purchase counts and spend per host, side by side."""
-    rows = purchases(spark, base_dir).filter(F.col("event_type").isin("purchase_sword", "purchase_shield"))
+    rows = purchases(spark, base_dir, columns=["host", "event_type", "cost"]).filter(
+        F.col("event_type").isin("purchase_sword", "purchase_shield"))
     sword = F.col("event_type") == "purchase_sword"
     shield = F.col("event_type") == "purchase_shield"
     return rows.groupBy("host").agg(
@@ -165,7 +168,7 @@ def player_kind_spend_pivot(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def spend_rollup_kind_item(spark: SparkSession, base_dir: str) -> DataFrame:
     """Revenue per (event_type, type), subtotals per event_type and a grand total."""
-    rows = purchases(spark, base_dir)
+    rows = purchases(spark, base_dir, columns=["event_type", "type", "cost"])
     rolled = rows.rollup("event_type", "type").agg(
         F.grouping_id().alias("_gid"), F.count("*").alias("num_purchases"), _money().alias("money_spent"))
     level = F.when(F.col("_gid") == 0, 0).when(F.col("_gid") == 1, 1).otherwise(2).cast("int")
@@ -174,7 +177,7 @@ def spend_rollup_kind_item(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def cumulative_spend_per_player(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each host's running spend and purchase number after every purchase, in log order."""
-    rows = purchases(spark, base_dir, keep_time=True)
+    rows = purchases(spark, base_dir, columns=["host", "cost", "record_time", "log_partition", "log_offset"])
     rows = add_buckets(rows, F.unix_micros("record_time"))
     out = running_sums(rows, ["host"], LOG_ORDER, {
         "purchase_number": F.lit(1).cast("long"),
@@ -185,7 +188,8 @@ def cumulative_spend_per_player(spark: SparkSession, base_dir: str) -> DataFrame
 
 def first_purchase_per_player(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each host's first purchase in log order."""
-    rows = purchases(spark, base_dir, keep_time=True).filter(F.col("host").isNotNull())
+    rows = purchases(spark, base_dir, columns=["host", "type", "cost", "record_time", "log_partition", "log_offset"]).filter(
+        F.col("host").isNotNull())
     first = rows.groupBy("host").agg(F.min_by(
         F.struct(F.col("record_time").alias("first_time"), "type", "cost", "log_partition", "log_offset"),
         F.struct(*LOG_ORDER)).alias("f"))
@@ -200,7 +204,7 @@ def purchase_gap_per_player(spark: SparkSession, base_dir: str) -> DataFrame:
     the longest gap inside each time bucket and the gaps across bucket
     boundaries, so a hot host is scanned in parallel.
     """
-    rows = (purchases(spark, base_dir, keep_time=True).filter(F.col("host").isNotNull())
+    rows = (purchases(spark, base_dir, columns=["host", "record_time", "log_partition", "log_offset"]).filter(F.col("host").isNotNull())
             .select("host", F.unix_micros("record_time").alias("t"), "log_partition", "log_offset"))
     rows = add_buckets(rows, F.col("t"))
     w = Window.partitionBy("host", "_bucket").orderBy("t", "log_partition", "log_offset")
@@ -236,7 +240,7 @@ def nearest_rank_percentiles(values: DataFrame, col: str, percents: list[int]) -
 
 def player_spend_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact nearest-rank 50th, 90th and 99th percentile of spend per paying host."""
-    spend = spend_per_host(purchases(spark, base_dir)).filter(
+    spend = spend_per_host(purchases(spark, base_dir, columns=["host", "cost"])).filter(
         F.col("host").isNotNull() & F.col("money_spent").isNotNull())
     return nearest_rank_percentiles(spend, "money_spent", [50, 90, 99])
 
@@ -249,7 +253,7 @@ def item_pair_buyers(spark: SparkSession, base_dir: str) -> DataFrame:
     item set (at most one per set and pair of catalogue names) rather than
     once per host.
     """
-    rows = (purchases(spark, base_dir).filter(F.col("host").isNotNull() & F.col("type").isNotNull())
+    rows = (purchases(spark, base_dir, columns=["host", "type"]).filter(F.col("host").isNotNull() & F.col("type").isNotNull())
             .select("host", "type").distinct())
     per_item = rows.groupBy("type").agg(F.count("*").alias("n_item"))
     sets = (rows.groupBy("host").agg(F.array_sort(F.collect_set("type")).alias("items"))

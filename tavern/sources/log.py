@@ -65,7 +65,10 @@ def read_log_stream_kafka(spark: SparkSession, bootstrap_servers: str, topic: st
 def one_per_position(df: DataFrame) -> DataFrame:
     """Keep one row per log position (partition, offset).
 
-    Apply this after projecting and filtering: copies are identical, so the
-    shuffle only carries the few columns a job needs.
+    Rows sharing a position are identical copies, so whole-row ``distinct``
+    is the same as keeping one row per position, and it runs as a hash
+    aggregate (``dropDuplicates`` on a key subset needs a sort-based one for
+    string columns).  Apply it after projecting and filtering, so the shuffle
+    only carries the few columns a job needs.
     """
-    return df.dropDuplicates(POSITION if "partition" in df.columns else ["log_partition", "log_offset"])
+    return df.distinct()
