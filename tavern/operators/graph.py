@@ -19,60 +19,105 @@ def _ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/rdd-checkpoints")
 
 
+def _cut(df: DataFrame, round_no: int, every: int = 5) -> DataFrame:
+    """Materialise one round: checkpoint every ``every`` rounds, cache otherwise."""
+    if round_no % every == 0:
+        return df.checkpoint()
+    out = df.cache()
+    out.count()
+    return out
+
+
 def bipartite_components(edges: DataFrame, max_iterations: int = 200) -> DataFrame:
     """Connected components of a bipartite graph given as distinct (host, guild) edges.
 
     Returns (host, component) where component is the smallest host of the
     component.  Min-label propagation: guilds take the smallest label of
     their hosts, hosts the smallest label of their guilds, until no host
-    label changes (at most the component diameter in rounds).  Each round's
-    labels are checkpointed, so the plan stays one round deep.
+    label changes (at most the component diameter in rounds).
     """
     spark = edges.sparkSession
     _ensure_checkpoint_dir(spark)
     edges = edges.checkpoint()
     labels = edges.select("host").distinct().withColumn("label", F.col("host")).checkpoint()
-    for _ in range(max_iterations):
+    previous = None
+    for i in range(1, max_iterations + 1):
         guild_labels = edges.join(labels, "host").groupBy("guild").agg(F.min("label").alias("glabel"))
         proposed = edges.join(guild_labels, "guild").groupBy("host").agg(F.min("glabel").alias("new"))
-        updated = (labels.join(proposed, "host", "left")
-                   .select("host", F.least("label", F.coalesce("new", "label")).alias("label"),
-                           (F.coalesce("new", "label") < F.col("label")).alias("changed"))
-                   .checkpoint())
+        updated = _cut(labels.join(proposed, "host", "left")
+                       .select("host", F.least("label", F.coalesce("new", "label")).alias("label"),
+                               (F.coalesce("new", "label") < F.col("label")).alias("changed")), i)
+        if previous is not None:
+            previous.unpersist()
+        previous = updated
         labels = updated.select("host", "label")
         if updated.filter("changed").limit(1).count() == 0:
             break
     return labels.withColumnRenamed("label", "component")
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
+def pagerank(edges: DataFrame, initial: DataFrame, damping: float = 0.85, tolerance: float = 1e-9,
              max_iterations: int = 500) -> DataFrame:
-    """PageRank of an undirected graph given as distinct (src, dst) node-id pairs, both directions.
+    """PageRank of an undirected graph given as distinct (src, dst) node pairs, both directions.
 
     Solves r(v) = (1 - d) / N + d * sum over neighbours u of r(u) / deg(u) by
-    power iteration until the largest change is below ``tolerance`` times
-    the largest rank.  It starts from the degree-proportional ranks (the
-    walk's stationary distribution without teleporting), which is close to
-    the answer.  Every node has an edge, so ranks keep summing to 1.  Each
-    round's ranks are checkpointed.  Returns (node, rank).
+    power iteration from ``initial`` (node, rank) until the largest change is
+    below ``tolerance`` times the largest rank.  Every node has an edge, so
+    ranks keep summing to 1.  Returns (node, rank).
     """
     spark = edges.sparkSession
     _ensure_checkpoint_dir(spark)
     edges = edges.checkpoint()
     degrees = edges.groupBy("src").agg(F.count("*").alias("deg")).withColumnRenamed("src", "node").checkpoint()
-    n, total_deg = degrees.agg(F.count("*"), F.sum("deg")).first()
+    n = degrees.count()
     if not n:
         return degrees.select("node", F.lit(0.0).alias("rank"))
     out_edges = edges.join(degrees.withColumnRenamed("node", "src"), "src").checkpoint()
-    ranks = degrees.select("node", (F.col("deg") / F.lit(float(total_deg))).alias("rank")).checkpoint()
-    for _ in range(max_iterations):
-        contrib = (out_edges.join(ranks.withColumnRenamed("node", "src"), "src")
+    ranks = initial.select("node", "rank").checkpoint()
+
+    def step(current: DataFrame) -> DataFrame:
+        contrib = (out_edges.join(current.withColumnRenamed("node", "src"), "src")
                    .groupBy("dst").agg(F.sum(F.col("rank") / F.col("deg")).alias("s")))
-        new = (degrees.select("node").join(contrib.withColumnRenamed("dst", "node"), "node", "left")
-               .select("node", ((1 - damping) / n + damping * F.coalesce("s", F.lit(0.0))).alias("rank")))
-        joined = new.join(ranks.withColumnRenamed("rank", "old"), "node").checkpoint()
+        return (degrees.select("node").join(contrib.withColumnRenamed("dst", "node"), "node", "left")
+                .select("node", ((1 - damping) / n + damping * F.coalesce("s", F.lit(0.0))).alias("rank")))
+
+    previous = None
+    for i in range(1, max_iterations + 1):
+        # Two steps per materialised round halve the number of Spark jobs.
+        once = step(ranks)
+        joined = _cut(step(once).join(once.withColumnRenamed("rank", "old"), "node"), i)
+        if previous is not None:
+            previous.unpersist()
+        previous = joined
         delta, top = joined.agg(F.max(F.abs(F.col("rank") - F.col("old"))), F.max("rank")).first()
         ranks = joined.select("node", "rank")
         if delta <= tolerance * top:
             break
     return ranks
+
+
+def bipartite_start(hosts: DataFrame, guilds: DataFrame, damping: float = 0.85) -> DataFrame:
+    """Starting ranks that already carry the fixed point's mass on each side of each component.
+
+    ``hosts`` and ``guilds`` are (node, component, deg).  On a bipartite
+    graph the random walk has eigenvalue -1 (and +1) per component, whose
+    error terms shrink only by ``damping`` per round.  Their weights are the
+    side masses, known in closed form: with N nodes and a component of Nh
+    hosts and Ng guilds, hosts hold (Nh + d Ng) / ((1 + d) N) and guilds
+    (Ng + d Nh) / ((1 + d) N).  Starting there (degree-proportional within a
+    side) removes those terms, so the iteration converges at the graph's
+    next eigenvalue instead.
+    """
+    nodes = (hosts.withColumn("side", F.lit("h")).unionByName(guilds.withColumn("side", F.lit("g"))))
+    n = nodes.count()
+    per = nodes.groupBy("component").agg(
+        F.count(F.when(F.col("side") == "h", 1)).alias("nh"), F.count(F.when(F.col("side") == "g", 1)).alias("ng"),
+        F.sum(F.when(F.col("side") == "h", F.col("deg"))).alias("dh"),
+        F.sum(F.when(F.col("side") == "g", F.col("deg"))).alias("dg"))
+    d = float(damping)
+    mass_h = (F.col("nh") + d * F.col("ng")) / ((1 + d) * n)
+    mass_g = (F.col("ng") + d * F.col("nh")) / ((1 + d) * n)
+    joined = nodes.join(per, "component")
+    rank = F.when(F.col("side") == "h", F.col("deg") / F.col("dh") * mass_h).otherwise(
+        F.col("deg") / F.col("dg") * mass_g)
+    return joined.select("node", rank.alias("rank"))

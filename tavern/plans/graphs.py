@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tavern.operators.graph import bipartite_components, pagerank
+from tavern.operators.graph import bipartite_components, bipartite_start, pagerank
 from tavern.plans.landing import guilds
 
 
@@ -28,11 +28,17 @@ def guild_player_components(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def guild_player_rank(spark: SparkSession, base_dir: str) -> DataFrame:
     """PageRank of every host and guild in the join graph."""
-    edges = join_edges(spark, base_dir)
+    edges = join_edges(spark, base_dir).checkpoint()
+    comp = bipartite_components(edges)
     h = F.concat(F.lit("h:"), F.col("host"))
     g = F.concat(F.lit("g:"), F.col("guild"))
+    with_comp = edges.join(comp, "host")
+    hosts = with_comp.groupBy("host", "component").agg(F.count("*").alias("deg")).select(
+        h.alias("node"), "component", "deg")
+    guilds_ = with_comp.groupBy("guild").agg(F.first("component").alias("component"),
+                                            F.count("*").alias("deg")).select(g.alias("node"), "component", "deg")
     both = edges.select(h.alias("src"), g.alias("dst")).unionByName(edges.select(g.alias("src"), h.alias("dst")))
-    ranks = pagerank(both)
+    ranks = pagerank(both, bipartite_start(hosts, guilds_))
     return ranks.select(
         F.when(F.col("node").startswith("h:"), "host").otherwise("guild").alias("node_kind"),
         F.substring("node", 3, 1 << 30).alias("node"), "rank")
