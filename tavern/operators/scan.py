@@ -12,6 +12,10 @@ in two passes instead:
 3. The carry is joined back on (key, bucket) and combined with the local
    value.
 
+Summaries are always read from the local window's output, so both branches
+share one shuffle of the input (Spark reuses the exchange) instead of
+recomputing the input pipeline for the summary.
+
 Rows of a hot key spread over many buckets, so no task holds more than one
 bucket of rows.  Buckets come from the order column's range and row count,
 read with one cheap aggregate.
@@ -74,7 +78,10 @@ def running_sums(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     local = df
     for name, value in values.items():
         local = local.withColumn(f"_v_{name}", value).withColumn(f"_p_{name}", F.sum(f"_v_{name}").over(local_w))
-    summary = local.groupBy(*keys, BUCKET).agg(*[F.sum(f"_v_{n}").alias(f"_s_{n}") for n in values])
+    # Rows before the first non-null value have a null running value and add
+    # nothing; reading the window output keeps both branches on one shuffle.
+    summary = local.groupBy(*keys, BUCKET).agg(*[
+        F.sum(F.when(F.col(f"_p_{n}").isNotNull(), F.col(f"_v_{n}"))).alias(f"_s_{n}") for n in values])
     carry_w = (Window.partitionBy(*keys).orderBy(BUCKET)
                .rowsBetween(Window.unboundedPreceding, -1))
     summary = summary.select(*keys, BUCKET, *[
@@ -113,7 +120,8 @@ def floored_counter(df: DataFrame, keys: Sequence[str], order: Sequence[str], de
         local = local.withColumn("_mb", F.min("_p").over(
             Window.partitionBy(*keys, BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)))
     summary = local.groupBy(*keys, BUCKET).agg(
-        F.sum("_d").alias("_s"), F.min("_p").alias("_mn"), F.max("_c0").alias("_start"))
+        F.sum(F.when(F.col("_p").isNotNull(), F.col("_d"))).alias("_s"), F.min("_m").alias("_mn"),
+        F.max("_c0").alias("_start"))
     before = (Window.partitionBy(*keys).orderBy(BUCKET)
               .rowsBetween(Window.unboundedPreceding, -1))
     summary = summary.withColumn("_base", F.col("_start") + F.coalesce(F.sum("_s").over(before), F.lit(0)))
@@ -140,7 +148,7 @@ def prior_flag(df: DataFrame, keys: Sequence[str], order: Sequence[str], flag: C
                .rowsBetween(Window.unboundedPreceding, -1))
     local = (df.withColumn("_f", F.coalesce(flag, F.lit(False)).cast("int"))
              .withColumn("_lf", F.coalesce(F.max("_f").over(local_w), F.lit(0))))
-    summary = local.groupBy(*keys, BUCKET).agg(F.max("_f").alias("_sf"))
+    summary = local.groupBy(*keys, BUCKET).agg(F.max(F.greatest("_f", "_lf")).alias("_sf"))
     before = (Window.partitionBy(*keys).orderBy(BUCKET)
               .rowsBetween(Window.unboundedPreceding, -1))
     summary = summary.select(*keys, BUCKET, F.coalesce(F.max("_sf").over(before), F.lit(0)).alias("_cf"))
@@ -155,7 +163,7 @@ def running_max_before(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     local_w = (Window.partitionBy(*keys, BUCKET).orderBy(*order)
                .rowsBetween(Window.unboundedPreceding, -1))
     local = df.withColumn("_x", value).withColumn("_lx", F.max("_x").over(local_w))
-    summary = local.groupBy(*keys, BUCKET).agg(F.max("_x").alias("_sx"))
+    summary = local.groupBy(*keys, BUCKET).agg(F.max(F.greatest("_x", "_lx")).alias("_sx"))
     before = (Window.partitionBy(*keys).orderBy(BUCKET)
               .rowsBetween(Window.unboundedPreceding, -1))
     summary = summary.select(*keys, BUCKET, F.max("_sx").over(before).alias("_cx"))
