@@ -33,19 +33,16 @@ BUCKET = "_bucket"
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
 
 
-def order_number(col: Column) -> Column:
-    """A long that grows with the order column (timestamps as microseconds)."""
-    return col
-
-
-def add_buckets(df: DataFrame, order_value: Column, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+def add_buckets(df: DataFrame, order_value: Column, rows_per_bucket: int | None = None,
                 stats_df: DataFrame | None = None) -> DataFrame:
     """Add ``_bucket``: contiguous ranges of ``order_value`` (a long).
 
     The range and row count are read from ``stats_df`` (default ``df``) with
-    one aggregate; about ``rows_per_bucket`` rows fall in a bucket when the
-    values are spread evenly.
+    one aggregate; about ``rows_per_bucket`` rows (default
+    ``DEFAULT_ROWS_PER_BUCKET``) fall in a bucket when the values are spread
+    evenly.
     """
+    rows_per_bucket = rows_per_bucket or DEFAULT_ROWS_PER_BUCKET
     source = stats_df if stats_df is not None else df
     lo, hi, n = source.select(order_value.alias("_v")).agg(
         F.min("_v"), F.max("_v"), F.count("_v")).first()
@@ -56,9 +53,18 @@ def add_buckets(df: DataFrame, order_value: Column, rows_per_bucket: int = DEFAU
     return df.withColumn(BUCKET, F.floor((order_value - F.lit(lo)) / F.lit(width)).cast("long"))
 
 
-def _join_back(local: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Join the per-(key, bucket) carries back; null keys match each other."""
+def _join_back(local: DataFrame, summary: DataFrame, keys: Sequence[str],
+               nullable_keys: bool = True) -> DataFrame:
+    """Join the per-(key, bucket) carries back.
+
+    With ``nullable_keys`` null keys match each other (a null-safe join);
+    without it the join is a plain equi-join on the key columns, whose output
+    keeps the (key, bucket) partitioning, so a following scan on the same
+    key needs no new shuffle.
+    """
     cols = list(keys) + [BUCKET]
+    if not nullable_keys or not keys:
+        return local.join(summary, on=cols, how="inner")
     renamed = summary.select(*[F.col(c).alias(f"_k{i}") for i, c in enumerate(cols)],
                              *[c for c in summary.columns if c not in cols])
     cond = [local[c].eqNullSafe(renamed[f"_k{i}"]) for i, c in enumerate(cols)]
@@ -95,7 +101,7 @@ def running_sums(df: DataFrame, keys: Sequence[str], order: Sequence[str],
 
 def floored_counter(df: DataFrame, keys: Sequence[str], order: Sequence[str], delta: Column,
                     out: str, initial: Column | None = None,
-                    floor_hit_out: str | None = None) -> DataFrame:
+                    floor_hit_out: str | None = None, nullable_keys: bool = True) -> DataFrame:
     """Add ``out``: a counter per key that moves by ``delta`` and never drops below 0.
 
     Sequentially ``c = max(0, c + delta)`` starting from ``initial`` (default
@@ -129,7 +135,7 @@ def floored_counter(df: DataFrame, keys: Sequence[str], order: Sequence[str], de
         "_mprev", F.least(F.lit(0).cast("long"),
                           F.coalesce(F.min(F.col("_base") + F.col("_mn")).over(before), F.lit(0))))
     summary = summary.select(*keys, BUCKET, "_base", "_mprev")
-    joined = _join_back(local, summary, keys)
+    joined = _join_back(local, summary, keys, nullable_keys)
     value = (F.col("_base") + F.col("_p")
              - F.least(F.col("_mprev"), F.col("_base") + F.col("_m"), F.lit(0).cast("long")))
     joined = joined.withColumn(out, value)
@@ -141,7 +147,7 @@ def floored_counter(df: DataFrame, keys: Sequence[str], order: Sequence[str], de
 
 
 def prior_flag(df: DataFrame, keys: Sequence[str], order: Sequence[str], flag: Column,
-               out: str) -> DataFrame:
+               out: str, nullable_keys: bool = True) -> DataFrame:
     """Add ``out``: whether an earlier row (strictly before, in ``order``) of the key has ``flag``."""
     keys = list(keys)
     local_w = (Window.partitionBy(*keys, BUCKET).orderBy(*order)
@@ -152,7 +158,7 @@ def prior_flag(df: DataFrame, keys: Sequence[str], order: Sequence[str], flag: C
     before = (Window.partitionBy(*keys).orderBy(BUCKET)
               .rowsBetween(Window.unboundedPreceding, -1))
     summary = summary.select(*keys, BUCKET, F.coalesce(F.max("_sf").over(before), F.lit(0)).alias("_cf"))
-    joined = _join_back(local, summary, keys)
+    joined = _join_back(local, summary, keys, nullable_keys)
     return joined.withColumn(out, (F.col("_lf") + F.col("_cf")) > 0).drop("_f", "_lf", "_cf")
 
 

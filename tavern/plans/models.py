@@ -221,8 +221,10 @@ def item_recommendations(spark: SparkSession, base_dir: str, k: int = 5) -> Data
     als = ALS(userCol="uid", itemCol="iid", ratingCol="n", implicitPrefs=True, rank=8, maxIter=8,
               regParam=0.1, seed=11, coldStartStrategy="drop")
     model = als.fit(data)
+    # Every catalogue item is scored for every host, so removing items a host
+    # already bought never leaves it short of candidates.
     n_items = items.count()
-    recs = model.recommendForAllUsers(min(n_items, k + 50))
+    recs = model.recommendForAllUsers(n_items)
     flat = recs.select("uid", F.posexplode("recommendations").alias("pos", "r")).select(
         "uid", "pos", F.col("r.iid").alias("iid"), F.col("r.rating").alias("score"))
     fresh = flat.join(data.select("uid", "iid"), ["uid", "iid"], "left_anti")

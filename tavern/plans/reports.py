@@ -230,7 +230,7 @@ def nearest_rank_percentiles(values: DataFrame, col: str, percents: list[int]) -
     scan, so no task holds more than a bucket of distinct values.
     """
     counts = values.groupBy(col).agg(F.count("*").alias("_n"))
-    counts = add_buckets(counts, F.col(col), rows_per_bucket=1_000_000)
+    counts = add_buckets(counts, F.col(col))
     cum = running_sums(counts.withColumn("_g", F.lit(0)), ["_g"], [col], {"_cum": F.col("_n")})
     n = counts.agg(F.sum("_n")).first()[0] or 0
     aggs = [F.min(F.when(F.col("_cum") * 100 >= F.lit(n * p), F.col(col))).alias(f"p{p}")

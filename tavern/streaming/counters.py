@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tavern.plans.requests import EVENT_COLUMNS, event_rows, publish_events, with_value
+from tavern.plans.requests import EVENT_COLUMNS, event_rows, one_per_request, publish_events, with_value
 from tavern.session import job_dir, use_utc
 from tavern.sources.requests import read_requests_stream
 from tavern.sources.tables import read_item_prices, read_starter_guilds
@@ -44,7 +44,7 @@ def process_batch(spark: SparkSession, base_dir: str, root: str, batch: DataFram
     last = markers.orderBy(F.desc("_batch")).limit(1).collect()
     prev_batch, total, max_seq = (last[0]["_batch"], last[0]["total"], last[0]["max_seq"]) if last else (None, 0, None)
 
-    rows = batch.select("seq", "ts", "path", "headers").dropDuplicates(["seq"]).persist()
+    rows = one_per_request(batch).persist()
     if max_seq is not None:
         old = rows.filter(F.col("seq") <= max_seq)
         bounds = old.agg(F.min("seq"), F.max("seq")).first()
