@@ -17,8 +17,8 @@ share one shuffle of the input (Spark reuses the exchange) instead of
 recomputing the input pipeline for the summary.
 
 Rows of a hot key spread over many buckets, so no task holds more than one
-bucket of rows.  Buckets come from the order column's range and row count,
-read with one cheap aggregate.
+bucket of rows.  Buckets are equal-count ranges of the order column, cut at
+its approximate quantiles.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer, QuantileDiscretizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,22 +36,28 @@ DEFAULT_ROWS_PER_BUCKET = 2_000_000
 
 def add_buckets(df: DataFrame, order_value: Column, rows_per_bucket: int | None = None,
                 stats_df: DataFrame | None = None) -> DataFrame:
-    """Add ``_bucket``: contiguous ranges of ``order_value`` (a long).
-
-    The range and row count are read from ``stats_df`` (default ``df``) with
-    one aggregate; about ``rows_per_bucket`` rows (default
-    ``DEFAULT_ROWS_PER_BUCKET``) fall in a bucket when the values are spread
-    evenly.
+    """Add ``_bucket``: contiguous ranges of ``order_value`` holding about equal row counts.
+
+    The row count of ``stats_df`` (default ``df``) sets the number of
+    buckets, about ``rows_per_bucket`` rows (default
+    ``DEFAULT_ROWS_PER_BUCKET``) each.  With more than one bucket the cut
+    points are approximate quantiles of the order value (one pass), applied
+    with a binary search per row, so a burst of rows in a short stretch of
+    time still spreads over several buckets.  Equal order values always share
+    a bucket.
     """
     rows_per_bucket = rows_per_bucket or DEFAULT_ROWS_PER_BUCKET
-    source = stats_df if stats_df is not None else df
-    lo, hi, n = source.select(order_value.alias("_v")).agg(
-        F.min("_v"), F.max("_v"), F.count("_v")).first()
-    if n == 0 or lo is None:
-        return df.withColumn(BUCKET, F.lit(0).cast("long"))
+    source = (stats_df if stats_df is not None else df).select(order_value.cast("double").alias("_v"))
+    n = source.agg(F.count("_v")).first()[0]
     buckets = max(1, math.ceil(n / rows_per_bucket))
-    width = max(1, math.ceil((hi - lo + 1) / buckets))
-    return df.withColumn(BUCKET, F.floor((order_value - F.lit(lo)) / F.lit(width)).cast("long"))
+    if buckets == 1:
+        return df.withColumn(BUCKET, F.lit(0).cast("long"))
+    cuts = QuantileDiscretizer(numBuckets=buckets, inputCol="_v", outputCol=BUCKET,
+                               relativeError=min(0.25 / buckets, 0.001), handleInvalid="keep").fit(source)
+    splits = cuts.getSplits()
+    bucketizer = Bucketizer(splits=splits, inputCol="_v", outputCol=BUCKET, handleInvalid="keep")
+    out = bucketizer.transform(df.withColumn("_v", order_value.cast("double")))
+    return out.withColumn(BUCKET, F.col(BUCKET).cast("long")).drop("_v")
 
 
 def _join_back(local: DataFrame, summary: DataFrame, keys: Sequence[str],
