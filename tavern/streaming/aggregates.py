@@ -7,20 +7,15 @@ latest row of every key.  Windows are one-minute tumbling windows on the
 record time; with no watermark, late records still count in their own
 minute (pass ``max_lateness`` to bound the state instead).
 
-Ordered per-partition logic - lateness against the highest time seen so far,
-and keeping the first of a group of retried messages - uses
-``applyInPandasWithState``, whose per-key state survives restarts in the
-checkpoint.
+Lateness against the highest time a partition has shown keeps each
+partition's high-water mark as per-batch state written next to the output;
+the first of a group of retried messages is a keyed streaming aggregate.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tavern.functions import routing
 from tavern.functions.events import PURCHASE_MEMBERS, is_purchase, raw_text, with_members
@@ -29,7 +24,10 @@ from tavern.plans.landing import GUILD_MEMBERS, is_guild_event
 from tavern.session import job_dir, use_utc
 from tavern.sources.log import read_log_stream
 from tavern.sources.requests import read_requests_stream
-from tavern.streaming.runner import changelog_sink, latest_per_key, read_batches, run_to_end, with_trigger
+from tavern.plans.quality import late_rows
+from tavern.streaming.runner import (
+    batch_folder, changelog_sink, latest_per_key, read_batches, run_to_end, with_trigger,
+)
 
 
 def _events_stream(spark: SparkSession, base_dir: str, members, max_files_per_trigger=None) -> DataFrame:
@@ -103,40 +101,58 @@ def stream_route_mix_per_minute(spark: SparkSession, base_dir: str) -> DataFrame
 
 # ---- ordered per-partition state ---------------------------------------------------
 
+HIGH_SCHEMA = "log_partition int, high timestamp, max_offset bigint, _batch long"
 LATE_SCHEMA = "log_partition int, log_offset bigint, timestamp timestamp, lateness_seconds double"
-LATE_STATE = "high_micros long"
 
 
-def _late_in_partition(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Flag records behind the highest time already seen in their partition (offset order)."""
-    frame = pd.concat(list(batches), ignore_index=True).sort_values("log_offset")
-    micros = frame["timestamp"].astype("int64") // 1000 if frame["timestamp"].dtype.kind == "M" else frame["t"]
-    high = state.get[0] if state.exists else None
-    seen_before = micros.cummax().shift(1)
-    if high is not None:
-        seen_before = seen_before.fillna(high).clip(lower=high)
-    late = seen_before.notna() & (micros < seen_before)
-    out = frame.loc[late, ["log_partition", "log_offset", "timestamp"]].copy()
-    out["lateness_seconds"] = (seen_before[late] - micros[late]) / 1e6
-    new_high = int(micros.max()) if high is None else max(high, int(micros.max()))
-    state.update((new_high,))
-    yield out
+def _late_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int) -> None:
+    """Flag a micro-batch's late records against each partition's highest time so far.
+
+    The previous batch's high-water marks enter the scan as one virtual record
+    per partition placed before every real offset, so the bucketed running
+    maximum carries them in; the new marks are written under this batch id
+    last, which makes a replayed batch read the same marks again.
+    """
+    marks = read_batches(spark, f"{root}/high", HIGH_SCHEMA).filter(F.col("_batch") < batch_id)
+    prev_batch = marks.agg(F.max("_batch")).first()[0]
+    rows = batch.select(F.col("partition").alias("log_partition"), F.col("offset").alias("log_offset"),
+                        "timestamp").distinct()
+    carried = None
+    if prev_batch is not None:
+        last = marks.filter(F.col("_batch") == prev_batch)
+        # Copies of records an earlier batch already checked are skipped.
+        seen = last.select("log_partition", "max_offset")
+        rows = (rows.join(seen, "log_partition", "left")
+                .filter(F.col("max_offset").isNull() | (F.col("log_offset") > F.col("max_offset")))
+                .drop("max_offset"))
+        carried = last.select("log_partition", F.lit(-1).cast("long").alias("log_offset"),
+                              F.col("high").alias("timestamp"))
+    scan_input = rows if carried is None else rows.unionByName(carried)
+    late = late_rows(scan_input).filter(F.col("log_offset") >= 0)
+    late.write.mode("overwrite").parquet(batch_folder(f"{root}/late", batch_id))
+    high = scan_input.groupBy("log_partition").agg(F.max("timestamp").alias("high"),
+                                                   F.max("log_offset").alias("max_offset"))
+    high.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
+        batch_folder(f"{root}/high", batch_id))
 
 
 def stream_late_records(spark: SparkSession, base_dir: str, root: str | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Records whose time is behind what their partition has already shown, flagged as they arrive."""
+    """Records whose time is behind what their partition has already shown, flagged as they arrive.
+
+    Each partition must arrive in offset order across micro-batches (as a
+    log delivers it).  Within a batch the check is the bucketed running
+    maximum of ``plans.quality.late_rows``, so one busy partition stays
+    parallel; across batches each partition's highest time is kept as state.
+    """
     use_utc(spark)
     root = root or job_dir(spark, "stream_late_records")
-    log = read_log_stream(spark, base_dir, max_files_per_trigger).dropDuplicates(["partition", "offset"])
-    rows = log.select(F.col("partition").alias("log_partition"), F.col("offset").alias("log_offset"), "timestamp")
-    late = rows.groupBy("log_partition").applyInPandasWithState(
-        _late_in_partition, LATE_SCHEMA, LATE_STATE, "append", GroupStateTimeout.NoTimeout)
-    query = (late.writeStream.outputMode("append").format("parquet").option("path", f"{root}/late")
+    log = read_log_stream(spark, base_dir, max_files_per_trigger)
+    query = (log.writeStream.foreachBatch(lambda df, batch_id: _late_batch(spark, root, df, batch_id))
              .option("checkpointLocation", f"{root}/_checkpoint").queryName("stream_late_records")
              .trigger(availableNow=True).start())
     run_to_end(query)
-    return spark.read.parquet(f"{root}/late")
+    return read_batches(spark, f"{root}/late", LATE_SCHEMA)
 
 
 def stream_dedupe_retries(spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = None

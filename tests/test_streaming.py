@@ -120,3 +120,15 @@ def test_quarantine_stream_and_compaction(spark, base):
               quality.quarantine_bad_records(spark, base).collect())
     compacted = live.compact_landed_table(spark, base).drop("raw_event").collect()
     same_rows(compacted, landing.purchases(spark, base).collect())
+
+
+def test_late_records_stream_across_batches(spark, base):
+    folder, pieces = _split("event_log", base, 4, "offset")
+    root = tempfile.mkdtemp(prefix="tavern-late-")
+    for i in range(2):
+        _drop(folder, "event_log", i, pieces[i])
+    aggregates.stream_late_records(spark, folder, root=root, max_files_per_trigger=1)
+    for i in range(2, 4):
+        _drop(folder, "event_log", i, pieces[i])
+    got = aggregates.stream_late_records(spark, folder, root=root, max_files_per_trigger=1).collect()
+    same_rows(got, quality.late_records(spark, base).collect())
