@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from tavern.session import shared_dir
 
-def _ensure_checkpoint_dir(spark: SparkSession) -> None:
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Point RDD checkpoints at the shared folder when the session has none."""
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/rdd-checkpoints")
 
@@ -37,7 +38,7 @@ def bipartite_components(edges: DataFrame, max_iterations: int = 200) -> DataFra
     label changes (at most the component diameter in rounds).
     """
     spark = edges.sparkSession
-    _ensure_checkpoint_dir(spark)
+    ensure_checkpoint_dir(spark)
     edges = edges.checkpoint()
     labels = edges.select("host").distinct().withColumn("label", F.col("host")).checkpoint()
     previous = None
@@ -53,7 +54,10 @@ def bipartite_components(edges: DataFrame, max_iterations: int = 200) -> DataFra
         labels = updated.select("host", "label")
         if updated.filter("changed").limit(1).count() == 0:
             break
-    return labels.withColumnRenamed("label", "component")
+    result = labels.withColumnRenamed("label", "component").checkpoint()
+    if previous is not None:
+        previous.unpersist()
+    return result
 
 
 def pagerank(edges: DataFrame, initial: DataFrame, damping: float = 0.85, tolerance: float = 1e-9,
@@ -66,7 +70,7 @@ def pagerank(edges: DataFrame, initial: DataFrame, damping: float = 0.85, tolera
     ranks keep summing to 1.  Returns (node, rank).
     """
     spark = edges.sparkSession
-    _ensure_checkpoint_dir(spark)
+    ensure_checkpoint_dir(spark)
     edges = edges.checkpoint()
     degrees = edges.groupBy("src").agg(F.count("*").alias("deg")).withColumnRenamed("src", "node").checkpoint()
     n = degrees.count()
@@ -93,7 +97,10 @@ def pagerank(edges: DataFrame, initial: DataFrame, damping: float = 0.85, tolera
         ranks = joined.select("node", "rank")
         if delta <= tolerance * top:
             break
-    return ranks
+    result = ranks.checkpoint()
+    if previous is not None:
+        previous.unpersist()
+    return result
 
 
 def bipartite_start(hosts: DataFrame, guilds: DataFrame, damping: float = 0.85) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tavern.operators.graph import bipartite_components, bipartite_start, pagerank
+from tavern.operators.graph import bipartite_components, bipartite_start, ensure_checkpoint_dir, pagerank
 from tavern.plans.landing import guilds
 
 
@@ -18,7 +18,8 @@ def join_edges(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def guild_player_components(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each host's community: the smallest host of its connected component, with its size."""
-    edges = join_edges(spark, base_dir).cache()
+    ensure_checkpoint_dir(spark)
+    edges = join_edges(spark, base_dir).checkpoint()
     comp = bipartite_components(edges)
     guild_comp = edges.join(comp, "host").select("guild", "component").distinct()
     sizes = comp.groupBy("component").agg(F.count("*").alias("component_hosts")).join(
@@ -28,6 +29,7 @@ def guild_player_components(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def guild_player_rank(spark: SparkSession, base_dir: str) -> DataFrame:
     """PageRank of every host and guild in the join graph."""
+    ensure_checkpoint_dir(spark)
     edges = join_edges(spark, base_dir).checkpoint()
     comp = bipartite_components(edges)
     h = F.concat(F.lit("h:"), F.col("host"))
