@@ -44,45 +44,51 @@ def process_batch(spark: SparkSession, base_dir: str, root: str, batch: DataFram
     last = markers.orderBy(F.desc("_batch")).limit(1).collect()
     prev_batch, total, max_seq = (last[0]["_batch"], last[0]["total"], last[0]["max_seq"]) if last else (None, 0, None)
 
-    rows = one_per_request(batch).persist()
-    if max_seq is not None:
-        old = rows.filter(F.col("seq") <= max_seq)
-        bounds = old.agg(F.min("seq"), F.max("seq")).first()
-        if bounds[0] is not None:
-            seen = (read_batches(spark, f"{root}/seen", SEEN).filter(F.col("_batch") < batch_id)
-                    .filter(F.col("seq").between(bounds[0], bounds[1])).select("seq"))
-            unknown = old.join(seen, "seq", "left_anti").limit(1).collect()
-            if unknown:
-                raise OutOfOrderInput(f"seq {unknown[0]['seq']} arrived after seq {max_seq}")
-        rows = rows.filter(F.col("seq") > max_seq)
-
-    known = None
-    if prev_batch is not None:
-        known = (read_batches(spark, batch_folder(f"{root}/guilds", prev_batch), GUILD_STATE)
-                 .drop("_batch"))
-    events = with_value(event_rows(rows, read_item_prices(spark, base_dir), read_starter_guilds(spark, base_dir),
-                                   known=known, initial_total=total)).select(*EVENT_COLUMNS, "value")
-    events = events.persist()
-    events.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
-        batch_folder(f"{root}/events", batch_id))
-    publish_events(events, batch_folder(f"{root}/log", batch_id))
-
-    counted = events.filter(F.col("guild_member_cnt").isNotNull())
-    latest = counted.groupBy("guild_name").agg(F.max_by("guild_member_cnt", "seq").alias("guild_member_cnt"))
-    snapshot = latest if known is None else known.join(latest, "guild_name", "left_anti").unionByName(latest)
-    snapshot.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
-        batch_folder(f"{root}/guilds", batch_id))
-    rows.select("seq", F.lit(batch_id).cast("long").alias("_batch")).write.mode("overwrite").parquet(
-        batch_folder(f"{root}/seen", batch_id))
-
-    summary = events.filter(F.col("tot_guild_member_cnt").isNotNull()).agg(
-        F.max_by("tot_guild_member_cnt", "seq")).first()[0]
-    batch_max = rows.agg(F.max("seq")).first()[0]
-    new_max = max(x for x in (batch_max, max_seq) if x is not None) if (batch_max or max_seq) is not None else None
-    spark.createDataFrame([(summary if summary is not None else total, new_max, batch_id)], MARKER) \
-        .write.mode("overwrite").parquet(batch_folder(f"{root}/marker", batch_id))
-    events.unpersist()
-    rows.unpersist()
+    cached = one_per_request(batch).persist()
+    rows = cached
+    events = None
+    try:
+        if max_seq is not None:
+            old = rows.filter(F.col("seq") <= max_seq)
+            bounds = old.agg(F.min("seq"), F.max("seq")).first()
+            if bounds[0] is not None:
+                seen = (read_batches(spark, f"{root}/seen", SEEN).filter(F.col("_batch") < batch_id)
+                        .filter(F.col("seq").between(bounds[0], bounds[1])).select("seq"))
+                unknown = old.join(seen, "seq", "left_anti").limit(1).collect()
+                if unknown:
+                    raise OutOfOrderInput(f"seq {unknown[0]['seq']} arrived after seq {max_seq}")
+            rows = rows.filter(F.col("seq") > max_seq)
+
+        known = None
+        if prev_batch is not None:
+            known = (read_batches(spark, batch_folder(f"{root}/guilds", prev_batch), GUILD_STATE)
+                     .drop("_batch"))
+        events = with_value(event_rows(rows, read_item_prices(spark, base_dir), read_starter_guilds(spark, base_dir),
+                                       known=known, initial_total=total)).select(*EVENT_COLUMNS, "value")
+        events = events.persist()
+        events.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
+            batch_folder(f"{root}/events", batch_id))
+        publish_events(events, batch_folder(f"{root}/log", batch_id))
+
+        counted = events.filter(F.col("guild_member_cnt").isNotNull())
+        latest = counted.groupBy("guild_name").agg(F.max_by("guild_member_cnt", "seq").alias("guild_member_cnt"))
+        snapshot = latest if known is None else known.join(latest, "guild_name", "left_anti").unionByName(latest)
+        snapshot.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
+            batch_folder(f"{root}/guilds", batch_id))
+        rows.select("seq", F.lit(batch_id).cast("long").alias("_batch")).write.mode("overwrite").parquet(
+            batch_folder(f"{root}/seen", batch_id))
+
+        summary = events.filter(F.col("tot_guild_member_cnt").isNotNull()).agg(
+            F.max_by("tot_guild_member_cnt", "seq")).first()[0]
+        batch_max = rows.agg(F.max("seq")).first()[0]
+        highest = [x for x in (batch_max, max_seq) if x is not None]
+        new_max = max(highest) if highest else None
+        spark.createDataFrame([(summary if summary is not None else total, new_max, batch_id)], MARKER) \
+            .write.mode("overwrite").parquet(batch_folder(f"{root}/marker", batch_id))
+    finally:
+        if events is not None:
+            events.unpersist()
+        cached.unpersist()
 
 
 def start_request_events(spark: SparkSession, base_dir: str, root: str, available_now: bool = False,

@@ -130,6 +130,7 @@ def route_stream_batch(batch: DataFrame, table: str) -> DataFrame:
 def land_all_routes_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the three landing routes from one subscription; list which records each table holds."""
     root = job_dir(spark, "all_routes")
+    spark.streams.resetTerminated()
     query = start_all_routes(spark, base_dir, root, available_now=True)
     spark.streams.awaitAnyTermination()
     run_to_end(query)
