@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -54,7 +54,11 @@ def changelog_sink(root: str, batch_column: str = "_batch") -> Callable[[DataFra
 
 
 def latest_per_key(changes: DataFrame, keys: list[str], batch_column: str = "_batch") -> DataFrame:
-    """The current value of every key in a changelog: its row from the latest batch."""
-    w = Window.partitionBy(*keys).orderBy(F.desc(batch_column))
-    return (changes.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1)
-            .drop("_rn", batch_column))
+    """The current value of every key in a changelog: its row from the latest batch.
+
+    A ``max_by`` aggregate reduces map-side, so a key updated in every
+    micro-batch of a long-running stream still costs one row per task.
+    """
+    values = [c for c in changes.columns if c not in keys and c != batch_column]
+    latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), batch_column).alias("_latest"))
+    return latest.select(*keys, *[F.col("_latest")[c].alias(c) for c in values])
