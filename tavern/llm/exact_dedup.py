@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from tavern.session import job_dir
 
 LEAD_BYTES = 48
-ORDERED = "id long, copy string, lead binary, digest binary"
-RUNS = "id long, digest binary, run long, keep long, members long, first boolean, edge string"
+ORDERED = "who struct<id: long, row: long>, copy string, lead binary, digest binary"
+RUNS = "id long, row long, digest binary, run long, keep long, members long, first boolean, edge string"
 
 
 def normalised(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -29,7 +29,7 @@ def normalised(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         text = pc.ascii_lower(pc.fill_null(batch.column(1), ""))
         digest = pa.array([hashlib.sha256(t.as_buffer()).digest() for t in text], pa.binary())
         lead = pc.binary_slice(text.cast(pa.binary()), 0, LEAD_BYTES)
-        yield pa.RecordBatch.from_arrays([batch.column(0), text, lead, digest], ["id", "copy", "lead", "digest"])
+        yield pa.RecordBatch.from_arrays([batch.column(0), text, lead, digest], ["who", "copy", "lead", "digest"])
 
 
 def neighbour_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -48,10 +48,10 @@ def neighbour_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         n = len(held)
         first = np.arange(n) == 0
         return pa.RecordBatch.from_arrays(
-            [held, pa.array([digest] * n, pa.binary()), pa.array(np.full(n, run)),
-             pa.array([held[0].as_py()] * n, pa.int64()), pa.array(np.full(n, n)), pa.array(first),
+            [*held.flatten(), pa.array([digest] * n, pa.binary()), pa.array(np.full(n, run)),
+             pa.array([held[0].as_py()["id"]] * n, pa.int64()), pa.array(np.full(n, n)), pa.array(first),
              pa.array([text if edge else None] + [None] * (n - 1), pa.string())],
-            ["id", "digest", "run", "keep", "members", "first", "edge"])
+            ["id", "row", "digest", "run", "keep", "members", "first", "edge"])
 
     for batch in batches:
         column, row_ids, digests = batch.column(1), batch.column(0), batch.column(3)
@@ -83,9 +83,9 @@ def neighbour_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             first = np.zeros(high - low, bool)
             first[starts[:-1] - low] = True
             yield pa.RecordBatch.from_arrays(
-                [row_ids[low:high], digests[low:high], pa.array(run + of), row_ids.take(head),
+                [*row_ids[low:high].flatten(), digests[low:high], pa.array(run + of), row_ids.take(head).flatten()[0],
                  pa.array(np.repeat(lengths, lengths)), pa.array(first), pa.nulls(high - low, pa.string())],
-                ["id", "digest", "run", "keep", "members", "first", "edge"])
+                ["id", "row", "digest", "run", "keep", "members", "first", "edge"])
             run += len(lengths)
         last = int(starts[-1])
         text, ids, digest = column[last].as_py(), [row_ids[last:]], digests[last].as_py()
@@ -94,21 +94,23 @@ def neighbour_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                     keep: str = "smallest") -> DataFrame:
+                     keep: str = "smallest", row_col: str | None = None) -> DataFrame:
     """One row per document with the document that stands for its text.
 
     Texts are equal when identical after lower-casing A-Z; null counts as
     empty.  ``keep`` is ``smallest`` or ``largest`` identifier; a null
     identifier stays only when its text has no other.  Of fully repeated rows
-    one stays.  Columns: ``id_col``, keep_id, group_size, kept, text_sha256.
+    one stays.  Columns: ``id_col``, keep_id, group_size, kept, text_sha256, and
+    ``row_col``, a number that tells rows with the same identifier apart.
     Other columns of ``docs`` are not read.  A large group of copies spreads
     over partitions, because the identifier is part of the range key.
     """
     if keep not in ("smallest", "largest"):
         raise ValueError("keep must be 'smallest' or 'largest'")
     spark = docs.sparkSession
-    order = F.col("id").desc_nulls_last() if keep == "largest" else F.col("id").asc_nulls_last()
-    narrow = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("copy"))
+    order = F.col("who.id").desc_nulls_last() if keep == "largest" else F.col("who.id").asc_nulls_last()
+    row = F.col(row_col) if row_col else F.lit(None)
+    narrow = docs.select(F.struct(F.col(id_col).cast("long").alias("id"), row.cast("long").alias("row")).alias("who"), F.col(text_col).cast("string").alias("copy"))
     keyed = narrow.mapInArrow(normalised, ORDERED)
     ordered = (keyed.repartitionByRange(F.col("lead"), F.col("digest"), order)
                .sortWithinPartitions("lead", "digest", "copy", order))
@@ -124,7 +126,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
             .select(F.col("id").alias(id_col), F.coalesce("edge_keep", F.when(F.col("root").isNull(), F.col("keep"))).alias("keep_id"),
                     F.coalesce("edge_members", "members").alias("group_size"),
                     (F.col("first") & (F.coalesce("root", "run") == F.col("run"))).alias("kept"),
-                    F.lower(F.hex("digest")).alias("text_sha256")))
+                    F.lower(F.hex("digest")).alias("text_sha256"), *([F.col("row").alias(row_col)] if row_col else [])))
 
 
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
