@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tavern.llm.wordhash import mix, powers, prefix_sums, span_hashes, text_blocks
 from tavern.session import job_dir
 
-SAMPLE_BYTES = 20
+SAMPLE_BYTES = 40
 PLACE_BITS = 28
 CHOICE = np.uint64(0xD6E8FEB86659FD93)
 # Size of the filters that keep single suffixes out of the shuffles.  They only save work.
@@ -153,7 +153,8 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     unsettled = first.join(mixed, "bucket", "leftsemi").select((F.col("first.row") * 1_000_003 + F.col("first.start")).alias("key"))
     open_runs = bit_filter(unsettled)
 
-    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def strings(batches: Iterator[pa.RecordBatch], wanted: Broadcast | None) -> Iterator[pa.RecordBatch]:
+        """Without ``wanted`` the distinct strings of each block, else where the wanted ones stand."""
         for batch in batches:
             ids, row = batch.column(0), batch.column(2)
             numbers = row.to_numpy()
@@ -161,16 +162,25 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 found = sampled_runs(data, offsets, length)
                 doc, start = found["doc"], found["start"]
                 on = np.flatnonzero(passes(open_runs, numbers[first_row + doc] * 1_000_003 + start - offsets[doc])) if len(doc) else doc
+                if not len(on):
+                    continue
                 n = found["n"][on]
                 ends = np.cumsum(n)
-                at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(start[on] - (ends - n), n)
-                doc = np.repeat(doc[on], n)
-                hashed = span_hashes(found["sums"], at, at + length) if len(at) else np.zeros(0, np.uint64)
-                yield pa.RecordBatch.from_arrays([pa.array(hashed.view(np.int64)), ids.take(pa.array(first_row + doc)), row.take(pa.array(first_row + doc)), pa.array(at - offsets[doc])],
+                at, doc = np.arange(ends[-1]) + np.repeat(start[on] - (ends - n), n), np.repeat(doc[on], n)
+                hashed = span_hashes(found["sums"], at, at + length).view(np.int64)
+                if wanted is None:
+                    hashed, count = np.unique(hashed, return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(hashed), pa.array(count)], ["content", "n"])
+                    continue
+                hit = passes(wanted, hashed)
+                at, doc = at[hit], doc[hit]
+                yield pa.RecordBatch.from_arrays([pa.array(hashed[hit]), ids.take(pa.array(first_row + doc)), row.take(pa.array(first_row + doc)), pa.array(at - offsets[doc])],
                                                  ["content", "id", "row", "start"])
 
+    count = rows.mapInArrow(lambda batches: strings(batches, None), "content long, n long").groupBy("content").agg(F.sum("n").alias("n"))
+    double = bit_filter(count.where("n > 1").select("content"))
     schema = "content long, id long, row long, start long"
-    rows.mapInArrow(strings, schema).write.parquet(f"{folder}/strings")
+    rows.mapInArrow(lambda batches: strings(batches, double), schema).write.parquet(f"{folder}/strings")
     string = spark.read.schema(schema).parquet(f"{folder}/strings")
     earliest = string.groupBy("content").agg(F.min(place).alias("first"), F.count("*").alias("copies")).where("copies > 1").drop("copies")
     single = string.join(earliest, "content").where("row <> first.row or start <> first.start").select("row", "start", F.lit(1).cast("long").alias("n"))
