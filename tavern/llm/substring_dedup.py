@@ -17,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tavern.llm.wordhash import mix, powers, prefix_sums, span_hashes, text_blocks
@@ -28,7 +28,8 @@ PLACE_BITS = 28
 CHOICE = np.uint64(0xD6E8FEB86659FD93)
 # Size of the filters that keep single suffixes out of the shuffles.  They only save work.
 FILTER_BITS = 1 << 27
-RUN = "bucket long, content long, id long, row long, start long, n long"
+RUN = "bucket long, content long, id long, row long, start long, n long, settled boolean"
+LAST = (1 << 63) - 1
 
 
 def sampled_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> dict[str, np.ndarray]:
@@ -87,6 +88,21 @@ def passes(held: Broadcast, values: np.ndarray) -> np.ndarray:
     return (held.value[place >> 6] >> (place & 63)) & 1 == 1
 
 
+def placed(parts: list[tuple[np.ndarray, ...]], ids: np.ndarray, row: np.ndarray) -> pa.RecordBatch:
+    """One record batch of (bucket, content, document index, start, n), with repeats inside it settled.
+
+    Only the earliest of equal entries still has to be compared with the rest
+    of the corpus, so a text that fills the table reaches the shuffle once per batch.
+    """
+    bucket, content, doc, start, n = (np.concatenate(x) for x in zip(*parts))
+    order = np.lexsort((start, row[doc], ids[doc], content, bucket))
+    bucket, content, doc, start, n = bucket[order], content[order], doc[order], start[order], n[order]
+    settled = np.zeros(len(bucket), bool)
+    settled[1:] = (bucket[1:] == bucket[:-1]) & (content[1:] == content[:-1])
+    return pa.RecordBatch.from_arrays([pa.array(x) for x in (bucket.view(np.int64), content.view(np.int64), ids[doc], row[doc], start, n, settled)],
+                                      ["bucket", "content", "id", "row", "start", "n", "settled"])
+
+
 def cleaned(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[tuple[pa.Array, list, list, list, list, list]]:
     """Cut the marked strings out of each text."""
     for batch in batches:
@@ -116,7 +132,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     spark = docs.sparkSession
     folder = job_dir(spark, "substring-dedup")
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"), F.monotonically_increasing_id().alias("row"))
+    rows = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(LAST)).alias("id"), F.col(text_col).cast("string").alias("text"), F.monotonically_increasing_id().alias("row"))
 
     def buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -129,35 +145,36 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, row = batch.column(0), batch.column(2)
+            parts = []
             for first, _, data, offsets in text_blocks(batch.column(1), lower=False):
                 run = sampled_runs(data, offsets, length)
                 on = np.flatnonzero(passes(shared, run["bucket"].view(np.int64)))
                 doc = run["doc"][on]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(run["bucket"][on].view(np.int64)), pa.array(run["content"][on].view(np.int64)), ids.take(pa.array(first + doc)), row.take(pa.array(first + doc)),
-                     pa.array(run["start"][on] - offsets[doc]), pa.array(run["n"][on])], ["bucket", "content", "id", "row", "start", "n"])
-
-    rows.mapInArrow(runs, RUN).write.parquet(f"{folder}/runs")
-    run = spark.read.schema(RUN).parquet(f"{folder}/runs")
-    place = F.struct(F.coalesce("id", F.lit((1 << 63) - 1)).alias("id"), F.col("row"), F.col("start"))
-    # The first of equal runs stays for now; all strings of the others start earlier in it.
-    first = run.groupBy("bucket", "content").agg(F.min(place).alias("first"), F.count("*").alias("copies"), F.max("n").alias("n"))
-    first.write.parquet(f"{folder}/first")
-    first = spark.read.schema("bucket long, content long, first struct<id: long, row: long, start: long>, copies long, n long").parquet(f"{folder}/first")
-    later = (run.join(first.where("copies > 1").select("bucket", "content", "first"), ["bucket", "content"])
-             .where("row <> first.row or start <> first.start").select("row", "start", "n"))
+                parts.append((run["bucket"][on], run["content"][on], first + doc, run["start"][on] - offsets[doc], run["n"][on]))
+            if parts:
+                yield placed(parts, batch.column(0).to_numpy(), batch.column(2).to_numpy())
+
+    place = F.struct("id", "row", "start")
+    found = rows.mapInArrow(runs, RUN)
+    # Of equal runs the first stays for now; all strings of the others start earlier in it.
+    same, bucket = Window.partitionBy("bucket", "content"), Window.partitionBy("bucket")
+    found.write.parquet(f"{folder}/found")
+    found = spark.read.schema(RUN).parquet(f"{folder}/found")
+    run = (found.where("not settled").withColumn("low", F.min("content").over(bucket)).withColumn("high", F.max("content").over(bucket))
+           .withColumn("later", F.min(place).over(same) < place).select("row", "start", "n", "later", (F.col("low") < F.col("high")).alias("mixed")))
+    schema = "row long, start long, n long, later boolean, mixed boolean"
+    run.where("later or mixed").write.parquet(f"{folder}/runs")
+    run = spark.read.schema(schema).parquet(f"{folder}/runs")
+    later = found.where("settled").select("row", "start", "n").union(run.where("later").select("row", "start", "n"))
 
     # Different runs in one bucket can still share some strings: these are compared one by one.
-    mixed = first.groupBy("bucket").agg(F.count("*").alias("kinds")).where("kinds > 1").select("bucket")
-    unsettled = first.join(mixed, "bucket", "leftsemi").select((F.col("first.row") * 1_000_003 + F.col("first.start")).alias("key"))
+    unsettled = run.where("mixed and not later").select((F.col("row") * 1_000_003 + F.col("start")).alias("key"))
     open_runs = bit_filter(unsettled)
 
     def strings(batches: Iterator[pa.RecordBatch], wanted: Broadcast | None) -> Iterator[pa.RecordBatch]:
         """Without ``wanted`` the distinct strings of each block, else where the wanted ones stand."""
         for batch in batches:
-            ids, row = batch.column(0), batch.column(2)
-            numbers = row.to_numpy()
+            numbers, parts = batch.column(2).to_numpy(), []
             for first_row, _, data, offsets in text_blocks(batch.column(1), lower=False):
                 found = sampled_runs(data, offsets, length)
                 doc, start = found["doc"], found["start"]
@@ -174,19 +191,19 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                     continue
                 hit = passes(wanted, hashed)
                 at, doc = at[hit], doc[hit]
-                yield pa.RecordBatch.from_arrays([pa.array(hashed[hit]), ids.take(pa.array(first_row + doc)), row.take(pa.array(first_row + doc)), pa.array(at - offsets[doc])],
-                                                 ["content", "id", "row", "start"])
+                parts.append((hashed[hit], hashed[hit], first_row + doc, at - offsets[doc], np.ones(len(at), np.int64)))
+            if parts:
+                yield placed(parts, batch.column(0).to_numpy(), numbers)
 
     count = rows.mapInArrow(lambda batches: strings(batches, None), "content long, n long").groupBy("content").agg(F.sum("n").alias("n"))
     double = bit_filter(count.where("n > 1").select("content"))
-    schema = "content long, id long, row long, start long"
-    rows.mapInArrow(lambda batches: strings(batches, double), schema).write.parquet(f"{folder}/strings")
-    string = spark.read.schema(schema).parquet(f"{folder}/strings")
-    earliest = string.groupBy("content").agg(F.min(place).alias("first"), F.count("*").alias("copies")).where("copies > 1").drop("copies")
-    single = string.join(earliest, "content").where("row <> first.row or start <> first.start").select("row", "start", F.lit(1).cast("long").alias("n"))
+    rows.mapInArrow(lambda batches: strings(batches, double), RUN).write.parquet(f"{folder}/strings")
+    string = spark.read.schema(RUN).parquet(f"{folder}/strings")
+    again = string.where("not settled").withColumn("later", F.min(place).over(Window.partitionBy("content")) < place).where("later")
+    single = string.where("settled").select("row", "start", "n").union(again.select("row", "start", "n"))
 
     cuts = later.union(single).groupBy("row").agg(F.collect_list("start").alias("starts"), F.collect_list("n").alias("counts"))
-    joined = rows.join(cuts, "row", "left").select("id", "text", "starts", "counts")
+    joined = rows.join(cuts, "row", "left").select(F.nullif("id", F.lit(LAST)).alias("id"), "text", "starts", "counts")
 
     def finished(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, size, removed, spans, digest, kept in cleaned(batches, length):
