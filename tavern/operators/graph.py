@@ -9,11 +9,15 @@ session's shared checkpoint folder) every round.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tavern.operators.components import connected_components
 from tavern.session import shared_dir
 
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point RDD checkpoints at the shared folder when the session has none."""
     if spark.sparkContext.getCheckpointDir() is None:
@@ -29,44 +33,23 @@ def _cut(df: DataFrame, round_no: int, every: int = 5) -> DataFrame:
     return out
 
 
-def bipartite_components(edges: DataFrame, max_iterations: int = 200) -> DataFrame:
+def bipartite_components(edges: DataFrame) -> DataFrame:
     """Connected components of a bipartite graph given as distinct (host, guild) edges.
 
-    Returns (host, component) where component is the smallest host of the
-    component.  Min-label propagation: guilds take the smallest label of
-    their hosts, hosts the smallest label of their guilds, until no host
-    label changes (at most the component diameter in rounds).
+    Returns (host, component) where component is the smallest host of the component.
     """
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    edges = edges.checkpoint()
-    labels = edges.select("host").distinct().withColumn("label", F.col("host")).checkpoint()
-    previous = None
-    for i in range(1, max_iterations + 1):
-        guild_labels = edges.join(labels, "host").groupBy("guild").agg(F.min("label").alias("glabel"))
-        proposed = edges.join(guild_labels, "guild").groupBy("host").agg(F.min("glabel").alias("new"))
-        updated = _cut(labels.join(proposed, "host", "left")
-                       .select("host", F.least("label", F.coalesce("new", "label")).alias("label"),
-                               (F.coalesce("new", "label") < F.col("label")).alias("changed")), i)
-        if previous is not None:
-            previous.unpersist()
-        previous = updated
-        labels = updated.select("host", "label")
-        if updated.filter("changed").limit(1).count() == 0:
-            break
-    result = labels.withColumnRenamed("label", "component").checkpoint()
-    if previous is not None:
-        previous.unpersist()
-    return result
+    links = edges.select(F.concat(F.lit("h"), "host").alias("a"), F.concat(F.lit("g"), "guild").alias("b"))
+    found = connected_components(links).where("node like 'h%'").select(F.substring("node", 2, 1 << 30).alias("host"), "component")
+    smallest = found.groupBy("component").agg(F.min("host").alias("smallest"))
+    return found.join(smallest, "component").select("host", F.col("smallest").alias("component"))
 
 
-def pagerank(edges: DataFrame, initial: DataFrame, damping: float = 0.85, tolerance: float = 1e-9,
-             max_iterations: int = 500) -> DataFrame:
+def pagerank(edges: DataFrame, initial: DataFrame, damping: float = 0.85, tolerance: float = 1e-7) -> DataFrame:
     """PageRank of an undirected graph given as distinct (src, dst) node pairs, both directions.
 
     Solves r(v) = (1 - d) / N + d * sum over neighbours u of r(u) / deg(u) by
-    power iteration from ``initial`` (node, rank) until the largest change is
-    below ``tolerance`` times the largest rank.  Every node has an edge, so
+    power iteration from ``initial`` (node, rank) until no rank changes by
+    more than ``tolerance`` times itself.  Every node has an edge, so
     ranks keep summing to 1.  Returns (node, rank).
     """
     spark = edges.sparkSession
@@ -86,16 +69,16 @@ def pagerank(edges: DataFrame, initial: DataFrame, damping: float = 0.85, tolera
                 .select("node", ((1 - damping) / n + damping * F.coalesce("s", F.lit(0.0))).alias("rank")))
 
     previous = None
-    for i in range(1, max_iterations + 1):
+    for i in count(1):
         # Two steps per materialised round halve the number of Spark jobs.
         once = step(ranks)
         joined = _cut(step(once).join(once.withColumnRenamed("rank", "old"), "node"), i)
         if previous is not None:
             previous.unpersist()
         previous = joined
-        delta, top = joined.agg(F.max(F.abs(F.col("rank") - F.col("old"))), F.max("rank")).first()
+        delta = joined.agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank"))).first()[0]
         ranks = joined.select("node", "rank")
-        if delta <= tolerance * top:
+        if delta <= tolerance:
             break
     result = ranks.checkpoint()
     if previous is not None:

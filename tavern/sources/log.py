@@ -45,11 +45,11 @@ def read_log_kafka(spark: SparkSession, bootstrap_servers: str, topic: str) -> D
 def read_log_stream(spark: SparkSession, base_dir: str,
                     max_files_per_trigger: int | None = None) -> DataFrame:
     """The log as an unbounded stream of its export files, oldest file first."""
-    reader = (spark.readStream.schema(LOG_SCHEMA)
-              .option("pathGlobFilter", f"{EVENT_LOG}*.parquet"))
+    reader = spark.readStream.schema(LOG_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(base_dir)
+    # The pattern matches single files as well as folders of part files.
+    return reader.parquet(f"{base_dir}/{EVENT_LOG}*.parquet")
 
 
 def read_log_stream_kafka(spark: SparkSession, bootstrap_servers: str, topic: str,

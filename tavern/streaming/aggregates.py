@@ -5,7 +5,7 @@ micro-batch emits the keys it changed, and a changelog sink writes them under
 the batch id (a replay overwrites its own folder).  The current table is the
 latest row of every key.  Windows are one-minute tumbling windows on the
 record time; with no watermark, late records still count in their own
-minute (pass ``max_lateness`` to bound the state instead).
+minute.
 
 Lateness against the highest time a partition has shown keeps each
 partition's high-water mark as per-batch state written next to the output;
@@ -55,12 +55,9 @@ def stream_spend_by_player(spark: SparkSession, base_dir: str) -> DataFrame:
     return _run_changelog(spark, agg, "stream_spend_by_player", ["host"])
 
 
-def stream_purchase_counts_per_minute(spark: SparkSession, base_dir: str,
-                                      max_lateness: str | None = None) -> DataFrame:
+def stream_purchase_counts_per_minute(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-minute purchase counts and revenue per item, late records counted in their own minute."""
     rows = _events_stream(spark, base_dir, PURCHASE_MEMBERS).filter(is_purchase(F.col("event_type")))
-    if max_lateness:
-        rows = rows.withWatermark("record_time", max_lateness)
     agg = rows.groupBy(F.window("record_time", "1 minute").start.alias("window_start"), "type").agg(
         F.count("*").alias("num_purchases"), F.sum("cost").alias("money_spent"))
     return _run_changelog(spark, agg, "stream_purchase_counts_per_minute", ["window_start", "type"])
@@ -132,6 +129,10 @@ def _late_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int)
     late.write.mode("overwrite").parquet(batch_folder(f"{root}/late", batch_id))
     high = scan_input.groupBy("log_partition").agg(F.max("timestamp").alias("high"),
                                                    F.max("log_offset").alias("max_offset"))
+    if prev_batch is not None:
+        # A partition without new records keeps its highest offset.
+        high = (high.unionByName(last.select("log_partition", "high", "max_offset")).groupBy("log_partition")
+                .agg(F.max("high").alias("high"), F.max("max_offset").alias("max_offset")))
     high.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
         batch_folder(f"{root}/high", batch_id))
 

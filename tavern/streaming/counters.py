@@ -68,7 +68,7 @@ def process_batch(spark: SparkSession, base_dir: str, root: str, batch: DataFram
         events = events.persist()
         events.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
             batch_folder(f"{root}/events", batch_id))
-        publish_events(events, batch_folder(f"{root}/log", batch_id))
+        publish_events(events, batch_folder(f"{root}/log", batch_id), mode="overwrite")
 
         counted = events.filter(F.col("guild_member_cnt").isNotNull())
         latest = counted.groupBy("guild_name").agg(F.max_by("guild_member_cnt", "seq").alias("guild_member_cnt"))
