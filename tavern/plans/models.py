@@ -25,20 +25,22 @@ from tavern.sources.requests import read_requests
 from tavern.sources.tables import read_item_prices
 
 # User-Agent fragments of load tools, scripts and HTTP libraries (case-insensitive).
-TOOL_AGENTS = r"(?i)(curl|wget|python|requests|go-http|java/|okhttp|apachebench|loadrig|locust|jmeter|k6/|bot|spider|crawler)"
+TOOL_AGENTS = r"(?i)(curl|wget|python|requests|go-http|java/|okhttp|apachebench|locust|jmeter|k6/|bot|spider|crawler)"
 
 # Thresholds of the automation score.
 BURST_PER_MINUTE = 30
 REGULAR_GAP_CV = 0.1
 SCORE_FLAG = 2
 VOLUME_FACTOR = 10
+DOMINANT_SHARE = 0.05
 
 
 def bot_host_detection(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score every host on signs of automated traffic and flag the likely bots.
 
     Signals, each worth one point: a tool-like User-Agent on most of its
-    requests; more than 10 times the median host's request volume; a peak
+    requests; more than 10 times the median host's request volume; more than
+    a twentieth of everybody's requests together; a peak
     of more than 30 requests in one minute; unusually
     regular spacing between requests (coefficient of variation of the gaps
     below 0.1); most requests outside the game's routes; and, from the
@@ -63,12 +65,14 @@ def bot_host_detection(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count("*").alias("events"),
         F.avg(is_purchase(F.col("event_type")).cast("int")).alias("purchase_share"))
     median_share = mix.agg(F.percentile_approx("purchase_share", 0.5)).first()[0] or 0.0
-    median_requests = spread.agg(F.percentile_approx("requests", 0.5)).first()[0] or 0
+    volume = spread.agg(F.percentile_approx("requests", 0.5), F.sum("requests")).first()
+    median_requests, all_requests = volume[0] or 0, volume[1] or 0
     feats = (spread.join(peak, "host").join(gaps, "host", "left").join(mix, "host", "full")
              .fillna({"requests": 0, "events": 0, "tool_agent_share": 0.0, "unrouted_share": 0.0,
                       "peak_per_minute": 0, "purchase_share": 0.0}))
     score = (F.when(F.col("tool_agent_share") > 0.5, 1).otherwise(0)
              + F.when(F.col("requests") > VOLUME_FACTOR * F.lit(median_requests), 1).otherwise(0)
+             + F.when(F.col("requests") > DOMINANT_SHARE * F.lit(all_requests), 1).otherwise(0)
              + F.when(F.col("peak_per_minute") > BURST_PER_MINUTE, 1).otherwise(0)
              + F.when(F.col("gap_cv") < REGULAR_GAP_CV, 1).otherwise(0)
              + F.when(F.col("unrouted_share") > 0.5, 1).otherwise(0)
