@@ -28,8 +28,14 @@ def numbered(docs: DataFrame) -> DataFrame:
 
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """Only the dropped row numbers are moved to the documents, not the other way round, where they are few."""
-    return docs.join(dropped.select(ROW), ROW, "leftanti").drop(ROW)
+    """Documents but for the dropped rows.
+
+    The row numbers are written first: Spark then knows their size and moves
+    them to the documents where they are few, without shuffling any text.
+    """
+    path = job_dir(docs.sparkSession, "dropped-rows")
+    dropped.select(ROW).write.parquet(path)
+    return docs.join(docs.sparkSession.read.schema(f"{ROW} long").parquet(path), ROW, "leftanti").drop(ROW)
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

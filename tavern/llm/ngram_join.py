@@ -16,7 +16,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tavern.llm.wordhash import mix, shingles, text_blocks
@@ -52,22 +52,27 @@ def partitions_for(k: int) -> tuple[int, int]:
 
 
 def signatures(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """(signature, index of its set) for every set, for its own band and the next."""
+    """(signature, index of its set) for every set.
+
+    A round of signatures serves the similar pairs whose smaller set lies in
+    one band; so a set signs for its own band and for the one below.
+    """
     limits = band_limits(percent)
     out, of = [], []
     for i, values in enumerate(sets):
         if not len(values):
             continue
         band = int(np.searchsorted(limits, len(values), side="right"))
-        for upper in (band, band + 1):
-            k = difference_bound(2 * (int(limits[upper]) - 1), percent)
+        for lower in range(max(band - 1, 1), band + 1):
+            small = int(limits[lower]) - 1
+            k = difference_bound(small + min(int(limits[lower + 1]) - 1, small * 100 // percent), percent)
             n, subset = partitions_for(k)
-            salted = mix(values + np.uint64(upper))
+            salted = mix(values + np.uint64(lower))
             part = (salted >> np.uint64(32)) % np.uint64(n)
             held = np.zeros(n, np.uint64)
             np.add.at(held, part.astype(np.int64), mix(salted))
             number = np.arange(n, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-            tagged = mix(held + number + np.uint64(upper << 40))
+            tagged = mix(held + number + np.uint64(lower << 40))
             if subset == 1:
                 empty = held == 0
                 # Only a set with this many empty partitions can agree with another on empty ones alone.
@@ -92,19 +97,49 @@ def document_sets(batch: pa.RecordBatch, n: int) -> Iterator[tuple[int, int, lis
         yield first, end, [values[a:b] for a, b in zip(cuts[:-1], cuts[1:])], keys
 
 
-def parities(values: np.ndarray) -> np.ndarray:
-    """Odd or even count of the set's shingles in each of 512 cells, as eight longs."""
-    cells = np.bincount((mix(values + np.uint64(99)) >> np.uint64(55)).astype(np.int64), minlength=512) & 1
-    return np.packbits(cells.astype(np.uint8)).view(np.int64)
+def parities(values: np.ndarray, cells: int) -> np.ndarray:
+    """Odd or even count of the set's shingles in each of ``cells`` cells, a power of two from 64, as longs."""
+    held = np.bincount((mix(values + np.uint64(99)) & np.uint64(cells - 1)).astype(np.int64), minlength=cells) & 1
+    return np.packbits(held.astype(np.uint8)).view(np.int64)
+
+
+def sketch(values: np.ndarray) -> np.ndarray:
+    """Parities over at least as many cells as the set has shingles: a 64th to a 32nd of its size."""
+    return parities(values, max(64, 1 << (len(values) - 1).bit_length() if len(values) else 64))
+
+
+def close_pairs(pairs: DataFrame, card: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) that can still be similar by the sizes and sketches of their sets.
+
+    Cells whose parities differ hold at least one shingle of the symmetric
+    difference each, so their number never exceeds it.  Close sizes mean that
+    one sketch is at most twice as long as the other, whose halves then fold
+    into the shorter form.
+    """
+    sets = card.groupBy("key").agg(F.first(F.struct("n_shingles", "sketch")).alias("set"))
+    both = (pairs.distinct().join(sets.select(F.col("key").alias("a"), F.col("set").alias("x")), "a")
+            .join(sets.select(F.col("key").alias("b"), F.col("set").alias("y")), "b"))
+    cells = F.least(F.size("x.sketch"), F.size("y.sketch"))
 
+    def folded(name: str) -> Column:
+        halves = F.zip_with(F.slice(name, 1, cells), F.slice(name, cells + 1, cells), lambda u, v: u.bitwiseXOR(v))
+        return F.when(F.size(name) > cells, halves).otherwise(F.col(name))
 
-def compared_sets(docs: DataFrame, card: DataFrame, members: DataFrame, words: int, path: str) -> DataFrame:
-    """(key, shingles, parity) of every set that shares a signature with another.
+    differing = F.aggregate(F.zip_with(folded("x.sketch"), folded("y.sketch"), lambda u, v: F.bit_count(u.bitwiseXOR(v))),
+                            F.lit(0), lambda total, n: total + n)
+    x, y = F.col("x.n_shingles"), F.col("y.n_shingles")
+    return (both.where(F.least(x, y) * 100 >= F.greatest(x, y) * percent)
+            .where(differing * (100 + percent) <= (x + y) * (100 - percent)).select("a", "b"))
+
+
+def compared_sets(docs: DataFrame, card: DataFrame, pairs: DataFrame, words: int, path: str) -> DataFrame:
+    """(key, shingles) of every set in ``pairs``.
 
     One document per set is hashed again.  A bit filter of fixed size picks
     them, so the text of the others is never moved.
     """
-    chosen = members.select("key").distinct().join(card, "key").groupBy("key").agg(F.min("id").alias("id"))
+    keys = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+    chosen = keys.join(card.select("key", "id"), "key").groupBy("key").agg(F.min("id").alias("id"))
     slot = F.pmod(F.xxhash64(F.coalesce("id", F.lit(-1))), F.lit(FILTER_BITS))
     rows = (chosen.select(slot.alias("slot")).groupBy((F.col("slot") / 64).cast("int").alias("word"))
             .agg(F.expr("bit_or(shiftleft(1L, cast(slot % 64 as int)))").alias("bits")).toPandas())
@@ -119,40 +154,48 @@ def compared_sets(docs: DataFrame, card: DataFrame, members: DataFrame, words: i
                 lengths = np.concatenate([[0], np.cumsum([len(s) for s in found])]).astype(np.int32)
                 values = np.concatenate(found) if found else np.zeros(0, np.uint64)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys.view(np.int64)), pa.ListArray.from_arrays(lengths, values.view(np.int64)),
-                     pa.array([parities(s) for s in found], pa.list_(pa.int64()))], ["key", "shingles", "parity"])
+                    [pa.array(keys.view(np.int64)), pa.ListArray.from_arrays(lengths, values.view(np.int64))], ["key", "shingles"])
 
-    schema = "key long, shingles array<long>, parity array<long>"
+    schema = "key long, shingles array<long>"
     docs.select("id", "text", slot.alias("slot")).mapInArrow(hashed, schema).write.parquet(path)
     return docs.sparkSession.read.schema(schema).parquet(path)
 
 
-def linked(pairs: DataFrame, sets: DataFrame, percent: int, path: str) -> DataFrame:
-    """The pairs (a, b) whose sets reach the threshold, compared exactly."""
+def linked(pairs: DataFrame, docs: DataFrame, card: DataFrame, words: int, percent: int, folder: str) -> DataFrame:
+    """The pairs (a, b) whose sets reach the threshold.
+
+    Sketches settle most pairs; only the sets of the rest are built again and
+    compared shingle by shingle.
+    """
+    spark, schema = docs.sparkSession, "a long, b long"
+    close_pairs(pairs, card, percent).write.parquet(f"{folder}/close")
+    close = spark.read.schema(schema).parquet(f"{folder}/close")
+    sets = compared_sets(docs, card, close, words, f"{folder}/sets")
     common = F.size(F.array_intersect("x", "y"))
-    (pairs.distinct().join(sets.select(F.col("key").alias("a"), F.col("shingles").alias("x")), "a")
+    (close.join(sets.select(F.col("key").alias("a"), F.col("shingles").alias("x")), "a")
      .join(sets.select(F.col("key").alias("b"), F.col("shingles").alias("y")), "b")
      .where(common * (100 + percent) >= percent * (F.size("x") + F.size("y")))
-     .select("a", "b").distinct().write.parquet(path))
-    return pairs.sparkSession.read.schema("a long, b long").parquet(path)
+     .select("a", "b").distinct().write.parquet(f"{folder}/links"))
+    return spark.read.schema(schema).parquet(f"{folder}/links")
 
 
-def open_pairs(members: DataFrame, sets: DataFrame, found: DataFrame, percent: int, folder: str) -> DataFrame:
+def open_pairs(members: DataFrame, card: DataFrame, found: DataFrame, percent: int, folder: str) -> DataFrame:
     """Pairs that share a signature, are in different components, and can still be similar.
 
-    Each set has a parity bit for each of 512 cells of the shingle domain.
-    Cells whose parities differ hold at least one shingle of the symmetric
-    difference each, so their number never exceeds it.  Pairs whose bound is
-    too high are dropped inside the join, before they become rows.
+    Sizes and parities over 512 cells bound the difference of two sets, as in
+    ``close_pairs``.  Pairs whose bound is too high are dropped inside the
+    join, before they become rows.
     """
     placed = members.join(found.withColumnRenamed("node", "key"), "key", "left").select("signature", "key", F.coalesce("component", "key").alias("part"))
     placed.write.parquet(f"{folder}/placed")
     placed = members.sparkSession.read.schema("signature long, key long, part long").parquet(f"{folder}/placed")
     is_open = placed.groupBy("signature").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
-    cells = sets.dropDuplicates(["key"]).select("key", F.size("shingles").cast("long").alias("size"), *(F.col("parity")[i].alias(f"p{i}") for i in range(8)))
+    cells = (card.groupBy("key").agg(F.first(F.struct(F.col("n_shingles").alias("size"), *(F.col("parity")[i].alias(f"p{i}") for i in range(8)))).alias("set"))
+             .select("key", "set.*"))
     left = placed.join(is_open, "signature", "leftsemi").join(cells, "key")
     differing = " + ".join(f"bit_count(x.p{i} ^ y.p{i})" for i in range(8))
-    close = f"({differing}) * {100 + percent} <= {100 - percent} * (x.size + y.size)"
+    close = (f"least(x.size, y.size) * 100 >= greatest(x.size, y.size) * {percent} "
+             f"and ({differing}) * {100 + percent} <= {100 - percent} * (x.size + y.size)")
     return (left.alias("x").join(left.alias("y"), F.expr(f"x.signature = y.signature and x.part < y.part and {close}"))
             .select(F.least("x.key", "y.key").alias("a"), F.greatest("x.key", "y.key").alias("b")))
 
@@ -167,8 +210,11 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     Columns: ``id_col``, n_shingles, component_id (smallest identifier
     reachable by links).  Repeated rows and copies share a group and are
     compared once.  Null identifiers are linked but never name a group unless
-    it has no other.  Other columns of ``docs`` are not read.
+    it has no other.  Other columns of ``docs`` are not read.  ``percent`` is
+    from 50 to 99.
     """
+    if not 50 <= percent < 100:
+        raise ValueError("percent must be from 50 to 99")
     spark = docs.sparkSession
     folder = job_dir(spark, "ngram-join")
     narrow = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
@@ -176,34 +222,39 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     def cards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, end, sets, keys in document_sets(batch, words):
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0)[first:end], pa.array([len(s) for s in sets], pa.int64()), pa.array(keys.view(np.int64)),
+                     pa.array([parities(s, 512) for s in sets], pa.list_(pa.int64())),
+                     pa.array([sketch(s) for s in sets], pa.list_(pa.int64()))],
+                    ["id", "n_shingles", "key", "parity", "sketch"])
+
+    def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, _, sets, keys in document_sets(batch, words):
                 # Copies within a block sign once.
                 _, once = np.unique(keys, return_index=True)
-                signature, of = signatures([sets[i] for i in np.sort(once)], percent)
-                length = np.zeros(end - first, np.int64)
-                length[np.sort(once)] = np.bincount(of, minlength=len(once))
-                signed = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(length)]).astype(np.int32), signature.view(np.int64))
+                signature, of = signatures([sets[i] for i in once], percent)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[first:end], pa.array([len(s) for s in sets], pa.int64()), pa.array(keys.view(np.int64)), signed],
-                    ["id", "n_shingles", "key", "signatures"])
+                    [pa.array(signature.view(np.int64)), pa.array(keys[once][of].view(np.int64))], ["signature", "key"])
 
-    schema = "id long, n_shingles long, key long, signatures array<long>"
+    schema = "id long, n_shingles long, key long, parity array<long>, sketch array<long>"
     narrow.mapInArrow(cards, schema).write.parquet(f"{folder}/cards")
     card = spark.read.schema(schema).parquet(f"{folder}/cards")
 
-    (card.select(F.explode("signatures").alias("signature"), "key")
+    # Signatures go straight into the shuffle; only shared ones are ever stored.
+    (narrow.select("id", "text").mapInArrow(signed, "signature long, key long")
      .selectExpr("signature", "key", "min(key) over (partition by signature) as low", "max(key) over (partition by signature) as high")
      .where("low < high").select("signature", "key").distinct().write.parquet(f"{folder}/members"))
     members = spark.read.schema("signature long, key long").parquet(f"{folder}/members")
-    sets = compared_sets(narrow, card, members, words, f"{folder}/sets")
 
     # First compare every set with the most central one of each group: the one
     # that shares most signatures.  That links nearly all copies of a text.
     centred = members.join(members.groupBy("key").agg(F.count("*").alias("ties")), "key")
     centres = centred.groupBy("signature").agg(F.max(F.struct("ties", "key"))["key"].alias("centre"))
     stars = members.join(centres, "signature").where("key <> centre").selectExpr("least(key, centre) as a", "greatest(key, centre) as b")
-    near = linked(stars, sets, percent, f"{folder}/near")
+    near = linked(stars, narrow, card, words, percent, f"{folder}/near")
     # Then compare all pairs that are still in different components.
-    far = linked(open_pairs(members, sets, connected_components(near), percent, folder), sets, percent, f"{folder}/far")
+    far = linked(open_pairs(members, card, connected_components(near), percent, folder), narrow, card, words, percent, f"{folder}/far")
     found = connected_components(near.union(far)) if far.limit(1).count() else connected_components(near)
     names = (card.join(found.withColumnRenamed("node", "key"), "key", "left")
              .select("id", "n_shingles", F.coalesce("component", "key").alias("part")))
