@@ -78,16 +78,21 @@ def guild_events(log: DataFrame, keep_time: bool = False, keep_raw: bool = False
     return _landed(log, GUILD_MEMBERS, is_guild_event, GUILD_COLUMNS, columns, keep_time, keep_raw, dedupe)
 
 
-def purchases(spark: SparkSession, base_dir: str, keep_time: bool = False, columns=None) -> DataFrame:
-    """Purchases of the whole log; ``columns`` narrows what is read and shuffled."""
+def purchases(spark: SparkSession, base_dir: str, keep_time: bool = False, columns=None,
+              dedupe: bool = True) -> DataFrame:
+    """Purchases of the whole log; ``columns`` narrows what is read and shuffled.
+
+    ``dedupe=False`` keeps export copies and saves their shuffle, for results that copies cannot change.
+    """
     use_utc(spark)
-    return purchase_events(read_log(spark, base_dir), keep_time=keep_time, columns=columns)
+    return purchase_events(read_log(spark, base_dir), keep_time=keep_time, columns=columns, dedupe=dedupe)
 
 
-def guilds(spark: SparkSession, base_dir: str, keep_time: bool = False, columns=None) -> DataFrame:
-    """Guild events of the whole log; ``columns`` narrows what is read and shuffled."""
+def guilds(spark: SparkSession, base_dir: str, keep_time: bool = False, columns=None,
+           dedupe: bool = True) -> DataFrame:
+    """Guild events of the whole log; ``columns`` and ``dedupe`` are as for ``purchases``."""
     use_utc(spark)
-    return guild_events(read_log(spark, base_dir), keep_time=keep_time, columns=columns)
+    return guild_events(read_log(spark, base_dir), keep_time=keep_time, columns=columns, dedupe=dedupe)
 
 
 def to_stored_names(df: DataFrame) -> DataFrame:

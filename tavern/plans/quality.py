@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tavern.functions.events import document, is_object, raw_text, record_time_text, string_member
 from tavern.operators.joins import small_side
 from tavern.operators.scan import add_buckets, previous_value, prior_flag, running_max_before, running_sums
-from tavern.plans.landing import LOG_EVENTS_SQL, guild_events
+from tavern.plans.landing import LOG_EVENTS_SQL, guild_events, land_guilds_batch, land_purchases_batch
 from tavern.session import job_dir, use_utc
 from tavern.sources.log import POSITION, one_per_position, read_log
 from tavern.sources.tables import read_starter_guilds
@@ -77,7 +77,9 @@ def quarantine_rows(log: DataFrame) -> DataFrame:
 
 
 def quarantine_bad_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Unreadable records set aside with their reason (written to a quarantine table)."""
+    """Land the readable records and set the others aside, with their reason, in a quarantine table."""
+    land_purchases_batch(spark, base_dir)
+    land_guilds_batch(spark, base_dir)
     rows = one_per_position(quarantine_rows(read_log(spark, base_dir)))
     target = job_dir(spark, "quarantine")
     rows.write.mode("overwrite").parquet(target)

@@ -9,11 +9,13 @@ so a hot host or item costs one row per task, not one task.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tavern.operators.scan import add_buckets, running_sums
-from tavern.plans.landing import LOG_EVENTS_SQL, guilds, purchases
+from tavern.plans.landing import LOG_EVENTS_SQL, guilds, land_guilds_batch, land_purchases_batch, purchases
 from tavern.sources.tables import read_item_prices
 
 LOG_ORDER = ["record_time", "log_partition", "log_offset"]
@@ -34,12 +36,20 @@ def sample_purchases(spark: SparkSession, base_dir: str, n: int = 5) -> DataFram
 
 def distinct_buyers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every host that bought something."""
-    return purchases(spark, base_dir, columns=["host"]).select("host").distinct()
+    return buyers(purchases(spark, base_dir, columns=["host"], dedupe=False))
+
+
+def buyers(rows: DataFrame) -> DataFrame:
+    return rows.select("host").distinct()
+
+
+def purchase_counts(rows: DataFrame, by: str) -> DataFrame:
+    return rows.groupBy(by).agg(F.count("*").alias("num_purchases"))
 
 
 def purchases_by_player(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hosts by number of purchases, most first."""
-    return (purchases(spark, base_dir, columns=["host"]).groupBy("host").agg(F.count("*").alias("num_purchases"))
+    return (purchase_counts(purchases(spark, base_dir, columns=["host"]), "host")
             .orderBy(F.desc("num_purchases"), F.asc_nulls_last("host")))
 
 
@@ -55,19 +65,27 @@ def spend_by_player(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def purchases_by_item(spark: SparkSession, base_dir: str) -> DataFrame:
     """Items by number of purchases, most first."""
-    return (purchases(spark, base_dir, columns=["type"]).groupBy("type").agg(F.count("*").alias("num_purchases"))
+    return (purchase_counts(purchases(spark, base_dir, columns=["type"]), "type")
             .orderBy(F.desc("num_purchases"), F.asc_nulls_last("type")))
 
 
 def guild_event_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Number of guild events."""
-    return guilds(spark, base_dir, columns=["event_type"]).agg(F.count("*").alias("num_events"))
+    return event_count(guilds(spark, base_dir, columns=["event_type"]))
+
+
+def event_count(rows: DataFrame) -> DataFrame:
+    return rows.agg(F.count("*").alias("num_events"))
+
+
+def counted(rows: DataFrame) -> DataFrame:
+    """Guild events that carry a member count."""
+    return rows.filter(F.col("guild_member_cnt").isNotNull())
 
 
 def valid_guild_event_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Number of guild events that carry a member count."""
-    return (guilds(spark, base_dir, columns=["guild_member_cnt"]).filter(F.col("guild_member_cnt").isNotNull())
-            .agg(F.count("*").alias("num_events")))
+    return event_count(counted(guilds(spark, base_dir, columns=["guild_member_cnt"])))
 
 
 def current_guild_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -76,15 +94,18 @@ def current_guild_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
     The latest row per guild is a ``max_by`` aggregate, reduced map-side, so
     a guild with a third of all events still costs one row per task.
     """
-    rows = guilds(spark, base_dir, columns=["guild_name", "guild_member_cnt", "record_time", "log_partition", "log_offset"]).filter(
-        F.col("guild_member_cnt").isNotNull())
-    latest = rows.groupBy("guild_name").agg(
+    columns = ["guild_name", "guild_member_cnt", "record_time", "log_partition", "log_offset"]
+    return (latest_sizes(guilds(spark, base_dir, columns=columns, dedupe=False))
+            .orderBy(F.desc("guild_member_cnt"), F.asc_nulls_last("guild_name")))
+
+
+def latest_sizes(rows: DataFrame) -> DataFrame:
+    return counted(rows).groupBy("guild_name").agg(
         F.max_by("guild_member_cnt", F.struct(*LOG_ORDER)).alias("guild_member_cnt"))
-    return latest.orderBy(F.desc("guild_member_cnt"), F.asc_nulls_last("guild_name"))
 
 
 def _distinct_guilds_by_host(rows: DataFrame, event_type: str) -> DataFrame:
-    picked = rows.filter(F.col("guild_member_cnt").isNotNull() & (F.col("event_type") == event_type))
+    picked = counted(rows).filter(F.col("event_type") == event_type)
     return (picked.groupBy("host").agg(F.count_distinct("guild_name").alias("num_times"))
             .select("host", F.lit(event_type).alias("event_type"), "num_times")
             .orderBy(F.desc("num_times"), F.asc_nulls_last("host")))
@@ -100,6 +121,38 @@ def guilds_left_by_player(spark: SparkSession, base_dir: str) -> DataFrame:
     return _distinct_guilds_by_host(guilds(spark, base_dir, columns=GUILD_HOST_COLUMNS), "leave_guild")
 
 
+def table_reports(bought: DataFrame, guild_rows: DataFrame) -> DataFrame:
+    """Every published report over landed purchases and guilds tables, one row per report row.
+
+    Columns: report, subject (host, item or guild), value.  Batch and live
+    tables give the same rows, as neither holds a record twice.
+    """
+    timed = guild_rows.withColumn("record_time", F.col("timestamp").cast("timestamp"))
+    none = F.lit(None)
+    reports = [
+        ("distinct_buyers", buyers(bought), "host", none),
+        ("purchases_by_player", purchase_counts(bought, "host"), "host", "num_purchases"),
+        ("spend_by_player", spend_per_host(bought), "host", "money_spent"),
+        ("purchases_by_item", purchase_counts(bought, "type"), "type", "num_purchases"),
+        ("guild_event_count", event_count(guild_rows), none, "num_events"),
+        ("valid_guild_event_count", event_count(counted(guild_rows)), none, "num_events"),
+        ("current_guild_sizes", latest_sizes(timed), "guild_name", "guild_member_cnt"),
+        ("guilds_joined_by_player", _distinct_guilds_by_host(guild_rows, "join_guild"), "host", "num_times"),
+        ("guilds_left_by_player", _distinct_guilds_by_host(guild_rows, "leave_guild"), "host", "num_times"),
+    ]
+    parts = []
+    for name, rows, subject, value in reports:
+        subject, value = (F.col(c) if isinstance(c, str) else c for c in (subject, value))
+        parts.append(rows.select(F.lit(name).alias("report"), subject.cast("string").alias("subject"),
+                                 value.cast("long").alias("value")))
+    return reduce(DataFrame.unionAll, parts)
+
+
+def landed_reports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Land the log once, then answer every published report from the landed tables."""
+    return table_reports(land_purchases_batch(spark, base_dir), land_guilds_batch(spark, base_dir))
+
+
 # ---- spending reports ----------------------------------------------------------
 
 def spend_by_item(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -188,8 +241,8 @@ def cumulative_spend_per_player(spark: SparkSession, base_dir: str) -> DataFrame
 
 def first_purchase_per_player(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each host's first purchase in log order."""
-    rows = purchases(spark, base_dir, columns=["host", "type", "cost", "record_time", "log_partition", "log_offset"]).filter(
-        F.col("host").isNotNull())
+    columns = ["host", "type", "cost", "record_time", "log_partition", "log_offset"]
+    rows = purchases(spark, base_dir, columns=columns, dedupe=False).filter(F.col("host").isNotNull())
     first = rows.groupBy("host").agg(F.min_by(
         F.struct(F.col("record_time").alias("first_time"), "type", "cost", "log_partition", "log_offset"),
         F.struct(*LOG_ORDER)).alias("f"))

@@ -14,13 +14,14 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tavern.functions.events import GUILD_MEMBERS, PURCHASE_MEMBERS
 from tavern.plans.landing import GUILD_COLUMNS, PURCHASE_COLUMNS, ROUTES, STORED_NAMES, route_rows
 from tavern.plans.quality import quarantine_rows
 from tavern.session import job_dir, use_utc
 from tavern.sources.log import read_log_stream
-from tavern.streaming.runner import batch_folder, read_batches, run_to_end, with_trigger
+from tavern.streaming.runner import run_to_end, with_trigger
 
 MEMBERS = {"sword_purchases": PURCHASE_MEMBERS, "purchases": PURCHASE_MEMBERS, "guilds": GUILD_MEMBERS}
 COLUMNS = {"sword_purchases": PURCHASE_COLUMNS, "purchases": PURCHASE_COLUMNS, "guilds": GUILD_COLUMNS}
@@ -33,12 +34,11 @@ def table_columns(table: str) -> list[str]:
     return ["raw_event"] + [STORED_NAMES.get(c, c) for c in COLUMNS[table]]
 
 
-def declare_table(spark: SparkSession, table: str, location: str, recursive: bool = False) -> None:
+def declare_table(spark: SparkSession, table: str, location: str) -> None:
     """Declare ``table`` over ``location`` with its columns, replacing an older declaration."""
     cols = ", ".join(f"`{c}` {TYPES.get(c, 'STRING')}" for c in table_columns(table))
-    options = " OPTIONS (recursiveFileLookup 'true')" if recursive else ""
     spark.sql(f"DROP TABLE IF EXISTS {table}")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({cols}) USING parquet{options} LOCATION '{location}'")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({cols}) USING parquet LOCATION '{location}'")
 
 
 def route_stream(log_stream: DataFrame, table: str) -> DataFrame:
@@ -48,18 +48,21 @@ def route_stream(log_stream: DataFrame, table: str) -> DataFrame:
     return rows.select("raw_event", *[F.col(c).alias(STORED_NAMES.get(c, c)) for c in COLUMNS[table]])
 
 
+def start_sink(rows: DataFrame, name: str, root: str, available_now: bool) -> StreamingQuery:
+    """Append a stream to the folder ``root/name``, with a checkpoint of its own."""
+    writer = (rows.writeStream.format("parquet").outputMode("append")
+              .option("path", f"{root}/{name}").option("compression", "snappy")
+              .option("checkpointLocation", f"{root}/_checkpoints/{name}")
+              .queryName(f"land_{name}"))
+    return with_trigger(writer, available_now).start()
+
+
 def start_landing(spark: SparkSession, base_dir: str, table: str, root: str,
-                  available_now: bool = False, max_files_per_trigger: int | None = None):
+                  available_now: bool = False, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start the landing stream of ``table`` into ``root/table`` (checkpoint beside it)."""
     use_utc(spark)
-    location = f"{root}/{table}"
-    declare_table(spark, table, location)
-    rows = route_stream(read_log_stream(spark, base_dir, max_files_per_trigger), table)
-    writer = (rows.writeStream.format("parquet").outputMode("append")
-              .option("path", location).option("compression", "snappy")
-              .option("checkpointLocation", f"{root}/_checkpoints/{table}")
-              .queryName(f"land_{table}"))
-    return with_trigger(writer, available_now).start()
+    declare_table(spark, table, f"{root}/{table}")
+    return start_sink(route_stream(read_log_stream(spark, base_dir, max_files_per_trigger), table), table, root, available_now)
 
 
 def landed(spark: SparkSession, table: str) -> DataFrame:
@@ -91,49 +94,42 @@ def land_guilds_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return _land(spark, base_dir, "guilds")
 
 
-# ---- one subscription, several tables --------------------------------------------
+# ---- several tables at once -------------------------------------------------------
 
 def start_all_routes(spark: SparkSession, base_dir: str, root: str, available_now: bool = False,
-                     max_files_per_trigger: int | None = None, with_quarantine: bool = False):
-    """One log subscription feeding the three landed tables (and optionally a quarantine table).
-
-    Each micro-batch is de-duplicated once by position and parsed once, then
-    written to every table's folder under its batch id.  A replayed batch
-    overwrites its own folders, so each table holds its records once.  The
-    query's checkpoint is shared; each table has its own folder of batch
-    commits.
+                     max_files_per_trigger: int | None = None, with_quarantine: bool = False) -> list[StreamingQuery]:
+    """Start one query per landed table (and optionally one for unreadable records) over one log stream.
+
+    Each table has its own folder and checkpoint, so one that fails leaves the
+    others running and is restarted alone with ``start_landing``.  Each query
+    reads and parses the log for itself.
     """
     use_utc(spark)
+    log = read_log_stream(spark, base_dir, max_files_per_trigger)
     for table in ROUTES:
-        declare_table(spark, table, f"{root}/{table}", recursive=True)
-    log = read_log_stream(spark, base_dir, max_files_per_trigger).dropDuplicates(["partition", "offset"])
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        for table in ROUTES:
-            route_stream_batch(batch, table).write.mode("overwrite").parquet(
-                batch_folder(f"{root}/{table}", batch_id))
-        if with_quarantine:
-            quarantine_rows(batch).write.mode("overwrite").parquet(batch_folder(f"{root}/quarantine", batch_id))
-        batch.unpersist()
-
-    writer = (log.writeStream.foreachBatch(write)
-              .option("checkpointLocation", f"{root}/_checkpoints/all_routes").queryName("land_all_routes"))
-    return with_trigger(writer, available_now).start()
+        declare_table(spark, table, f"{root}/{table}")
+    queries = [start_sink(route_stream(log, table), table, root, available_now) for table in ROUTES]
+    if with_quarantine:
+        bad = quarantine_rows(log).dropDuplicates(["log_partition", "log_offset"])
+        queries.append(start_sink(bad, "quarantine", root, available_now))
+    return queries
 
 
-def route_stream_batch(batch: DataFrame, table: str) -> DataFrame:
-    rows = route_rows(batch, MEMBERS[table], ROUTES[table], keep_raw=True, dedupe=False)
-    return rows.select("raw_event", *[F.col(c).alias(STORED_NAMES.get(c, c)) for c in COLUMNS[table]])
+def run_all_to_end(queries: list[StreamingQuery]) -> None:
+    for query in queries:
+        run_to_end(query)
 
 
 def land_all_routes_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Run the three landing routes from one subscription; list which records each table holds."""
+    """Run the three landing routes over one log stream; list which records each table holds.
+
+    Waits until any query ends, then for what is left of the available input.
+    """
     root = job_dir(spark, "all_routes")
     spark.streams.resetTerminated()
-    query = start_all_routes(spark, base_dir, root, available_now=True)
+    queries = start_all_routes(spark, base_dir, root, available_now=True)
     spark.streams.awaitAnyTermination()
-    run_to_end(query)
+    run_all_to_end(queries)
     parts = [landed(spark, t).select(F.lit(t).alias("table_name"), "log_partition", "log_offset")
              for t in ROUTES]
     out = parts[0]
@@ -145,7 +141,7 @@ def land_all_routes_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 def landed_table_columns(spark: SparkSession, base_dir: str) -> DataFrame:
     """Columns of the three landed tables, as declared, after the landing jobs have run."""
     root = job_dir(spark, "all_routes")
-    run_to_end(start_all_routes(spark, base_dir, root, available_now=True))
+    run_all_to_end(start_all_routes(spark, base_dir, root, available_now=True))
     rows = []
     landed_names = set(ROUTES)
     for t in spark.catalog.listTables():
@@ -158,9 +154,9 @@ def landed_table_columns(spark: SparkSession, base_dir: str) -> DataFrame:
 def stream_quarantine_bad_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Land the live log and divert unreadable records into a quarantine table."""
     root = job_dir(spark, "quarantine_stream")
-    run_to_end(start_all_routes(spark, base_dir, root, available_now=True, with_quarantine=True))
+    run_all_to_end(start_all_routes(spark, base_dir, root, available_now=True, with_quarantine=True))
     schema = "log_partition int, log_offset bigint, reason string, raw_event string"
-    return read_batches(spark, f"{root}/quarantine", schema)
+    return spark.read.schema(schema).parquet(f"{root}/quarantine")
 
 
 def compact_table(spark: SparkSession, table: str, target_file_bytes: int = 256 * 1024 * 1024) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import shutil
 import tempfile
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
@@ -52,18 +53,41 @@ def test_landing_stream_survives_restart(spark, base):
     same_rows(got, landing.purchases(spark, base).collect())
 
 
-def test_all_routes_one_subscription(spark, base):
+def test_all_routes_have_their_own_checkpoints(spark, base):
     folder, pieces = _split("event_log", base, 3, "offset")
     root = tempfile.mkdtemp(prefix="tavern-routes-")
-    for i, p in enumerate(pieces):
-        _drop(folder, "event_log", i, p)
-    run_to_end(live.start_all_routes(spark, folder, root, True, max_files_per_trigger=1))
-    run_to_end(live.start_all_routes(spark, folder, root, True, max_files_per_trigger=1))
+    _drop(folder, "event_log", 0, pieces[0])
+    live.run_all_to_end(live.start_all_routes(spark, folder, root, True, max_files_per_trigger=1))
+    for i in (1, 2):
+        _drop(folder, "event_log", i, pieces[i])
+    # One table goes ahead alone; the others catch up from their own checkpoints.
+    run_to_end(live.start_landing(spark, folder, "guilds", root, True))
+    live.run_all_to_end(live.start_all_routes(spark, folder, root, True, max_files_per_trigger=1))
     counts = {t: live.landed(spark, t).count() for t in landing.ROUTES}
     assert counts["purchases"] == landing.purchases(spark, base).count()
     assert counts["guilds"] == landing.guilds(spark, base).count()
     swords = landing.purchases(spark, base).filter(F.col("event_type") == "purchase_sword").count()
     assert counts["sword_purchases"] == swords
+    # Reports over tables that streams landed equal those over the batch tables.
+    streamed = reports.table_reports(live.landed(spark, "purchases"), live.landed(spark, "guilds")).collect()
+    same_rows(streamed, reports.landed_reports(spark, base).collect())
+
+
+def test_table_reports_equal_log_reports(spark, base):
+    got = reports.landed_reports(spark, base).collect()
+    for name in {r.report for r in got}:
+        rows = getattr(reports, name)(spark, base).collect()
+        subjects = {"guild_event_count": [None], "valid_guild_event_count": [None]}.get(name) or [r[0] for r in rows]
+        values = [None if name == "distinct_buyers" else r[-1] for r in rows]
+        expected = Counter(zip(subjects, values))
+        assert Counter((r.subject, r.value) for r in got if r.report == name) == expected, name
+
+
+def test_quarantine_lands_the_valid_records(spark, base):
+    bad = live.stream_quarantine_bad_records(spark, base).count()
+    assert quality.quarantine_bad_records(spark, base).count() == bad
+    assert spark.table("purchases").count() == landing.purchases(spark, base).count()
+    assert spark.table("guilds").count() == landing.guilds(spark, base).count()
 
 
 def test_request_events_stream_restart_equals_batch(spark, base):
