@@ -27,6 +27,8 @@ UNITS = re.compile(rf"{MARK}*[^{MARK}\n]+|{MARK}+|\n")
 UNKNOWN = 0xFFFE
 # New words are indexed in blocks of this many characters, and remembered up to this many words.
 BLOCK_CHARS, REMEMBERED_WORDS = 400_000, 600_000
+# Documents whose words are held as separate strings at one time.
+SLICE_ROWS = 500
 
 
 def read_pieces(path: str) -> list[tuple[str, float, int]]:
@@ -289,8 +291,8 @@ def encode_documents(docs: DataFrame, pieces: list[tuple[str, float, int]], text
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first in range(0, len(batch), 2000):
-                rows = batch.slice(first, 2000)
+            for first in range(0, len(batch), SLICE_ROWS):
+                rows = batch.slice(first, SLICE_ROWS)
                 texts = [t or "" for t in rows.column(at).to_pylist()]
                 ids, count = encoder.encode(texts)
                 same = pc.equal(encoder.decode(ids, count), pa.array([t.encode() for t in texts], pa.large_binary()))
