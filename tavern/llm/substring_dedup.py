@@ -28,6 +28,8 @@ PLACE_BITS = 28
 CHOICE = np.uint64(0xD6E8FEB86659FD93)
 # Size of the filters that keep single suffixes out of the shuffles.  They only save work.
 FILTER_BITS = 1 << 27
+# Keys that are only counted for a filter are cut to 40 bits, which shuffle smaller.
+COUNTED = np.uint64((1 << 40) - 1)
 RUN = "bucket long, content long, id long, row long, start long, n long, settled boolean"
 LAST = (1 << 63) - 1
 
@@ -93,13 +95,15 @@ def placed(parts: list[tuple[np.ndarray, ...]], ids: np.ndarray, row: np.ndarray
 
     Only the earliest of equal entries still has to be compared with the rest
     of the corpus, so a text that fills the table reaches the shuffle once per batch.
+    Settled entries are never compared again and lose their bucket and content.
     """
     bucket, content, doc, start, n = (np.concatenate(x) for x in zip(*parts))
     order = np.lexsort((start, row[doc], ids[doc], content, bucket))
     bucket, content, doc, start, n = bucket[order], content[order], doc[order], start[order], n[order]
     settled = np.zeros(len(bucket), bool)
     settled[1:] = (bucket[1:] == bucket[:-1]) & (content[1:] == content[:-1])
-    return pa.RecordBatch.from_arrays([pa.array(x) for x in (bucket.view(np.int64), content.view(np.int64), ids[doc], row[doc], start, n, settled)],
+    hashes = [pa.array(x.view(np.int64), mask=settled) for x in (bucket, content)]
+    return pa.RecordBatch.from_arrays([*hashes, *(pa.array(x) for x in (ids[doc], row[doc], start, n, settled))],
                                       ["bucket", "content", "id", "row", "start", "n", "settled"])
 
 
@@ -137,7 +141,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     def buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, _, data, offsets in text_blocks(batch.column(0), lower=False):
-                found, count = np.unique(sampled_runs(data, offsets, length)["bucket"], return_counts=True)
+                found, count = np.unique(sampled_runs(data, offsets, length)["bucket"].view(np.uint64) & COUNTED, return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(count)], ["bucket", "n"])
 
     repeated = rows.select("text").mapInArrow(buckets, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).where("n > 1").select("bucket")
@@ -148,7 +152,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             parts = []
             for first, _, data, offsets in text_blocks(batch.column(1), lower=False):
                 run = sampled_runs(data, offsets, length)
-                on = np.flatnonzero(passes(shared, run["bucket"].view(np.int64)))
+                on = np.flatnonzero(passes(shared, run["bucket"].view(np.uint64) & COUNTED))
                 doc = run["doc"][on]
                 parts.append((run["bucket"][on], run["content"][on], first + doc, run["start"][on] - offsets[doc], run["n"][on]))
             if parts:
@@ -184,14 +188,14 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 n = found["n"][on]
                 ends = np.cumsum(n)
                 at, doc = np.arange(ends[-1]) + np.repeat(start[on] - (ends - n), n), np.repeat(doc[on], n)
-                hashed = span_hashes(found["sums"], at, at + length).view(np.int64)
+                hashed = span_hashes(found["sums"], at, at + length)
                 if wanted is None:
-                    hashed, count = np.unique(hashed, return_counts=True)
-                    yield pa.RecordBatch.from_arrays([pa.array(hashed), pa.array(count)], ["content", "n"])
+                    hashed, count = np.unique(hashed & COUNTED, return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(hashed.view(np.int64)), pa.array(count)], ["content", "n"])
                     continue
-                hit = passes(wanted, hashed)
+                hit = passes(wanted, hashed & COUNTED)
                 at, doc = at[hit], doc[hit]
-                parts.append((hashed[hit], hashed[hit], first_row + doc, at - offsets[doc], np.ones(len(at), np.int64)))
+                parts.append((np.zeros(len(at), np.uint64), hashed[hit], first_row + doc, at - offsets[doc], np.ones(len(at), np.int64)))
             if parts:
                 yield placed(parts, batch.column(0).to_numpy(), numbers)
 
@@ -199,18 +203,34 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     double = bit_filter(count.where("n > 1").select("content"))
     rows.mapInArrow(lambda batches: strings(batches, double), RUN).write.parquet(f"{folder}/strings")
     string = spark.read.schema(RUN).parquet(f"{folder}/strings")
-    again = string.where("not settled").withColumn("later", F.min(place).over(Window.partitionBy("content")) < place).where("later")
-    single = string.where("settled").select("row", "start", "n").union(again.select("row", "start", "n"))
+    (string.where("not settled").withColumn("later", F.min(place).over(Window.partitionBy("content")) < place).where("later")
+     .select("row", "start").write.parquet(f"{folder}/again"))
+    again = spark.read.schema("row long, start long").parquet(f"{folder}/again")
+    cut = later.union(string.where("settled").select("row", "start", "n")).union(again.select("row", "start", F.lit(1).cast("long")))
 
-    cuts = later.union(single).groupBy("row").agg(F.collect_list("start").alias("starts"), F.collect_list("n").alias("counts"))
-    joined = rows.join(cuts, "row", "left").select(F.nullif("id", F.lit(LAST)).alias("id"), "text", "starts", "counts")
+    # Only texts that lose something are moved to their cuts; the others are finished where they are read.
+    losing = bit_filter(cut.select("row"))
+    columns = [id_col, "n_bytes", "n_removed", "n_spans", "kept_sha256"] + ["kept"] * with_text
+    schema = f"`{id_col}` long, n_bytes long, n_removed long, n_spans long, kept_sha256 string" + ", kept binary" * with_text
 
     def finished(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, size, removed, spans, digest, kept in cleaned(batches, length):
-            columns = [ids, pa.array(size, pa.int64()), pa.array(removed, pa.int64()), pa.array(spans, pa.int64()), pa.array(digest, pa.string())]
-            yield pa.RecordBatch.from_arrays(columns + [pa.array(kept, pa.binary())] * with_text, [id_col, "n_bytes", "n_removed", "n_spans", "kept_sha256"] + ["kept"] * with_text)
+            found = [ids, pa.array(size, pa.int64()), pa.array(removed, pa.int64()), pa.array(spans, pa.int64()), pa.array(digest, pa.string())]
+            yield pa.RecordBatch.from_arrays(found + [pa.array(kept, pa.binary())] * with_text, columns)
 
-    return joined.mapInArrow(finished, f"`{id_col}` long, n_bytes long, n_removed long, n_spans long, kept_sha256 string" + ", kept binary" * with_text)
+    def chosen(batches: Iterator[pa.RecordBatch], loses: bool) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(passes(losing, batch.column(2).to_numpy()) == loses))
+
+    def untouched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chosen(batches, False):
+            none = pa.nulls(len(batch), pa.list_(pa.int64()))
+            yield from finished(iter([pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), none, none], ["id", "text", "starts", "counts"])]))
+
+    texts = rows.select(F.nullif("id", F.lit(LAST)).alias("id"), "text", "row")
+    cuts = cut.groupBy("row").agg(F.collect_list("start").alias("starts"), F.collect_list("n").alias("counts"))
+    moved = texts.mapInArrow(lambda batches: chosen(batches, True), "id long, text string, row long").join(cuts, "row", "left")
+    return texts.mapInArrow(untouched, schema).union(moved.select("id", "text", "starts", "counts").mapInArrow(finished, schema))
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
