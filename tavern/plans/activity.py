@@ -9,7 +9,7 @@ scans of ``operators.scan`` so one very busy host stays parallel.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tavern.functions.events import HEADER_MEMBERS, is_purchase, record_time_text, with_members
@@ -32,16 +32,18 @@ EVENT_MEMBERS = HEADER_MEMBERS + [
 ]
 
 
-def all_events(spark: SparkSession, base_dir: str, columns: list[str]) -> DataFrame:
+def all_events(spark: SparkSession, base_dir: str, columns: list[str], dedupe: bool = True) -> DataFrame:
     """Every readable event, one per record, with its position and ``columns``.
 
     ``columns`` name members of ``EVENT_MEMBERS`` or ``record_time``; only
     those are read and carried through the de-duplicating shuffle.
+    ``dedupe=False`` saves that shuffle for results that copies cannot change.
     """
     use_utc(spark)
     members = [m for m in EVENT_MEMBERS if m[0] in columns]
     rows = with_members(read_log(spark, base_dir), members).filter(F.col("is_event"))
-    return one_per_position(rows.select(*dict.fromkeys(["log_partition", "log_offset", *columns])))
+    rows = rows.select(*dict.fromkeys(["log_partition", "log_offset", *columns]))
+    return one_per_position(rows) if dedupe else rows
 
 
 def hourly_event_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -64,6 +66,22 @@ def daily_active_players(spark: SparkSession, base_dir: str) -> DataFrame:
     return daily_active(all_events(spark, base_dir, ["record_time", "host", "event_type"]))
 
 
+def retention_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many hosts come back on each day after their first, by the UTC day they first played.
+
+    A host is reduced to its set of days map-side, so a busy one costs no more
+    than its number of days.
+    """
+    rows = all_events(spark, base_dir, ["record_time", "host"], dedupe=False).filter(F.col("host").isNotNull())
+    days = rows.groupBy("host").agg(F.collect_set(F.to_date("record_time")).alias("days"))
+    active = days.select(F.array_min("days").alias("cohort_day"), F.explode("days").alias("day"))
+    counts = active.groupBy("cohort_day", F.date_diff("day", "cohort_day").alias("day_number")).agg(
+        F.count("*").alias("active_players"))
+    first_day = F.when(F.col("day_number") == 0, F.col("active_players"))
+    return counts.select("cohort_day", "day_number",
+                         F.max(first_day).over(Window.partitionBy("cohort_day")).alias("cohort_size"), "active_players")
+
+
 def last_seen_per_player(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each host's last event in log order and its number of events."""
     rows = all_events(spark, base_dir, ["host", "record_time", "event_type"]).filter(F.col("host").isNotNull())
@@ -192,6 +210,12 @@ SELECT host, record_time AS last_time, event_type, log_partition, log_offset, n
   SELECT *, row_number() OVER (PARTITION BY host ORDER BY record_time DESC, log_partition DESC, log_offset DESC) AS rn,
          count(*) OVER (PARTITION BY host) AS n
   FROM ev WHERE is_event AND host IS NOT NULL) WHERE rn = 1"""
+RETENTION_COHORTS_SQL = LOG_EVENTS_SQL + """
+, days AS (SELECT DISTINCT host, CAST(timezone('UTC', record_time) AS DATE) AS day FROM ev WHERE is_event AND host IS NOT NULL),
+firsts AS (SELECT host, min(day) AS cohort_day FROM days GROUP BY host),
+sizes AS (SELECT cohort_day, count(*) AS cohort_size FROM firsts GROUP BY cohort_day)
+SELECT cohort_day, CAST(day - cohort_day AS INTEGER) AS day_number, any_value(cohort_size) AS cohort_size, count(*) AS active_players
+FROM days JOIN firsts USING (host) JOIN sizes USING (cohort_day) GROUP BY cohort_day, day_number"""
 USER_AGENT_MIX_SQL = LOG_EVENTS_SQL + """
 SELECT user_agent, count(*) AS num_events, count(DISTINCT host) AS num_hosts,
        count(*) FILTER (WHERE contains(event_type, 'purchase')) AS num_purchases

@@ -20,9 +20,9 @@ from tavern.functions.events import (
     GUILD_MEMBERS, PURCHASE_MEMBERS, is_guild_event, is_purchase, is_sword_purchase,
     record_time_text, with_members,
 )
-from tavern.session import shared_dir, use_utc
+from tavern.session import job_dir, shared_dir, use_utc
 from tavern.sources.log import one_per_position, read_log
-from tavern.sources.tables import EVENT_LOG
+from tavern.sources.tables import EVENT_LOG, HOST_REVIEWS, REALM_LOG, read_table
 
 PURCHASE_COLUMNS = ["timestamp", "accept", "host", "user_agent", "event_type", "type", "cost",
                     "log_partition", "log_offset"]
@@ -125,6 +125,39 @@ def land_guilds_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     return write_table(rows, "guilds", f"{shared_dir(spark)}/tables/batch/guilds")
 
 
+def remove_hosts(table: str, hosts: DataFrame, location: str) -> DataFrame:
+    """Rewrite landed table ``table`` without the rows of ``hosts`` (column host, exact text) and return it.
+
+    Rows without a Host stay.  What is left is written to ``location``, a new
+    folder, and the table is then pointed there in one catalog operation:
+    readers see the old or the new complete table.
+    """
+    spark = hosts.sparkSession
+    removed = hosts.select(F.col("host").alias("removed_host"))
+    kept = spark.table(table).join(removed, F.col("Host") == F.col("removed_host"), "left_anti")
+    kept.write.option("compression", "snappy").parquet(location)
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
+    spark.catalog.refreshTable(table)
+    return from_stored_names(spark.table(table))
+
+
+def purge_automated_hosts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Land the second realm's tables, then remove hosts that staff found to be automated.
+
+    Returns the table, position and host of every row left.
+    """
+    use_utc(spark)
+    log = read_log(spark, base_dir, REALM_LOG)
+    automated = read_table(spark, base_dir, HOST_REVIEWS).filter("automated").select("host")
+    folder = job_dir(spark, "realm-tables")
+    left = []
+    for name, rows in (("purchases", purchase_events(log)), ("guilds", guild_events(log))):
+        write_table(rows, f"realm_{name}", f"{folder}/{name}")
+        players = remove_hosts(f"realm_{name}", automated, f"{folder}/{name}-players")
+        left.append(players.select(F.lit(name).alias("table_name"), "log_partition", "log_offset", "host"))
+    return left[0].union(left[1])
+
+
 # DuckDB reference SQL over a view named event_log: one row per record with the
 # parsed members of every landed table.  Reports build on it.
 LOG_EVENTS_SQL = f"""
@@ -166,6 +199,14 @@ SELECT "timestamp", accept, host, user_agent, event_type, type, cost, log_partit
 FROM purchases
 """
 
+PLAYERS_ONLY_SQL = LOG_EVENTS_SQL.replace(f"FROM {EVENT_LOG}", f"FROM {REALM_LOG}") + f"""
+, landed AS (
+  SELECT 'purchases' AS table_name, log_partition, log_offset, host FROM purchases
+  UNION ALL SELECT 'guilds', log_partition, log_offset, host FROM guilds
+)
+SELECT * FROM landed WHERE NOT EXISTS (SELECT 1 FROM {HOST_REVIEWS} r WHERE r.automated AND r.host = landed.host)
+"""
+
 LANDED_GUILDS_SQL = LOG_EVENTS_SQL + """
 SELECT "timestamp", accept, host, user_agent, event_type, guild_member_cnt, guild_name,
        tot_guild_member_cnt, log_partition, log_offset

@@ -27,9 +27,9 @@ LOG_SCHEMA = T.StructType([
 POSITION = ["partition", "offset"]
 
 
-def read_log(spark: SparkSession, base_dir: str) -> DataFrame:
+def read_log(spark: SparkSession, base_dir: str, name: str = EVENT_LOG) -> DataFrame:
     """The whole log, earliest to latest, from its Parquet export."""
-    return spark.read.parquet(table_path(base_dir, EVENT_LOG))
+    return spark.read.parquet(table_path(base_dir, name))
 
 
 def read_log_kafka(spark: SparkSession, bootstrap_servers: str, topic: str) -> DataFrame:

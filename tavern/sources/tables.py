@@ -1,7 +1,8 @@
 """Locating the input tables of a data folder.
 
 A data folder holds one Parquet table per name: ``event_log``,
-``request_log``, ``item_prices`` and ``starter_guilds``.
+``request_log``, ``item_prices`` and ``starter_guilds``, and for the second
+realm ``realm_log`` and ``host_reviews``.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ EVENT_LOG = "event_log"
 REQUEST_LOG = "request_log"
 ITEM_PRICES = "item_prices"
 STARTER_GUILDS = "starter_guilds"
+REALM_LOG = "realm_log"
+HOST_REVIEWS = "host_reviews"
 
 
 def table_path(base_dir: str, name: str) -> str:

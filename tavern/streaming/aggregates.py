@@ -14,8 +14,13 @@ the first of a group of retried messages is a keyed streaming aggregate.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tavern.functions import routing
 from tavern.functions.events import PURCHASE_MEMBERS, is_purchase, raw_text, with_members
@@ -37,63 +42,112 @@ def _events_stream(spark: SparkSession, base_dir: str, members, max_files_per_tr
     return rows.dropDuplicates(["log_partition", "log_offset"])
 
 
-def _run_changelog(spark: SparkSession, aggregated: DataFrame, name: str, keys: list[str],
-                   available_now: bool = True) -> DataFrame:
-    root = job_dir(spark, name)
-    writer = (aggregated.writeStream.outputMode("update")
-              .foreachBatch(changelog_sink(f"{root}/changes"))
-              .option("checkpointLocation", f"{root}/_checkpoint").queryName(name))
-    run_to_end(with_trigger(writer, available_now).start())
-    schema = aggregated.schema.add("_batch", "long")
-    return latest_per_key(read_batches(spark, f"{root}/changes", schema), keys)
+@dataclass(frozen=True)
+class LiveTable:
+    """A keyed aggregate that a stream keeps current in a folder of its own.
 
+    ``rows`` builds the streaming aggregate from the session, the data folder
+    and the number of files a batch may take.  The folder holds the changes and
+    the checkpoint, so a stream started again on it goes on where it stopped.
+    """
 
-def stream_spend_by_player(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each host's purchase count and spend, kept current as purchases arrive."""
-    rows = _events_stream(spark, base_dir, PURCHASE_MEMBERS).filter(is_purchase(F.col("event_type")))
-    agg = rows.groupBy("host").agg(F.count("*").alias("num_purchases"), F.sum("cost").alias("money_spent"))
-    return _run_changelog(spark, agg, "stream_spend_by_player", ["host"])
+    name: str
+    keys: list[str]
+    rows: Callable[[SparkSession, str, int | None], DataFrame]
 
+    def start(self, spark: SparkSession, base_dir: str, root: str, available_now: bool = False,
+              max_files_per_trigger: int | None = None) -> StreamingQuery:
+        """Start or resume the stream; every 10 seconds, or once over the available input."""
+        writer = (self.rows(spark, base_dir, max_files_per_trigger).writeStream.outputMode("update")
+                  .foreachBatch(changelog_sink(f"{root}/changes"))
+                  .option("checkpointLocation", f"{root}/_checkpoint").queryName(self.name))
+        return with_trigger(writer, available_now).start()
 
-def stream_purchase_counts_per_minute(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per-minute purchase counts and revenue per item, late records counted in their own minute."""
-    rows = _events_stream(spark, base_dir, PURCHASE_MEMBERS).filter(is_purchase(F.col("event_type")))
-    agg = rows.groupBy(F.window("record_time", "1 minute").start.alias("window_start"), "type").agg(
+    def read(self, spark: SparkSession, base_dir: str, root: str) -> DataFrame:
+        """The current row of every key, also while the stream runs."""
+        fields = self.rows(spark, base_dir, None).schema.fields
+        schema = StructType([*fields, StructField("_batch", LongType())])
+        return latest_per_key(read_batches(spark, f"{root}/changes", schema), self.keys)
+
+    def run(self, spark: SparkSession, base_dir: str, root: str | None = None,
+            max_files_per_trigger: int | None = None) -> DataFrame:
+        """Take in what is available and return the current rows."""
+        root = root or job_dir(spark, self.name)
+        run_to_end(self.start(spark, base_dir, root, True, max_files_per_trigger))
+        return self.read(spark, base_dir, root)
+
+
+def _purchases_stream(spark: SparkSession, base_dir: str, max_files: int | None) -> DataFrame:
+    return _events_stream(spark, base_dir, PURCHASE_MEMBERS, max_files).filter(is_purchase(F.col("event_type")))
+
+
+def _spend(spark: SparkSession, base_dir: str, max_files: int | None) -> DataFrame:
+    return _purchases_stream(spark, base_dir, max_files).groupBy("host").agg(
         F.count("*").alias("num_purchases"), F.sum("cost").alias("money_spent"))
-    return _run_changelog(spark, agg, "stream_purchase_counts_per_minute", ["window_start", "type"])
 
 
-def stream_current_guild_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each guild's latest member count in log order, whatever order records arrive in."""
-    rows = (_events_stream(spark, base_dir, GUILD_MEMBERS)
+def _purchase_minutes(spark: SparkSession, base_dir: str, max_files: int | None) -> DataFrame:
+    minute = F.window("record_time", "1 minute").start.alias("window_start")
+    return _purchases_stream(spark, base_dir, max_files).groupBy(minute, "type").agg(
+        F.count("*").alias("num_purchases"), F.sum("cost").alias("money_spent"))
+
+
+def _guild_sizes(spark: SparkSession, base_dir: str, max_files: int | None) -> DataFrame:
+    rows = (_events_stream(spark, base_dir, GUILD_MEMBERS, max_files)
             .filter(is_guild_event(F.col("event_type")) & F.col("guild_member_cnt").isNotNull()))
-    agg = rows.groupBy("guild_name").agg(F.max_by(
+    return rows.groupBy("guild_name").agg(F.max_by(
         "guild_member_cnt", F.struct("record_time", "log_partition", "log_offset")).alias("guild_member_cnt"))
-    return _run_changelog(spark, agg, "stream_current_guild_sizes", ["guild_name"])
 
 
-def stream_daily_active_players(spark: SparkSession, base_dir: str) -> DataFrame:
+def _active_hosts(spark: SparkSession, base_dir: str, max_files: int | None) -> DataFrame:
+    rows = _events_stream(spark, base_dir, EVENT_MEMBERS, max_files).filter(F.col("host").isNotNull())
+    return rows.groupBy(F.to_date("record_time").alias("day"), "host").agg(
+        F.max(is_purchase(F.col("event_type")).cast("int")).alias("paid"))
+
+
+def _route_minutes(spark: SparkSession, base_dir: str, max_files: int | None) -> DataFrame:
+    use_utc(spark)
+    req = read_requests_stream(spark, base_dir, max_files).dropDuplicates(["seq"])
+    action = F.coalesce(routing.action(F.col("path")), F.lit("unrouted"))
+    return req.groupBy(F.window("ts", "1 minute").start.alias("window_start"), action.alias("action")).agg(
+        F.count("*").alias("num_requests"))
+
+
+SPEND_BY_PLAYER = LiveTable("stream_spend_by_player", ["host"], _spend)
+PURCHASES_PER_MINUTE = LiveTable("stream_purchase_counts_per_minute", ["window_start", "type"], _purchase_minutes)
+CURRENT_GUILD_SIZES = LiveTable("stream_current_guild_sizes", ["guild_name"], _guild_sizes)
+ACTIVE_HOSTS = LiveTable("stream_daily_active_players", ["day", "host"], _active_hosts)
+ROUTES_PER_MINUTE = LiveTable("stream_route_mix_per_minute", ["window_start", "action"], _route_minutes)
+
+
+def stream_spend_by_player(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Each host's purchase count and spend, kept current as purchases arrive."""
+    return SPEND_BY_PLAYER.run(spark, base_dir, root)
+
+
+def stream_purchase_counts_per_minute(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Per-minute purchase counts and revenue per item, late records counted in their own minute."""
+    return PURCHASES_PER_MINUTE.run(spark, base_dir, root)
+
+
+def stream_current_guild_sizes(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Each guild's latest member count in log order, whatever order records arrive in."""
+    return CURRENT_GUILD_SIZES.run(spark, base_dir, root)
+
+
+def stream_daily_active_players(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Daily distinct active and paying hosts, kept current from the live log.
 
     The stream keeps one state row per (day, host) with whether the host paid
     that day; the daily counts are an aggregate over the current state rows.
     """
-    rows = _events_stream(spark, base_dir, EVENT_MEMBERS).filter(F.col("host").isNotNull())
-    per_host = rows.groupBy(F.to_date("record_time").alias("day"), "host").agg(
-        F.max(is_purchase(F.col("event_type")).cast("int")).alias("paid"))
-    current = _run_changelog(spark, per_host, "stream_daily_active_players", ["day", "host"])
-    return current.groupBy("day").agg(F.count("*").alias("active_players"),
-                                      F.sum("paid").cast("long").alias("paying_players"))
+    return ACTIVE_HOSTS.run(spark, base_dir, root).groupBy("day").agg(
+        F.count("*").alias("active_players"), F.sum("paid").cast("long").alias("paying_players"))
 
 
-def stream_route_mix_per_minute(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_route_mix_per_minute(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Per-minute request counts per route, unrouted included, each request counted once."""
-    use_utc(spark)
-    req = read_requests_stream(spark, base_dir).dropDuplicates(["seq"])
-    action = F.coalesce(routing.action(F.col("path")), F.lit("unrouted"))
-    agg = req.groupBy(F.window("ts", "1 minute").start.alias("window_start"), action.alias("action")).agg(
-        F.count("*").alias("num_requests"))
-    return _run_changelog(spark, agg, "stream_route_mix_per_minute", ["window_start", "action"])
+    return ROUTES_PER_MINUTE.run(spark, base_dir, root)
 
 
 # ---- ordered per-partition state ---------------------------------------------------
@@ -156,21 +210,27 @@ def stream_late_records(spark: SparkSession, base_dir: str, root: str | None = N
     return read_batches(spark, f"{root}/late", LATE_SCHEMA)
 
 
-def stream_dedupe_retries(spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = None
-                          ) -> DataFrame:
+def _first_copies(spark: SparkSession, base_dir: str, max_files: int | None) -> DataFrame:
+    use_utc(spark)
+    log = read_log_stream(spark, base_dir, max_files).dropDuplicates(["partition", "offset"])
+    digest = F.coalesce(F.sha2(F.col("value"), 256), F.concat(F.lit("null@"), F.col("offset").cast("string")))
+    return log.groupBy(F.col("partition").alias("log_partition"), "timestamp", digest.alias("digest")).agg(
+        F.min_by(F.struct(F.col("offset").alias("log_offset"), F.col("value")), F.col("offset")).alias("first"))
+
+
+FIRST_COPIES = LiveTable("stream_dedupe_retries", ["log_partition", "timestamp", "digest"], _first_copies)
+
+
+def stream_dedupe_retries(spark: SparkSession, base_dir: str, root: str | None = None,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
     """The live log with producer retries and export copies dropped, each message passed on once.
 
     Copies share partition, value bytes and create time.  A streaming
     aggregate keyed by (partition, create time, SHA-256 of the value) keeps
-    the lowest-offset copy of each message; the changelog sink appends a
-    key's row when it first appears (a later copy can only re-state the same
-    row).  Null values never match anything: their key is their own position.
+    the lowest-offset copy of each message; a later copy can only re-state the
+    same row in the changelog, and reading it gives each message once.  Null
+    values never match anything: their key is their own position.
     """
-    use_utc(spark)
-    log = read_log_stream(spark, base_dir, max_files_per_trigger).dropDuplicates(["partition", "offset"])
-    digest = F.coalesce(F.sha2(F.col("value"), 256), F.concat(F.lit("null@"), F.col("offset").cast("string")))
-    firsts = log.groupBy(F.col("partition").alias("log_partition"), "timestamp", digest.alias("digest")).agg(
-        F.min_by(F.struct(F.col("offset").alias("log_offset"), F.col("value")), F.col("offset")).alias("first"))
-    current = _run_changelog(spark, firsts, "stream_dedupe_retries", ["log_partition", "timestamp", "digest"])
+    current = FIRST_COPIES.run(spark, base_dir, root, max_files_per_trigger)
     return current.select("log_partition", "first.log_offset", "timestamp",
                           raw_text(F.col("first.value")).alias("raw_event"))

@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["event_log", "request_log", "item_prices", "starter_guilds"]
+TABLES = ["event_log", "request_log", "item_prices", "starter_guilds", "realm_log", "host_reviews"]
 
 
 def data_root() -> str:

@@ -11,6 +11,8 @@ from tests.helpers import same_rows
 CASES = [
     (landing.purchases, landing.LANDED_PURCHASES_SQL),
     (landing.guilds, landing.LANDED_GUILDS_SQL),
+    (landing.purge_automated_hosts, landing.PLAYERS_ONLY_SQL),
+    (activity.retention_cohorts, activity.RETENTION_COHORTS_SQL),
     (reports.distinct_buyers, reports.DISTINCT_BUYERS_SQL),
     (reports.purchases_by_player, reports.PURCHASES_BY_PLAYER_SQL),
     (reports.spend_by_player, reports.SPEND_BY_PLAYER_SQL),

@@ -125,6 +125,18 @@ def test_live_aggregates_equal_batch(spark, base):
     same_rows(aggregates.stream_late_records(spark, base).collect(), quality.late_records(spark, base).collect())
 
 
+@pytest.mark.parametrize("live_table", [aggregates.SPEND_BY_PLAYER, aggregates.PURCHASES_PER_MINUTE,
+                                        aggregates.CURRENT_GUILD_SIZES, aggregates.ACTIVE_HOSTS,
+                                        aggregates.FIRST_COPIES], ids=lambda t: t.name)
+def test_live_aggregates_resume_after_a_restart(spark, base, live_table):
+    folder, pieces = _split("event_log", base, 2, "offset")
+    root = tempfile.mkdtemp(prefix="tavern-live-")
+    for i, piece in enumerate(pieces):
+        _drop(folder, "event_log", i, piece)
+        resumed = live_table.run(spark, folder, root)
+    same_rows(resumed.collect(), live_table.run(spark, base).collect())
+
+
 def test_stream_dedupe_keeps_first_copy(spark, base):
     got = aggregates.stream_dedupe_retries(spark, base).collect()
     groups = quality.retry_duplicates(spark, base).collect()
