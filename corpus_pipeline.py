@@ -23,8 +23,15 @@ ROW = "__row"
 
 
 def numbered(docs: DataFrame) -> DataFrame:
-    """Rows of a stored table with a number each, the same in every pass: identifiers may repeat or be null."""
-    return docs.withColumn(ROW, F.monotonically_increasing_id())
+    """Documents with a number each, for identifiers may repeat or be null.
+
+    They are written with their numbers: a number depends on how Spark splits
+    the input, which can change between two passes.
+    """
+    path = job_dir(docs.sparkSession, "numbered-documents")
+    rows = docs.withColumn(ROW, F.monotonically_increasing_id())
+    rows.write.option("compression", "zstd").parquet(path)
+    return docs.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
