@@ -131,12 +131,14 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     earlier: in a document with a smaller identifier, or before in the same
     one.  Strings are judged on the input.  Null and shorter texts lose
     nothing.  Of rows with the same identifier the one read first counts as
-    earlier; null identifiers come last.  ``docs`` must be a stored table, so
-    that rows keep their order between passes; its other columns are not read.
+    earlier; null identifiers come last.  Other columns of ``docs`` are not read.
     """
     spark = docs.sparkSession
     folder = job_dir(spark, "substring-dedup")
     rows = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(LAST)).alias("id"), F.col(text_col).cast("string").alias("text"), F.monotonically_increasing_id().alias("row"))
+    # Row numbers depend on how Spark splits the input, which can change between two passes.
+    rows.write.option("compression", "zstd").parquet(f"{folder}/rows")
+    rows = spark.read.schema("id long, text string, row long").parquet(f"{folder}/rows")
 
     def buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from tavern.llm import substring_dedup
 
 SPLITS = "spark.sql.files.minPartitionNum"
 
@@ -38,3 +39,9 @@ def test_pipeline_drops_the_leaks(spark, docs, tmp_path):
     kept = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))
     spark.conf.set(SPLITS, "100")
     assert sorted(r.doc_id for r in kept.collect()) == [i for i in range(24) if i % 12 != 3]
+
+
+def test_repeated_passages_are_cut_where_they_stand(spark, docs):
+    found = substring_dedup.without_repeats(docs)
+    spark.conf.set(SPLITS, "100")
+    assert {r.doc_id: r.n_removed for r in found.collect()} == {i: len(words(60, 1000 * (i % 12))) * (i >= 12) for i in range(24)}
