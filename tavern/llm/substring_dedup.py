@@ -71,11 +71,17 @@ def slots(values: np.ndarray) -> np.ndarray:
     return (mix(values.view(np.uint64)) % np.uint64(FILTER_BITS)).astype(np.int64)
 
 
+def place_keys(row: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """One hash per place in a text; row numbers may take all bits of a long."""
+    return mix(row.view(np.uint64)) + start.view(np.uint64)
+
+
 def bit_filter(keys: DataFrame) -> Broadcast:
-    """A filter of fixed size that holds every long in the one column of ``keys``."""
+    """A filter of fixed size that holds every long in the one column of ``keys``, or every place (row, start)."""
     def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            place = slots(batch.column(0).to_numpy())
+            columns = [c.to_numpy() for c in batch.columns]
+            place = slots(place_keys(*columns) if len(columns) == 2 else columns[0])
             yield pa.RecordBatch.from_arrays([pa.array(place >> 6), pa.array(np.left_shift(np.int64(1), place & 63))], ["word", "bit"])
 
     words = keys.mapInArrow(marked, "word long, bit long").groupBy("word").agg(F.expr("bit_or(bit)").alias("bits"))
@@ -174,7 +180,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     later = found.where("settled").select("row", "start", "n").union(run.where("later").select("row", "start", "n"))
 
     # Different runs in one bucket can still share some strings: these are compared one by one.
-    unsettled = run.where("mixed and not later").select((F.col("row") * 1_000_003 + F.col("start")).alias("key"))
+    unsettled = run.where("mixed and not later").select("row", "start")
     open_runs = bit_filter(unsettled)
 
     def strings(batches: Iterator[pa.RecordBatch], wanted: Broadcast | None) -> Iterator[pa.RecordBatch]:
@@ -184,7 +190,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             for first_row, _, data, offsets in text_blocks(batch.column(1), lower=False):
                 found = sampled_runs(data, offsets, length)
                 doc, start = found["doc"], found["start"]
-                on = np.flatnonzero(passes(open_runs, numbers[first_row + doc] * 1_000_003 + start - offsets[doc])) if len(doc) else doc
+                on = np.flatnonzero(passes(open_runs, place_keys(numbers[first_row + doc], start - offsets[doc]))) if len(doc) else doc
                 if not len(on):
                     continue
                 n = found["n"][on]

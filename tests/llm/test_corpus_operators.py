@@ -13,6 +13,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tavern.llm import (decontaminate, exact_dedup, main_text, ngram_join, personal_data, piece_encoding, quality, secret_scan, substring_dedup,
                         toxicity)
@@ -114,6 +115,15 @@ def test_repeated_passages(spark):
     assert Counter(tuple(r) for r in found) == expected
 
 
+def test_repeated_passages_in_late_partitions(spark):
+    shared = words(60)
+    texts = {1198: words(40, 500) + "a" + shared + "b" + words(40, 600), 1199: words(40, 700) + "c" + shared + "d" + words(40, 800)}
+    choice = F.create_map(*(F.lit(x) for pair in texts.items() for x in pair))
+    docs = spark.range(0, 1200, 1, 1200).select(F.col("id").alias("doc_id"), F.try_element_at(choice, F.col("id").cast("int")).alias("text"))
+    found = substring_dedup.without_repeats(docs.where("doc_id >= 1198")).collect()
+    assert {r.doc_id: r.n_removed for r in found} == {1198: 0, 1199: len(shared)}
+
+
 def test_pieces_match_the_library(spark):
     library = pytest.importorskip("sentencepiece")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
