@@ -91,6 +91,16 @@ def test_secrets(spark):
     assert found == {1: (1, 0, 1, "assign:0:49,hex:9:49"), 2: (0, 1, 0, "access:0:18"), 3: (0, 0, 0, ""), 4: (1, 0, 0, "assign:2:22")}
 
 
+def test_secrets_are_judged_by_their_whole_length(spark):
+    # All keys are made up for this test.
+    rng = np.random.default_rng(5)
+    letters = list("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789")
+    named = [(i, f'api_key = "{"".join(rng.choice(letters, 40))}"') for i in range(200)]
+    texts = [(1000, "u3juen8ynzNGJfRO"), (1001, "D9nhiZ7y6hyXH9LU1Z32W0pDXEIfkWa6w9d8KDiW"), (1002, "cLXnZXRgQOipw4jTG3CWzqaA/the-long-path-to-some-page-of-the-shop")]
+    found = {r.doc_id: r.spans for r in secret_scan.secrets(documents(spark, named + texts)).where("doc_id >= 1000").collect()}
+    assert found == {1000: "format:0:16", 1001: "format:0:40", 1002: ""}
+
+
 def test_format_automaton_prefers_what_it_was_fitted_to():
     keys = [secret_scan.classes(hashlib.sha1(str(i).encode()).hexdigest()) for i in range(200)]
     model = secret_scan.FormatAutomaton(keys)
