@@ -1,12 +1,11 @@
 """Remove repeated passages: every byte inside a string that also starts earlier.
 
-Suffixes are sorted in buckets, one bucket at a time, never all together.  Long
-ties are settled by precomputed ranks at sampled positions: the sample is chosen
-by content, so that equal strings of the given length have a sample at the same
-place inside them.  A suffix's bucket is the text at its sample.  Suffixes whose
-bucket occurs once in the corpus cannot repeat and are not looked at again;
-runs of suffixes around a sample are compared as a whole first, and one by one
-only where two different runs share a bucket.
+Strings are grouped by a sample of their text and compared by 64-bit hashes.
+The sample is chosen by content, so that equal strings of the given length have
+it at the same place inside them.  Strings whose sample occurs once in the
+corpus cannot repeat and are not looked at again; runs of strings around a
+sample are compared as a whole first, and one by one only where two different
+runs share a sample.
 """
 
 from __future__ import annotations
