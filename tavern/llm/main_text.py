@@ -84,7 +84,7 @@ def page_vectors(blocks: list[tuple[tuple[str, ...], str, int]]) -> np.ndarray:
     rows = np.zeros((len(blocks), PATH_SIZE + WORD_SIZE + 4))
     for row, (path, text, linked) in zip(rows, blocks):
         row[:PATH_SIZE] = path_vector(path)
-        words = text[:400].lower().split()
+        words = text.lower().split()
         for word in words:
             row[PATH_SIZE + zlib.crc32(word.encode()) % WORD_SIZE] += 1 / len(words)
         row[-4:] = np.log1p(len(text)) / 5, min(linked / len(text), 1), min(text.count(".") / len(words or "x"), 1), 1

@@ -151,6 +151,13 @@ def test_main_text(spark):
     assert {r.page_id: r.text for r in main_text.extract_main_text(pages).collect()} == {1: "Big & small\nFirst line goes on.\nSecond bold one.", 2: "", 3: ""}
 
 
+def test_blocks_are_described_by_all_their_words():
+    sentence, word, stop = "one two three four. ", slice(main_text.PATH_SIZE, -4), -2
+    short, long, other = main_text.page_vectors([(("p",), text.strip(), 0) for text in (sentence * 10, sentence * 200, sentence * 20 + "five " * 400)])
+    assert np.allclose(short[word], long[word]) and np.isclose(short[stop], long[stop])
+    assert not np.allclose(short[word], other[word], atol=0.1)
+
+
 @pytest.mark.parametrize("score, label", [(quality.document_quality, "quality"), (toxicity.document_toxicity, "toxic")])
 def test_held_out_accuracy(spark, score, label):
     rows = score(spark, data_dir("sf0.1")).join(spark.read.parquet(f"{data_dir('sf0.1')}/labels.parquet"), "doc_id").where("held_out").toPandas()
