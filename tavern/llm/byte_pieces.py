@@ -8,7 +8,7 @@ that it cannot split.
 from __future__ import annotations
 
 import json
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 
@@ -28,15 +28,21 @@ class ByteEncoder:
 
     def __init__(self, content: bytes, special: bool) -> None:
         import tiktoken
-        from tokenizers import Tokenizer
         known = json.loads(content)
         names = {t["content"]: t["id"] for t in known["added_tokens"]}
         letters = letter_bytes()
         self.bytes = {i: bytes(letters[c] for c in piece) for piece, i in known["model"]["vocab"].items() if piece not in names}
         self.fast = tiktoken.Encoding("byte-level", pat_str=WORDS, special_tokens=names if special else {},
                                       mergeable_ranks={piece: i for i, piece in self.bytes.items()})
-        self.own = Tokenizer.from_str(content.decode())
-        self.own.encode_special_tokens = not special
+        self.content, self.special = content, special
+
+    @cached_property
+    def own(self) -> object:
+        """The file's own library, loaded when a text first needs it."""
+        from tokenizers import Tokenizer
+        own = Tokenizer.from_str(self.content.decode())
+        own.encode_special_tokens = not self.special
+        return own
 
     def encode(self, text: str) -> np.ndarray:
         try:

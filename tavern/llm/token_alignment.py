@@ -21,44 +21,53 @@ from pyspark.sql import functions as F
 
 from tavern.llm.byte_pieces import byte_encoder
 from tavern.llm.perfect_hash import PerfectHash
+from tavern.llm.piece_encoding import read_pieces, spread
 from tavern.session import job_dir
 
 # Pairs whose keys and counts are held at one time (12 bytes each); more are looked up in several rounds.
 TABLE_PAIRS = 4_000_000
 # A key is the first tokenizer's id times this and the second one's id.
 ID_LIMIT = 1 << 20
-BLOCK_TOKENS = 1 << 20
+BLOCK_TOKENS = 1 << 18
 SLICE, FAN_IN = 1 << 15, 64
-ENCODED = "id long, row long, a array<int>, b array<int>"
+ENCODED = "id long, row long, a binary, b binary"
+
+
+class Spelling:
+    """The bytes that each token of a vocabulary stands for."""
+
+    def __init__(self, pieces: list[bytes]) -> None:
+        self.flat = np.frombuffer(b"".join(pieces), np.uint8)
+        self.length = np.array([len(p) for p in pieces])
+        self.start = np.cumsum(self.length) - self.length
+
+    def text(self, ids: np.ndarray) -> bytes:
+        return self.flat[spread(self.start[ids], self.length[ids])].tobytes()
 
 
 @lru_cache(2)
-def piece_model(content: bytes) -> tuple[object, list[bytes]]:
-    """The SentencePiece processor of a model file and each piece's bytes."""
+def piece_model(content: bytes) -> object:
+    """One SentencePiece processor per worker process."""
     import sentencepiece
-    model = sentencepiece.SentencePieceProcessor(model_proto=content)
-    written = [bytes([int(model.id_to_piece(i)[3:-1], 16)]) if model.is_byte(i) else model.id_to_piece(i).replace("▁", " ").encode()
-               for i in range(model.get_piece_size())]
-    return model, written
+    return sentencepiece.SentencePieceProcessor(model_proto=content)
+
+
+def packed(ids: list[np.ndarray]) -> pa.Array:
+    """Lists of ids as one binary value each."""
+    return pa.array([i.tobytes() for i in ids], pa.binary())
 
 
-def byte_lengths(first: bytes, second: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Bytes of each token of both tokenizers."""
-    a = byte_encoder(first, False).bytes
-    return np.array([len(a.get(i, b"")) for i in range(max(a) + 1)]), np.array([len(p) for p in piece_model(second)[1]])
+def unpacked(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """(all ids, ids per row) of a column that ``packed`` wrote."""
+    cuts = np.frombuffer(column.buffers()[1], np.int32)[column.offset:column.offset + len(column) + 1]
+    return np.frombuffer(column.buffers()[2] or b"", np.uint8)[cuts[0]:cuts[-1]].view(np.int32), np.diff(cuts) // 4
 
 
-def encodings(texts: list[str], first: bytes, second: bytes) -> tuple[list[np.ndarray], list[np.ndarray]]:
-    """Ids of ``texts`` by both, empty where the tokens' bytes are not a space and the text."""
-    encoder, (model, written) = byte_encoder(first, False), piece_model(second)
-    none, a, b = np.zeros(0, np.int32), [], []
-    for text, own in zip(texts, model.encode(texts, num_threads=1)):
-        ids = encoder.encode(" " + text) if text else none
-        whole = b" " + text.encode()
-        kept = text and b"".join(map(encoder.bytes.__getitem__, ids.tolist())) == whole == b"".join(map(written.__getitem__, own))
-        a.append(ids if kept else none)
-        b.append(np.array(own, np.int32) if kept else none)
-    return a, b
+@lru_cache(4)
+def decimals(limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """The digits of the numbers below ``limit``, left-aligned in 8 bytes, and how many there are."""
+    written = np.array([b"%d" % i for i in range(limit)], "S8")
+    return written.view(np.uint8).reshape(-1, 8), np.strings.str_len(written)
 
 
 class Links:
@@ -99,12 +108,8 @@ class Links:
         last_a, last_b = np.append(np.diff(self.group_a) > 0, True)[:len(self.a)], np.append(np.diff(self.group_b) > 0, True)[:len(self.b)]
         mark[place[:len(self.a)][last_a]] = ord("|")
         mark[place[len(self.a):][last_b]] = ord(";")
-        digits = np.ones(len(ids), np.int64)
-        for power in range(1, 7):
-            digits += ids >= 10**power
-        text = np.empty((len(ids), 8), np.uint8)
-        for column in range(7):
-            text[:, column] = 48 + ids // 10 ** np.maximum(digits - 1 - column, 0) % 10
+        letters, digits = decimals(1 << int(ids.max(initial=0)).bit_length())
+        text, digits = letters[ids], digits[ids]
         text[np.arange(len(ids)), digits] = mark
         text = text[np.arange(8) <= digits[:, None]]
         cuts = np.concatenate([[0], np.cumsum(digits + 1)])[np.concatenate([[0], np.cumsum(self.count_a + self.count_b)])]
@@ -118,15 +123,15 @@ class Links:
 def link_blocks(batches: Iterator[pa.RecordBatch], lengths: tuple[np.ndarray, np.ndarray]) -> Iterator[tuple[pa.RecordBatch, Links]]:
     """Stored encodings in blocks of about ``BLOCK_TOKENS`` tokens; a longer document is a block of its own."""
     for batch in batches:
-        per_row = batch.column(2).value_lengths().to_numpy(zero_copy_only=False) + batch.column(3).value_lengths().to_numpy(zero_copy_only=False)
-        total, first = np.cumsum(per_row), 0
+        (a, count_a), (b, count_b) = unpacked(batch.column(2)), unpacked(batch.column(3))
+        total, first, at_a, at_b = np.cumsum(count_a + count_b), 0, 0, 0
         while first < len(batch):
             done = total[first - 1] if first else 0
             end = max(int(np.searchsorted(total, done + BLOCK_TOKENS, side="right")), first + 1)
-            rows = batch.slice(first, end - first)
-            a, b = rows.column(2), rows.column(3)
-            yield rows, Links(a.flatten().to_numpy(), b.flatten().to_numpy(), a.value_lengths().to_numpy(), b.value_lengths().to_numpy(), lengths)
-            first = end
+            own_a, own_b = count_a[first:end], count_b[first:end]
+            next_a, next_b = at_a + int(own_a.sum()), at_b + int(own_b.sum())
+            yield batch.slice(first, end - first), Links(a[at_a:next_a], b[at_b:next_b], own_a, own_b, lengths)
+            first, at_a, at_b = end, next_a, next_b
 
 
 def tree_sum(vectors: DataFrame, parts: int) -> DataFrame:
@@ -214,18 +219,26 @@ def align_tokenizers(docs: DataFrame, byte_file: str, piece_file: str, id_col: s
     spark = docs.sparkSession
     folder = job_dir(spark, "token-alignment")
     first, second = (open(path, "rb").read() for path in (byte_file, piece_file))
-    lengths = byte_lengths(first, second)
+    known = byte_encoder(first, False).bytes
+    spelling = (Spelling([known.get(i, b"") for i in range(max(known) + 1)]),
+                Spelling([bytes([int(p[1:-1], 16)]) if kind == 6 else p.replace("▁", " ").encode() for p, _, kind in read_pieces(piece_file)]))
+    lengths = spelling[0].length, spelling[1].length
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
-        row = TaskContext.get().partitionId() << 33
+        row, none = TaskContext.get().partitionId() << 33, np.zeros(0, np.int32)
+        by_bytes, by_pieces = byte_encoder(first, False), piece_model(second)
         for batch in batches:
-            for start in range(0, len(batch), 500):
-                rows = batch.slice(start, 500)
-                ids = encodings([t or "" for t in rows.column(1).to_pylist()], first, second)
-                lists = [pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum([len(i) for i in side])]).astype(np.int32), np.concatenate(side).astype(np.int32))
-                         for side in ids]
-                yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(np.arange(row, row + len(rows))), *lists], ["id", "row", "a", "b"])
+            for start in range(0, len(batch), 100):
+                rows, sides = batch.slice(start, 100), ([], [])
+                texts = [t or "" for t in rows.column(1).to_pylist()]
+                for text, own in zip(texts, by_pieces.encode(texts, num_threads=1)):
+                    ids = (by_bytes.encode(" " + text).astype(np.int32), np.array(own, np.int32)) if text else (none, none)
+                    whole = b" " + text.encode()
+                    exact = all(s.text(i) == whole for s, i in zip(spelling, ids))
+                    for side, i in zip(sides, ids):
+                        side.append(i if exact else none)
+                yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(np.arange(row, row + len(rows))), *map(packed, sides)], ["id", "row", "a", "b"])
                 row += len(rows)
 
     docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text")).mapInArrow(encode, ENCODED) \
