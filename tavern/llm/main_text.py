@@ -22,11 +22,12 @@ from pyspark.sql import functions as F
 
 from tavern.llm.training import Adam, sigmoid
 
-MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|head)\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([A-Za-z][A-Za-z0-9-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>",
+MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|title)\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([A-Za-z][A-Za-z0-9-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>",
                     re.DOTALL | re.IGNORECASE)
 NAMES = re.compile(r"(?:class|id|role)\s*=\s*[\"']?([^\"'>]*)", re.IGNORECASE)
 INLINE = {"a", "abbr", "b", "bdi", "cite", "code", "em", "font", "i", "kbd", "mark", "q", "s", "small", "span", "strong", "sub", "sup", "time", "u", "wbr", "img", "br"}
-VOID = {"hr", "input", "link", "meta", "source", "area", "base", "col", "embed", "track", "param"}
+# Nothing stays open behind these.  A head has no text but its title, and its end tag may be missing.
+VOID = {"hr", "input", "link", "meta", "source", "area", "base", "col", "embed", "track", "param", "head"}
 CLOSED_BY_NEXT = {"p", "li", "tr", "td", "th", "dt", "dd", "option"}
 PATH_SIZE, WORD_SIZE, HIDDEN = 96, 32, 20
 
