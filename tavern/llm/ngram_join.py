@@ -2,10 +2,10 @@
 
 Two sets whose Jaccard similarity reaches the threshold have close sizes and a
 bounded symmetric difference ``k``.  Sizes are cut into bands; within a band
-the shingle domain is hashed into more than ``k`` partitions, so similar sets
-agree exactly on some of them.  A signature is the content of an enumerated
-subset of partitions; similar sets share at least one, and only sets that do
-are compared.  Comparison is exact.
+the shingle domain is hashed into groups of partitions, so many that in one
+group similar sets hardly differ.  A signature is the content of an enumerated
+subset of a group's partitions; similar sets share at least one, and only sets
+that do are compared.  Comparison is exact.
 """
 
 from __future__ import annotations
@@ -41,14 +41,16 @@ def band_limits(percent: int, top: int = 1 << 40) -> np.ndarray:
 
 
 def partitions_for(k: int) -> tuple[int, int]:
-    """(partitions, partitions in a subset) for differences up to ``k``.
+    """(groups, partitions in a group) for differences up to ``k``.
 
-    A few partitions more than ``k`` + 1 make sure that a similar pair agrees
-    on one that is not empty, whatever the hash.
+    A signature is the content of two partitions of a group.  With more groups
+    than half of ``k``, one of them holds at most one difference, which leaves
+    two of its three partitions equal.  A few groups more make sure that a
+    similar pair agrees on partitions that are not empty, whatever the hash.
     """
     if k <= SMALL_DIFFERENCE:
-        return k + 2, 2
-    return k + 4 + math.ceil(0.035 * k), 1
+        return 1, k + 2
+    return math.ceil(0.5175 * k) + 2, 3
 
 
 def signatures(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -66,20 +68,22 @@ def signatures(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.nda
         for lower in range(max(band - 1, 1), band + 1):
             small = int(limits[lower]) - 1
             k = difference_bound(small + min(int(limits[lower + 1]) - 1, small * 100 // percent), percent)
-            n, subset = partitions_for(k)
+            groups, size = partitions_for(k)
+            n = groups * size
             salted = mix(values + np.uint64(lower))
             part = (salted >> np.uint64(32)) % np.uint64(n)
             held = np.zeros(n, np.uint64)
             np.add.at(held, part.astype(np.int64), mix(salted))
             number = np.arange(n, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-            tagged = mix(held + number + np.uint64(lower << 40))
-            if subset == 1:
-                empty = held == 0
-                # Only a set with this many empty partitions can agree with another on empty ones alone.
-                if empty.sum() < n - k:
-                    tagged = tagged[~empty]
-            else:
-                tagged = np.array([tagged[a] ^ mix(tagged[b:b + 1])[0] for a, b in combinations(range(n), subset)])
+            content = mix(held + number + np.uint64(lower << 40)).reshape(groups, size)
+            one, other = np.array(list(combinations(range(size), 2))).T
+            tagged = content[:, one] ^ mix(content[:, other])
+            empty = (held == 0).reshape(groups, size)
+            empty = empty[:, one] & empty[:, other]
+            # A similar pair agrees on this many signatures at least, so one of them is not empty.
+            if empty.sum() < 2 * groups - k:
+                tagged = tagged[~empty]
+            tagged = tagged.ravel()
             out.append(tagged)
             of.append(np.full(len(tagged), i))
     if not out:
@@ -189,7 +193,10 @@ def open_pairs(members: DataFrame, card: DataFrame, found: DataFrame, percent: i
     placed = members.join(found.withColumnRenamed("node", "key"), "key", "left").select("signature", "key", F.coalesce("component", "key").alias("part"))
     placed.write.parquet(f"{folder}/placed")
     placed = members.sparkSession.read.schema("signature long, key long, part long").parquet(f"{folder}/placed")
-    is_open = placed.groupBy("signature").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
+    # Close sets share hundreds of signatures; of those with the same sets one is enough.
+    is_open = (placed.groupBy("signature").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.count("*").alias("sets"),
+                                               F.bit_xor(F.xxhash64("key")).alias("one"), F.bit_xor(F.xxhash64("key", F.lit(1))).alias("other"))
+               .where("low < high").groupBy("sets", "one", "other").agg(F.min("signature").alias("signature")))
     cells = (card.groupBy("key").agg(F.first(F.struct(F.col("n_shingles").alias("size"), *(F.col("parity")[i].alias(f"p{i}") for i in range(8)))).alias("set"))
              .select("key", "set.*"))
     left = placed.join(is_open, "signature", "leftsemi").join(cells, "key")

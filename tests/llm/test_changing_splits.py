@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tavern.llm import substring_dedup
@@ -34,6 +35,13 @@ def test_pipeline_drops_the_copies(spark, docs, stage):
     assert Counter(r.text for r in kept.collect()) == Counter(words(60, 1000 * i) for i in range(12))
 
 
+def test_first_stage_keeps_columns_named_like_its_own(spark, docs, tmp_path):
+    spark.createDataFrame([(1, 1, 0)], "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    rows = docs.withColumn("Score", F.lit(42.0)).withColumn("predicted", F.lit("x"))
+    kept = corpus_pipeline.keep_good_text(spark, rows, str(tmp_path))
+    assert kept.columns == rows.columns and all(r.Score == 42.0 and r.predicted == "x" for r in kept.collect())
+
+
 def test_pipeline_drops_the_leaks(spark, docs, tmp_path):
     spark.createDataFrame([(1, words(60, 3000))], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
     kept = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))

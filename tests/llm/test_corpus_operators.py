@@ -48,7 +48,8 @@ def test_exact_duplicates(spark):
     assert exact_dedup.exact_duplicates(documents(spark, [])).count() == 0
 
 
-def test_similar_documents(spark):
+@pytest.mark.parametrize("n, percent", [(5, 80), (4, 85)])
+def test_similar_documents(spark, n, percent):
     rng = np.random.default_rng(3)
     base = [f"w{i}" for i in range(120)]
     texts = list(ODD)
@@ -57,17 +58,22 @@ def test_similar_documents(spark):
         for at in rng.integers(0, 120, i % 6):
             copy[at] = f"new{i}"
         texts.append((100 + i, " ".join(copy)))
+    for i in range(200):  # the same for texts of 4 to 80 and of about 1500 words
+        copy = [f"v{i % 40}-{k}" for k in range(4 + 2 * (i % 40) if i % 40 < 39 else 1500)]
+        for at in rng.integers(0, len(copy), rng.integers(0, 2 + len(copy) // 30)):
+            copy[at] = f"new{i}"
+        texts.append((1000 + i, " ".join(copy)))
     sets = []
     for _, text in texts:
         said = re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(LOWER))
-        sets.append({tuple(said[i:i + 5]) for i in range(max(len(said) - 4, 1))} if said else set())
+        sets.append({tuple(said[i:i + n]) for i in range(max(len(said) - n + 1, 1))} if said else set())
     part = list(range(len(texts)))
     for a, b in combinations(range(len(texts)), 2):
-        if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+        if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
             part = [part[a] if p == part[b] else p for p in part]
     name = {p: min((texts[i][0] for i in range(len(texts)) if part[i] == p and texts[i][0] is not None), default=None) for p in part}
     expected = Counter((texts[i][0], len(sets[i]), name[part[i]]) for i in range(len(texts)))
-    assert Counter(tuple(r) for r in ngram_join.similar_documents(documents(spark, texts)).collect()) == expected
+    assert Counter(tuple(r) for r in ngram_join.similar_documents(documents(spark, texts), words=n, percent=percent).collect()) == expected
 
 
 def test_contaminated_words(spark):
@@ -147,8 +153,10 @@ def test_main_text(spark):
     page = """<html><head><title>T</title></head><body><nav><ul><li><a href=/a>Home</a></li><li><a href=/b>News</a></li></ul></nav>
     <article><h1>Big &amp; small</h1><p>First  line
     goes on.<p>Second <b>bold</b> one.<script>var t="</p>";</script></article><footer>&copy; nobody</footer></body></html>"""
-    pages = spark.createDataFrame([(1, page), (2, None), (3, "<div></div>")], "page_id long, html string")
-    assert {r.page_id: r.text for r in main_text.extract_main_text(pages).collect()} == {1: "Big & small\nFirst line goes on.\nSecond bold one.", 2: "", 3: ""}
+    text = "Big & small\nFirst line goes on.\nSecond bold one."
+    open_head = page.replace("</head>", "<meta charset=utf-8><script>document.write('<div>x</div>')</script>")
+    pages = spark.createDataFrame([(1, page), (2, None), (3, "<div></div>"), (4, open_head), (5, page.replace("<head>", "").replace("</head>", ""))], "page_id long, html string")
+    assert {r.page_id: r.text for r in main_text.extract_main_text(pages).collect()} == {1: text, 2: "", 3: "", 4: text, 5: text}
 
 
 def test_blocks_are_described_by_all_their_words():
