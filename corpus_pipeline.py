@@ -48,7 +48,10 @@ def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    return quality_scores(docs, labels).where("predicted = 1").select(*docs.columns)
+    # The classifier adds columns; those that documents have under the same names keep their values.
+    own = {c: f"__own_{c}" for c in docs.columns if c.lower() in ("held_out", "score", "predicted")}
+    good = quality_scores(docs.withColumnsRenamed(own), labels).where("predicted = 1")
+    return good.select(*(F.col(f"`{own.get(c, c)}`").alias(c) for c in docs.columns))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
