@@ -31,11 +31,13 @@ def document(value: Column) -> Column:
     """The parsed value, or null when it is not valid UTF-8 text of one JSON value.
 
     Spark's parser stops after the first value and ignores what follows.  As
-    the only element of an array, a value with text after it does not parse.
-    An object that repeats a member name is not valid either.
+    the only element of an array, a value with text after it does not parse,
+    unless that text begins with the array's own end; as a member of an object
+    it then does not.  An object that repeats a member name is not valid either.
     """
     text = value.cast("string")
-    wrapped = F.when(F.is_valid_utf8(text), F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))))
+    ends = ~F.contains(text, F.lit("]")) | F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
+    wrapped = F.when(F.is_valid_utf8(text) & ends, F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))))
     # The one-element transform names the parsed array, so that it is parsed once.
     return F.transform(F.array(wrapped), lambda v: F.when(F.try_variant_get(v, "$[1]", "variant").isNull(), F.try_variant_get(v, "$[0]", "variant")))[0]
 

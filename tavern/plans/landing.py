@@ -20,9 +20,10 @@ from tavern.functions.events import (
     GUILD_MEMBERS, PURCHASE_MEMBERS, is_guild_event, is_purchase, is_sword_purchase,
     record_time_text, with_members,
 )
-from tavern.session import job_dir, shared_dir, use_utc
+from tavern.session import job_dir, use_utc
 from tavern.sources.log import one_per_position, read_log
 from tavern.sources.tables import EVENT_LOG, HOST_REVIEWS, REALM_LOG, read_table
+from tavern.sources.versions import drop_relation
 
 PURCHASE_COLUMNS = ["timestamp", "accept", "host", "user_agent", "event_type", "type", "cost",
                     "log_partition", "log_offset"]
@@ -105,10 +106,13 @@ def from_stored_names(df: DataFrame) -> DataFrame:
 
 
 def write_table(df: DataFrame, name: str, location: str) -> DataFrame:
-    """Replace table ``name`` at ``location`` with ``df`` and return the table."""
+    """Replace table ``name`` with ``df``, written to the new folder ``location``, and return the table.
+
+    The files of the table before stay for readers that still use them.
+    """
     spark = df.sparkSession
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    (to_stored_names(df).write.mode("overwrite").format("parquet")
+    drop_relation(spark, name)
+    (to_stored_names(df).write.format("parquet")
      .option("compression", "snappy").option("path", location).saveAsTable(name))
     return from_stored_names(spark.table(name))
 
@@ -116,13 +120,13 @@ def write_table(df: DataFrame, name: str, location: str) -> DataFrame:
 def land_purchases_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rebuild the ``purchases`` table from the whole log and return its rows."""
     rows = purchases(spark, base_dir)
-    return write_table(rows, "purchases", f"{shared_dir(spark)}/tables/batch/purchases")
+    return write_table(rows, "purchases", f"{job_dir(spark, 'tables')}/purchases")
 
 
 def land_guilds_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rebuild the ``guilds`` table from the whole log and return its rows."""
     rows = guilds(spark, base_dir)
-    return write_table(rows, "guilds", f"{shared_dir(spark)}/tables/batch/guilds")
+    return write_table(rows, "guilds", f"{job_dir(spark, 'tables')}/guilds")
 
 
 def remove_hosts(table: str, hosts: DataFrame, location: str) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from tavern.sources.tables import EVENT_LOG, table_path
+from tavern.sources.tables import EVENT_LOG, stream_path, table_path
 
 LOG_SCHEMA = T.StructType([
     T.StructField("key", T.BinaryType()),
@@ -42,14 +42,13 @@ def read_log_kafka(spark: SparkSession, bootstrap_servers: str, topic: str) -> D
             .load())
 
 
-def read_log_stream(spark: SparkSession, base_dir: str,
-                    max_files_per_trigger: int | None = None) -> DataFrame:
+def read_log_stream(spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = None,
+                    name: str = EVENT_LOG) -> DataFrame:
     """The log as an unbounded stream of its export files, oldest file first."""
     reader = spark.readStream.schema(LOG_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    # The pattern matches single files as well as folders of part files.
-    return reader.parquet(f"{base_dir}/{EVENT_LOG}*.parquet")
+    return reader.parquet(stream_path(base_dir, name))
 
 
 def read_log_stream_kafka(spark: SparkSession, bootstrap_servers: str, topic: str,

@@ -2,7 +2,7 @@
 
 A data folder holds one Parquet table per name: ``event_log``,
 ``request_log``, ``item_prices`` and ``starter_guilds``, and for the second
-realm ``realm_log`` and ``host_reviews``.
+realm ``realm_log`` and ``host_reviews``, for the third ``season_log``.
 """
 
 from __future__ import annotations
@@ -15,12 +15,18 @@ ITEM_PRICES = "item_prices"
 STARTER_GUILDS = "starter_guilds"
 REALM_LOG = "realm_log"
 HOST_REVIEWS = "host_reviews"
+SEASON_LOG = "season_log"
 
 
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(base_dir: str, name: str) -> str:
+    """What a file stream of table ``name`` reads: its file or folder, and numbered files ``name-000.parquet``."""
+    return f"{base_dir.rstrip('/')}/{name}{{,-[0-9]*}}.parquet"
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 

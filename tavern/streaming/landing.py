@@ -1,32 +1,32 @@
 """Live landing of the message log into the sword_purchases, purchases and guilds tables.
 
-Each landed table is an external Parquet table over a file-sink folder:
-Spark's file sink commits each micro-batch in its metadata log, and the
-checkpoint records the source offsets, so a restart neither loses nor
-repeats rows.  Export copies (one log position twice) are removed by a
+Each landed table is a versioned list of Parquet folders.  A micro-batch adds a
+folder and its own number in one step, and the checkpoint records the source
+offsets, so a restart neither loses nor repeats rows, and a table can be
+compacted while its stream runs.  Export copies (one log position twice) are removed by a
 streaming de-duplication on (partition, offset); producer retries are
 separate records and stay.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from tavern.functions.events import GUILD_MEMBERS, PURCHASE_MEMBERS
 from tavern.plans.landing import GUILD_COLUMNS, PURCHASE_COLUMNS, ROUTES, STORED_NAMES, route_rows
 from tavern.plans.quality import quarantine_rows
 from tavern.session import job_dir, use_utc
 from tavern.sources.log import read_log_stream
+from tavern.sources.versions import VersionedTable
 from tavern.streaming.runner import run_to_end, with_trigger
 
 MEMBERS = {"sword_purchases": PURCHASE_MEMBERS, "purchases": PURCHASE_MEMBERS, "guilds": GUILD_MEMBERS}
 COLUMNS = {"sword_purchases": PURCHASE_COLUMNS, "purchases": PURCHASE_COLUMNS, "guilds": GUILD_COLUMNS}
-TYPES = {"cost": "BIGINT", "guild_member_cnt": "BIGINT", "tot_guild_member_cnt": "BIGINT",
-         "log_partition": "INT", "log_offset": "BIGINT"}
+TYPES = {"cost": LongType(), "guild_member_cnt": LongType(), "tot_guild_member_cnt": LongType(),
+         "log_partition": IntegerType(), "log_offset": LongType()}
 
 
 def table_columns(table: str) -> list[str]:
@@ -34,11 +34,11 @@ def table_columns(table: str) -> list[str]:
     return ["raw_event"] + [STORED_NAMES.get(c, c) for c in COLUMNS[table]]
 
 
-def declare_table(spark: SparkSession, table: str, location: str) -> None:
-    """Declare ``table`` over ``location`` with its columns, replacing an older declaration."""
-    cols = ", ".join(f"`{c}` {TYPES.get(c, 'STRING')}" for c in table_columns(table))
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({cols}) USING parquet LOCATION '{location}'")
+def landed_table(spark: SparkSession, table: str, root: str) -> VersionedTable:
+    """Landed table ``table`` under ``root``, declared with its columns if it is new."""
+    target = VersionedTable(spark, table, root)
+    target.declare(StructType([StructField(c, TYPES.get(c, StringType())) for c in table_columns(table)]))
+    return target
 
 
 def route_stream(log_stream: DataFrame, table: str) -> DataFrame:
@@ -57,12 +57,19 @@ def start_sink(rows: DataFrame, name: str, root: str, available_now: bool) -> St
     return with_trigger(writer, available_now).start()
 
 
+def start_table_sink(rows: DataFrame, target: VersionedTable, root: str, available_now: bool) -> StreamingQuery:
+    """Append a stream to a versioned table, each micro-batch once, with a checkpoint of its own."""
+    writer = (rows.writeStream.foreachBatch(lambda batch, number: target.append(batch, "stream", number))
+              .option("checkpointLocation", f"{root}/_checkpoints/{target.name}").queryName(f"land_{target.name}"))
+    return with_trigger(writer, available_now).start()
+
+
 def start_landing(spark: SparkSession, base_dir: str, table: str, root: str,
                   available_now: bool = False, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start the landing stream of ``table`` into ``root/table`` (checkpoint beside it)."""
     use_utc(spark)
-    declare_table(spark, table, f"{root}/{table}")
-    return start_sink(route_stream(read_log_stream(spark, base_dir, max_files_per_trigger), table), table, root, available_now)
+    rows = route_stream(read_log_stream(spark, base_dir, max_files_per_trigger), table)
+    return start_table_sink(rows, landed_table(spark, table, root), root, available_now)
 
 
 def landed(spark: SparkSession, table: str) -> DataFrame:
@@ -106,9 +113,7 @@ def start_all_routes(spark: SparkSession, base_dir: str, root: str, available_no
     """
     use_utc(spark)
     log = read_log_stream(spark, base_dir, max_files_per_trigger)
-    for table in ROUTES:
-        declare_table(spark, table, f"{root}/{table}")
-    queries = [start_sink(route_stream(log, table), table, root, available_now) for table in ROUTES]
+    queries = [start_table_sink(route_stream(log, table), landed_table(spark, table, root), root, available_now) for table in ROUTES]
     if with_quarantine:
         bad = quarantine_rows(log).dropDuplicates(["log_partition", "log_offset"])
         queries.append(start_sink(bad, "quarantine", root, available_now))
@@ -159,44 +164,13 @@ def stream_quarantine_bad_records(spark: SparkSession, base_dir: str) -> DataFra
     return spark.read.schema(schema).parquet(f"{root}/quarantine")
 
 
-def compact_table(spark: SparkSession, table: str, target_file_bytes: int = 256 * 1024 * 1024) -> DataFrame:
-    """Rewrite a landed table into few large files, switching readers atomically.
+def compact_landed_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Land purchases with the stream, compact the table, and return its rows.
 
-    The rows are written to a new folder first; only when that write is
-    complete is the table re-pointed at it (one catalog operation), so a
-    reader sees either the old files or the new ones, never a mix.  The old
-    folder is left in place for readers still scanning it.  Run it while the
-    table's landing stream is stopped between runs: a file sink keeps
-    appending to the folder its checkpoint names.
+    Compaction publishes one new version of the table, so readers see the old or
+    the new files.  The landing stream may run meanwhile.
     """
-    spark.catalog.refreshTable(table)
-    current = spark.table(table)
-    location = spark.sql(f"DESCRIBE FORMATTED {table}").filter(F.col("col_name") == "Location").first()[1]
-    files = max(1, -(-folder_bytes(spark, location) // target_file_bytes))
-    target = f"{location.rstrip('/')}_compacted_{uuid.uuid4().hex}"
-    current.repartition(files).write.mode("errorifexists").option("compression", "snappy").parquet(target)
-    spark.sql(f"ALTER TABLE {table} SET LOCATION '{target}'")
-    spark.catalog.refreshTable(table)
-    return spark.table(table)
-
-
-def folder_bytes(spark: SparkSession, location: str) -> int:
-    """Total size of the Parquet files under ``location`` (Hadoop file system listing)."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(location)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    files = fs.listFiles(path, True)
-    total = 0
-    while files.hasNext():
-        status = files.next()
-        if status.getPath().getName().endswith(".parquet"):
-            total += status.getLen()
-    return total
-
-
-def compact_landed_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Land purchases with the stream, compact the table, and return its rows."""
     root = job_dir(spark, "landing")
     _land(spark, base_dir, "purchases", root=root)
-    compact_table(spark, "purchases")
+    VersionedTable(spark, "purchases", root).compact()
     return landed(spark, "purchases")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tavern.plans import activity, landing, quality, reports
+from tavern.plans import activity, landing, memberships, quality, reports
 from tests.conftest import data_dir, duck_rows
 from tests.helpers import same_rows
 
@@ -50,6 +50,8 @@ CASES = [
     (activity.starter_guild_activity, activity.STARTER_GUILD_ACTIVITY_SQL),
     (activity.unknown_guild_leaves, activity.UNKNOWN_GUILD_LEAVES_SQL),
     (activity.player_guild_summary, activity.PLAYER_GUILD_SUMMARY_SQL),
+    (memberships.guild_revenue, memberships.GUILD_REVENUE_SQL),
+    (memberships.guild_memberships, memberships.GUILD_MEMBERSHIPS_SQL),
 ]
 
 ORDERED = {reports.purchases_by_player, reports.spend_by_player, reports.purchases_by_item,
