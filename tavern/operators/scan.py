@@ -108,7 +108,8 @@ def running_sums(df: DataFrame, keys: Sequence[str], order: Sequence[str],
 
 def floored_counter(df: DataFrame, keys: Sequence[str], order: Sequence[str], delta: Column,
                     out: str, initial: Column | None = None,
-                    floor_hit_out: str | None = None, nullable_keys: bool = True) -> DataFrame:
+                    floor_hit_out: str | None = None, nullable_keys: bool = True,
+                    seen: tuple[str, Column] | None = None) -> DataFrame:
     """Add ``out``: a counter per key that moves by ``delta`` and never drops below 0.
 
     Sequentially ``c = max(0, c + delta)`` starting from ``initial`` (default
@@ -120,6 +121,9 @@ def floored_counter(df: DataFrame, keys: Sequence[str], order: Sequence[str], de
     ``floor_hit_out`` names an optional flag: the row lowered a counter that
     was already 0.  That happens exactly when X makes a new strict minimum
     below 0.
+
+    ``seen`` optionally names another output and a flag column: whether an
+    earlier row of the key has the flag.  It is carried along in the same pass.
     """
     keys = list(keys)
     start = initial if initial is not None else F.lit(0).cast("long")
@@ -132,17 +136,29 @@ def floored_counter(df: DataFrame, keys: Sequence[str], order: Sequence[str], de
     if floor_hit_out:
         local = local.withColumn("_mb", F.min("_p").over(
             Window.partitionBy(*keys, BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)))
-    summary = local.groupBy(*keys, BUCKET).agg(
-        F.sum(F.when(F.col("_p").isNotNull(), F.col("_d"))).alias("_s"), F.min("_m").alias("_mn"),
-        F.max("_c0").alias("_start"))
+    totals = [F.sum(F.when(F.col("_p").isNotNull(), F.col("_d"))).alias("_s"), F.min("_m").alias("_mn"),
+              F.max("_c0").alias("_start")]
+    if seen:
+        # Flags up to this row, its own taken off again below: one window frame serves the whole scan.
+        local = (local.withColumn("_f", F.coalesce(seen[1], F.lit(False)).cast("long"))
+                 .withColumn("_n", F.sum("_f").over(local_w)))
+        totals.append(F.max("_n").alias("_flags"))
+    summary = local.groupBy(*keys, BUCKET).agg(*totals)
     before = (Window.partitionBy(*keys).orderBy(BUCKET)
               .rowsBetween(Window.unboundedPreceding, -1))
     summary = summary.withColumn("_base", F.col("_start") + F.coalesce(F.sum("_s").over(before), F.lit(0)))
     summary = summary.withColumn(
         "_mprev", F.least(F.lit(0).cast("long"),
                           F.coalesce(F.min(F.col("_base") + F.col("_mn")).over(before), F.lit(0))))
-    summary = summary.select(*keys, BUCKET, "_base", "_mprev")
+    carried = ["_base", "_mprev"]
+    if seen:
+        summary = summary.withColumn("_nprev", F.coalesce(F.sum("_flags").over(before), F.lit(0)))
+        carried.append("_nprev")
+    summary = summary.select(*keys, BUCKET, *carried)
     joined = _join_back(local, summary, keys, nullable_keys)
+    if seen:
+        joined = (joined.withColumn(seen[0], F.col("_nprev") + F.col("_n") - F.col("_f") > 0)
+                  .drop("_f", "_n", "_nprev"))
     value = (F.col("_base") + F.col("_p")
              - F.least(F.col("_mprev"), F.col("_base") + F.col("_m"), F.lit(0).cast("long")))
     joined = joined.withColumn(out, value)
