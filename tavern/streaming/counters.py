@@ -7,14 +7,17 @@ keep them.  Each micro-batch instead runs the batch operators of
 snapshot, then writes, under its own batch id:
 
 1. the batch's events (and their message-log envelopes),
-2. the new snapshot: every existing guild's count,
-3. the seqs it consumed, and last a one-row marker with the total and the
-   highest seq - the marker makes the batch's state visible to the next one.
-
-A replayed batch reads the same earlier snapshot and overwrites its own
-folders, so events are emitted once and counters never reset.  A seq at or
-below the highest one processed is dropped when it was seen before (a
-request shipped twice) and stops the job otherwise (out-of-order input).
+2. the new snapshot: every existing guild's count and the seqs processed so
+   far, as runs of consecutive numbers, and last a one-row marker with the
+   total and the highest seq.
+
+A batch reads the snapshot of the batch before it and no other, so its cost
+does not depend on how long the job has run.  Older snapshots are removed as
+soon as no replay can need them.  A replayed batch reads the same earlier
+snapshot and overwrites its own folders, so events are emitted once and
+counters never reset.  A seq at or below the highest one processed is dropped
+when it was seen before (a request shipped twice) and stops the job otherwise
+(out-of-order input).
 """
 
 from __future__ import annotations
@@ -22,15 +25,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tavern.operators.scan import add_buckets, previous_value, running_max_before, running_sums
 from tavern.plans.requests import EVENT_COLUMNS, event_rows, one_per_request, publish_events, with_value
 from tavern.session import job_dir, use_utc
 from tavern.sources.requests import read_requests_stream
 from tavern.sources.tables import read_item_prices, read_starter_guilds
 from tavern.streaming.runner import batch_folder, read_batches, run_to_end, with_trigger
 
-GUILD_STATE = "guild_name string, guild_member_cnt bigint, _batch long"
-MARKER = "total bigint, max_seq bigint, _batch long"
-SEEN = "seq bigint, _batch long"
+GUILD_STATE = "guild_name string, guild_member_cnt bigint"
+MARKER = "total bigint, max_seq bigint"
+SEEN = "first_seq bigint, last_seq bigint"
 EVENTS = ("seq bigint, ts timestamp, event_type string, host string, type string, cost bigint, "
           "guild_name string, guild_member_cnt bigint, tot_guild_member_cnt bigint, value string, _batch long")
 
@@ -39,30 +43,64 @@ class OutOfOrderInput(RuntimeError):
     """A request arrived with a seq below one already processed."""
 
 
-def process_batch(spark: SparkSession, base_dir: str, root: str, batch: DataFrame, batch_id: int) -> None:
-    markers = read_batches(spark, f"{root}/marker", MARKER).filter(F.col("_batch") < batch_id)
-    last = markers.orderBy(F.desc("_batch")).limit(1).collect()
-    prev_batch, total, max_seq = (last[0]["_batch"], last[0]["total"], last[0]["max_seq"]) if last else (None, 0, None)
-
+def joined_runs(runs: DataFrame) -> DataFrame:
+    """Disjoint runs of consecutive seqs (``first_seq``, ``last_seq``), neighbours joined into one."""
+    rows = previous_value(add_buckets(runs, F.col("first_seq")), [], ["first_seq"], F.col("last_seq"), "_before")
+    starts = F.when(F.col("_before") + 1 == F.col("first_seq"), 0).otherwise(1)
+    rows = running_sums(rows, [], ["first_seq"], {"_run": starts})
+    return rows.groupBy("_run").agg(F.min("first_seq").alias("first_seq"), F.max("last_seq").alias("last_seq")).drop("_run")
+
+
+class CounterState:
+    """Snapshots that one batch leaves for the next, each in a folder of its batch."""
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self.spark, self.root = spark, f"{root}/state"
+        self._written: dict[int, str] = {}
+
+    def read(self, batch_id: int) -> tuple[DataFrame, DataFrame, int, int | None]:
+        """Guild counts, processed runs of seqs, total and highest seq before batch ``batch_id``."""
+        folder = batch_folder(self.root, batch_id - 1)
+        guilds = read_batches(self.spark, f"{folder}/guilds", GUILD_STATE)
+        seen = read_batches(self.spark, f"{folder}/seen", SEEN)
+        marker = read_batches(self.spark, f"{folder}/marker", MARKER).collect()
+        if batch_id and not marker:
+            raise RuntimeError(f"no counters of batch {batch_id - 1} in {self.root}")
+        return guilds, seen, *(marker[0] if marker else (0, None))
+
+    def write(self, batch_id: int, guilds: DataFrame, seen: DataFrame, total: int, max_seq: int | None) -> None:
+        """Write a batch's snapshot, then remove those before the last two that this run wrote."""
+        folder = batch_folder(self.root, batch_id)
+        guilds.write.mode("overwrite").parquet(f"{folder}/guilds")
+        seen.write.mode("overwrite").parquet(f"{folder}/seen")
+        self.spark.createDataFrame([(total, max_seq)], MARKER).write.mode("overwrite").parquet(f"{folder}/marker")
+        self._written[batch_id] = folder
+        for old in [b for b in self._written if b < batch_id - 1]:
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(self._written.pop(old))
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def process_batch(spark: SparkSession, base_dir: str, root: str, state: CounterState, batch: DataFrame,
+                  batch_id: int) -> None:
+    known, seen, total, max_seq = state.read(batch_id)
     cached = one_per_request(batch).persist()
     rows = cached
     events = None
     try:
         if max_seq is not None:
-            old = rows.filter(F.col("seq") <= max_seq)
-            bounds = old.agg(F.min("seq"), F.max("seq")).first()
-            if bounds[0] is not None:
-                seen = (read_batches(spark, f"{root}/seen", SEEN).filter(F.col("_batch") < batch_id)
-                        .filter(F.col("seq").between(bounds[0], bounds[1])).select("seq"))
-                unknown = old.join(seen, "seq", "left_anti").limit(1).collect()
-                if unknown:
-                    raise OutOfOrderInput(f"seq {unknown[0]['seq']} arrived after seq {max_seq}")
+            old = rows.filter(F.col("seq") <= max_seq).select("seq")
+            if not old.isEmpty():
+                # Old seqs enter the scan of run starts as rows of their own: each is known if the last run
+                # that starts at or before it also reaches it.
+                marks = (seen.select(F.col("first_seq").alias("seq"), F.lit(0).alias("_asked"), "last_seq")
+                         .unionByName(old.select("seq", F.lit(1).alias("_asked"), F.lit(None).cast("long").alias("last_seq"))))
+                marks = running_max_before(add_buckets(marks, F.col("seq")), [], ["seq", "_asked"], F.col("last_seq"), "_reach")
+                unknown = marks.filter((F.col("_asked") == 1) & (F.coalesce(F.col("_reach"), F.lit(-1)) < F.col("seq")))
+                first = unknown.select("seq").head(1)
+                if first:
+                    raise OutOfOrderInput(f"seq {first[0]['seq']} arrived after seq {max_seq}")
             rows = rows.filter(F.col("seq") > max_seq)
 
-        known = None
-        if prev_batch is not None:
-            known = (read_batches(spark, batch_folder(f"{root}/guilds", prev_batch), GUILD_STATE)
-                     .drop("_batch"))
         events = with_value(event_rows(rows, read_item_prices(spark, base_dir), read_starter_guilds(spark, base_dir),
                                        known=known, initial_total=total)).select(*EVENT_COLUMNS, "value")
         events = events.persist()
@@ -72,19 +110,14 @@ def process_batch(spark: SparkSession, base_dir: str, root: str, batch: DataFram
 
         counted = events.filter(F.col("guild_member_cnt").isNotNull())
         latest = counted.groupBy("guild_name").agg(F.max_by("guild_member_cnt", "seq").alias("guild_member_cnt"))
-        snapshot = latest if known is None else known.join(latest, "guild_name", "left_anti").unionByName(latest)
-        snapshot.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
-            batch_folder(f"{root}/guilds", batch_id))
-        rows.select("seq", F.lit(batch_id).cast("long").alias("_batch")).write.mode("overwrite").parquet(
-            batch_folder(f"{root}/seen", batch_id))
-
-        summary = events.filter(F.col("tot_guild_member_cnt").isNotNull()).agg(
+        new_total = events.filter(F.col("tot_guild_member_cnt").isNotNull()).agg(
             F.max_by("tot_guild_member_cnt", "seq")).first()[0]
         batch_max = rows.agg(F.max("seq")).first()[0]
-        highest = [x for x in (batch_max, max_seq) if x is not None]
-        new_max = max(highest) if highest else None
-        spark.createDataFrame([(summary if summary is not None else total, new_max, batch_id)], MARKER) \
-            .write.mode("overwrite").parquet(batch_folder(f"{root}/marker", batch_id))
+        state.write(batch_id,
+                    known.join(latest, "guild_name", "left_anti").unionByName(latest),
+                    joined_runs(seen.unionByName(rows.select(F.col("seq").alias("first_seq"), F.col("seq").alias("last_seq")))),
+                    total if new_total is None else new_total,
+                    max_seq if batch_max is None else batch_max)
     finally:
         if events is not None:
             events.unpersist()
@@ -96,8 +129,9 @@ def start_request_events(spark: SparkSession, base_dir: str, root: str, availabl
     """Start the live request-to-event job with its state and output under ``root``."""
     use_utc(spark)
     requests = read_requests_stream(spark, base_dir, max_files_per_trigger)
+    state = CounterState(spark, root)
     writer = (requests.writeStream
-              .foreachBatch(lambda df, batch_id: process_batch(spark, base_dir, root, df, batch_id))
+              .foreachBatch(lambda df, batch_id: process_batch(spark, base_dir, root, state, df, batch_id))
               .option("checkpointLocation", f"{root}/_checkpoint").queryName("request_events"))
     return with_trigger(writer, available_now).start()
 

@@ -7,6 +7,7 @@ import shutil
 import tempfile
 from collections import Counter
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -109,10 +110,26 @@ def test_request_events_stream_rejects_out_of_order_input(spark, base):
     _drop(folder, "request_log", 1, pieces[1])
     run_to_end(counters.start_request_events(spark, folder, root, True, max_files_per_trigger=1))
     _drop(folder, "request_log", 0, pieces[0])
-    with pytest.raises(Exception):
+    with pytest.raises(Exception, match="arrived after seq"):
         run_to_end(counters.start_request_events(spark, folder, root, True, max_files_per_trigger=1))
 
 
+def test_request_events_keep_only_the_last_snapshots(spark, base):
+    folder, pieces = _split("request_log", base, 4, "seq")
+    root = tempfile.mkdtemp(prefix="tavern-req-")
+    for i, piece in enumerate(pieces):
+        # Each file also ships the last 20 requests of the file before it again.
+        repeated = pieces[i - 1].slice(pieces[i - 1].num_rows - 20) if i else piece.slice(0, 5)
+        _drop(folder, "request_log", i, pa.concat_tables([repeated, piece]))
+    run_to_end(counters.start_request_events(spark, folder, root, True, max_files_per_trigger=1))
+    same_rows(counters.emitted_events(spark, root).collect(), requests.request_events(spark, base).collect())
+    assert len(os.listdir(f"{root}/state")) == 2
+    _, seen, _, highest = counters.CounterState(spark, root).read(4)
+    runs = sorted(tuple(r) for r in seen.collect())
+    assert sum(last - first + 1 for first, last in runs) == requests.read_requests(spark, base).select("seq").distinct().count()
+    assert runs[-1][1] == highest and all(a[1] + 1 < b[0] for a, b in zip(runs, runs[1:]))
+
+
 def test_live_aggregates_equal_batch(spark, base):
     same_rows(aggregates.stream_current_guild_sizes(spark, base).collect(),
               reports.current_guild_sizes(spark, base).collect())
