@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tavern.plans import activity, landing, memberships, quality, reports
+from tavern.plans import activity, landing, memberships, missed_items, quality, reports
 from tests.conftest import data_dir, duck_rows
 from tests.helpers import same_rows
 
@@ -52,6 +52,7 @@ CASES = [
     (activity.player_guild_summary, activity.PLAYER_GUILD_SUMMARY_SQL),
     (memberships.guild_revenue, memberships.GUILD_REVENUE_SQL),
     (memberships.guild_memberships, memberships.GUILD_MEMBERSHIPS_SQL),
+    (missed_items.unknown_item_matches, missed_items.UNKNOWN_ITEM_MATCHES_SQL),
 ]
 
 ORDERED = {reports.purchases_by_player, reports.spend_by_player, reports.purchases_by_item,
