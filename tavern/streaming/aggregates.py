@@ -8,18 +8,20 @@ record time; with no watermark, late records still count in their own
 minute.
 
 Lateness against the highest time a partition has shown keeps each
-partition's high-water mark as per-batch state written next to the output;
-the first of a group of retried messages is a keyed streaming aggregate.
+partition's high-water mark as per-batch state written next to the output.
+Retried messages are dropped by a state of one flag per message.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tavern.functions import routing
@@ -31,7 +33,7 @@ from tavern.sources.log import read_log_stream
 from tavern.sources.requests import read_requests_stream
 from tavern.plans.quality import late_rows
 from tavern.streaming.runner import (
-    batch_folder, changelog_sink, latest_per_key, read_batches, run_to_end, with_trigger,
+    batch_folder, changelog_sink, latest_per_key, read_batches, run_to_end, with_trigger, write_batch,
 )
 
 
@@ -210,27 +212,56 @@ def stream_late_records(spark: SparkSession, base_dir: str, root: str | None = N
     return read_batches(spark, f"{root}/late", LATE_SCHEMA)
 
 
-def _first_copies(spark: SparkSession, base_dir: str, max_files: int | None) -> DataFrame:
-    use_utc(spark)
-    log = read_log_stream(spark, base_dir, max_files).dropDuplicates(["partition", "offset"])
-    digest = F.coalesce(F.sha2(F.col("value"), 256), F.concat(F.lit("null@"), F.col("offset").cast("string")))
-    return log.groupBy(F.col("partition").alias("log_partition"), "timestamp", digest.alias("digest")).agg(
-        F.min_by(F.struct(F.col("offset").alias("log_offset"), F.col("value")), F.col("offset")).alias("first"))
+MESSAGES = "log_partition int, log_offset bigint, micros bigint, value binary"
+
 
+def _first_message(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The copy with the smallest offset, when the message is new; its state only says that it was passed on."""
+    first = None
+    for rows in batches:
+        row = rows.loc[[rows["log_offset"].idxmin()]]
+        if first is None or row["log_offset"].iat[0] < first["log_offset"].iat[0]:
+            first = row
+    if first is not None and not state.exists:
+        state.update((True,))
+        yield first[["log_partition", "log_offset", "micros", "value"]]
 
-FIRST_COPIES = LiveTable("stream_dedupe_retries", ["log_partition", "timestamp", "digest"], _first_copies)
+
+def start_dedupe_retries(spark: SparkSession, base_dir: str, root: str, available_now: bool = False,
+                         max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Start or resume passing on each message once, into ``root/messages``."""
+    use_utc(spark)
+    log = read_log_stream(spark, base_dir, max_files_per_trigger).select(
+        F.col("partition").alias("log_partition"), F.col("offset").alias("log_offset"),
+        F.unix_micros("timestamp").alias("micros"), "value")
+    # A null value matches nothing but its own position.
+    place = (F.when(F.col("value").isNull(), F.concat_ws("@", "log_partition", "log_offset"))
+             .otherwise(F.concat_ws("@", "log_partition", "micros", F.lit(""))))
+    content = F.concat(place.cast("binary"), F.coalesce(F.col("value"), F.lit(b"")))
+    first = log.withColumn("message", F.sha2(content, 256)).groupBy("message").applyInPandasWithState(
+        _first_message, MESSAGES, "passed_on boolean", "append", GroupStateTimeout.NoTimeout)
+    writer = (first.writeStream.outputMode("append")
+              .foreachBatch(lambda rows, batch_id: write_batch(rows, f"{root}/messages", batch_id))
+              .option("checkpointLocation", f"{root}/_checkpoint").queryName("stream_dedupe_retries"))
+    return with_trigger(writer, available_now).start()
+
+
+def passed_on_messages(spark: SparkSession, root: str) -> DataFrame:
+    """All messages passed on so far."""
+    rows = read_batches(spark, f"{root}/messages", MESSAGES)
+    return rows.select("log_partition", "log_offset", F.timestamp_micros("micros").alias("timestamp"),
+                       raw_text(F.col("value")).alias("raw_event"))
 
 
 def stream_dedupe_retries(spark: SparkSession, base_dir: str, root: str | None = None,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """The live log with producer retries and export copies dropped, each message passed on once.
 
-    Copies share partition, value bytes and create time.  A streaming
-    aggregate keyed by (partition, create time, SHA-256 of the value) keeps
-    the lowest-offset copy of each message; a later copy can only re-state the
-    same row in the changelog, and reading it gives each message once.  Null
-    values never match anything: their key is their own position.
+    Copies share partition, value bytes and create time.  The stream keeps one
+    flag per message under the SHA-256 of these and appends a message in the
+    batch that first holds it, so the table never changes what it has.  A log
+    delivers a partition in offset order, so that batch has the first copy.
     """
-    current = FIRST_COPIES.run(spark, base_dir, root, max_files_per_trigger)
-    return current.select("log_partition", "first.log_offset", "timestamp",
-                          raw_text(F.col("first.value")).alias("raw_event"))
+    root = root or job_dir(spark, "stream_dedupe_retries")
+    run_to_end(start_dedupe_retries(spark, base_dir, root, True, max_files_per_trigger))
+    return passed_on_messages(spark, root)

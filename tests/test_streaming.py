@@ -143,8 +143,7 @@ def test_live_aggregates_equal_batch(spark, base):
 
 
 @pytest.mark.parametrize("live_table", [aggregates.SPEND_BY_PLAYER, aggregates.PURCHASES_PER_MINUTE,
-                                        aggregates.CURRENT_GUILD_SIZES, aggregates.ACTIVE_HOSTS,
-                                        aggregates.FIRST_COPIES], ids=lambda t: t.name)
+                                        aggregates.CURRENT_GUILD_SIZES, aggregates.ACTIVE_HOSTS], ids=lambda t: t.name)
 def test_live_aggregates_resume_after_a_restart(spark, base, live_table):
     folder, pieces = _split("event_log", base, 2, "offset")
     root = tempfile.mkdtemp(prefix="tavern-live-")
@@ -163,6 +162,25 @@ def test_stream_dedupe_keeps_first_copy(spark, base):
     assert all((g.log_partition, g.first_offset) in kept for g in groups)
 
 
+@pytest.mark.parametrize("parts", [1, 3])
+def test_retries_are_passed_on_once_however_the_log_is_cut(spark, base, parts):
+    folder, pieces = _split("event_log", base, parts, "offset")
+    root = tempfile.mkdtemp(prefix="tavern-retries-")
+    for i, piece in enumerate(pieces):
+        # Each file also repeats the end of the one before it, as a producer that retries would.
+        repeated = pieces[i - 1].slice(pieces[i - 1].num_rows - 30) if i else piece.slice(0, 0)
+        _drop(folder, "event_log", i, pa.concat_tables([piece, repeated]))
+        got = aggregates.stream_dedupe_retries(spark, folder, root, max_files_per_trigger=1)
+    first = {}
+    for r in pq.read_table(f"{base}/event_log.parquet").sort_by("offset").to_pylist():
+        content = r["offset"] if r["value"] is None else r["value"]
+        first.setdefault((r["partition"], r["timestamp"], content), (r["partition"], r["offset"]))
+    assert sorted((r.log_partition, r.log_offset) for r in got.collect()) == sorted(first.values())
+    texts = {(r.log_partition, r.log_offset): (r.raw_event, r.timestamp) for r in got.collect()}
+    envelope = quality.decode_envelope(spark, base).join(got, ["log_partition", "log_offset"], "left_semi").collect()
+    assert {(r.log_partition, r.log_offset): r.raw_event for r in envelope} == {k: v[0] for k, v in texts.items()}
+
+
 def test_route_mix_per_minute_counts_each_request_once(spark, base):
     got = aggregates.stream_route_mix_per_minute(spark, base)
     assert got.agg(F.sum("num_requests")).first()[0] == requests.route_requests(spark, base).count()
