@@ -82,6 +82,8 @@ class CounterState:
 
 def process_batch(spark: SparkSession, base_dir: str, root: str, state: CounterState, batch: DataFrame,
                   batch_id: int) -> None:
+    # A stream's own session has adaptive execution off; the scans below are batch jobs and rely on it.
+    batch.sparkSession.conf.set("spark.sql.adaptive.enabled", "true")
     known, seen, total, max_seq = state.read(batch_id)
     cached = one_per_request(batch).persist()
     rows = cached
