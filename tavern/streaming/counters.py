@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tavern.operators.scan import add_buckets, previous_value, running_max_before, running_sums
-from tavern.plans.requests import EVENT_COLUMNS, event_rows, one_per_request, publish_events, with_value
+from tavern.plans.requests import EVENT_COLUMNS, event_rows, publish_events, with_value
 from tavern.session import job_dir, use_utc
 from tavern.sources.requests import read_requests_stream
 from tavern.sources.tables import read_item_prices, read_starter_guilds
@@ -63,7 +63,7 @@ class CounterState:
         folder = batch_folder(self.root, batch_id - 1)
         guilds = read_batches(self.spark, f"{folder}/guilds", GUILD_STATE)
         seen = read_batches(self.spark, f"{folder}/seen", SEEN)
-        marker = read_batches(self.spark, f"{folder}/marker", MARKER).collect()
+        marker = read_batches(self.spark, f"{folder}/marker", MARKER).collect() if batch_id else []
         if batch_id and not marker:
             raise RuntimeError(f"no counters of batch {batch_id - 1} in {self.root}")
         return guilds, seen, *(marker[0] if marker else (0, None))
@@ -85,45 +85,39 @@ def process_batch(spark: SparkSession, base_dir: str, root: str, state: CounterS
     # A stream's own session has adaptive execution off; the scans below are batch jobs and rely on it.
     batch.sparkSession.conf.set("spark.sql.adaptive.enabled", "true")
     known, seen, total, max_seq = state.read(batch_id)
-    cached = one_per_request(batch).persist()
-    rows = cached
-    events = None
-    try:
-        if max_seq is not None:
-            old = rows.filter(F.col("seq") <= max_seq).select("seq")
-            if not old.isEmpty():
-                # Old seqs enter the scan of run starts as rows of their own: each is known if the last run
-                # that starts at or before it also reaches it.
-                marks = (seen.select(F.col("first_seq").alias("seq"), F.lit(0).alias("_asked"), "last_seq")
-                         .unionByName(old.select("seq", F.lit(1).alias("_asked"), F.lit(None).cast("long").alias("last_seq"))))
-                marks = running_max_before(add_buckets(marks, F.col("seq")), [], ["seq", "_asked"], F.col("last_seq"), "_reach")
-                unknown = marks.filter((F.col("_asked") == 1) & (F.coalesce(F.col("_reach"), F.lit(-1)) < F.col("seq")))
-                first = unknown.select("seq").head(1)
-                if first:
-                    raise OutOfOrderInput(f"seq {first[0]['seq']} arrived after seq {max_seq}")
-            rows = rows.filter(F.col("seq") > max_seq)
-
-        events = with_value(event_rows(rows, read_item_prices(spark, base_dir), read_starter_guilds(spark, base_dir),
-                                       known=known, initial_total=total)).select(*EVENT_COLUMNS, "value")
-        events = events.persist()
-        events.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
-            batch_folder(f"{root}/events", batch_id))
-        publish_events(events, batch_folder(f"{root}/log", batch_id), mode="overwrite")
-
-        counted = events.filter(F.col("guild_member_cnt").isNotNull())
-        latest = counted.groupBy("guild_name").agg(F.max_by("guild_member_cnt", "seq").alias("guild_member_cnt"))
-        new_total = events.filter(F.col("tot_guild_member_cnt").isNotNull()).agg(
-            F.max_by("tot_guild_member_cnt", "seq")).first()[0]
-        batch_max = rows.agg(F.max("seq")).first()[0]
-        state.write(batch_id,
-                    known.join(latest, "guild_name", "left_anti").unionByName(latest),
-                    joined_runs(seen.unionByName(rows.select(F.col("seq").alias("first_seq"), F.col("seq").alias("last_seq")))),
-                    total if new_total is None else new_total,
-                    max_seq if batch_max is None else batch_max)
-    finally:
-        if events is not None:
-            events.unpersist()
-        cached.unpersist()
+    rows = batch
+    if max_seq is not None:
+        old = batch.filter(F.col("seq") <= max_seq).select("seq").distinct()
+        if not old.isEmpty():
+            # Old seqs enter the scan of run starts as rows of their own: each is known if the last run
+            # that starts at or before it also reaches it.
+            marks = (seen.select(F.col("first_seq").alias("seq"), F.lit(0).alias("_asked"), "last_seq")
+                     .unionByName(old.select("seq", F.lit(1).alias("_asked"), F.lit(None).cast("long").alias("last_seq"))))
+            marks = running_max_before(add_buckets(marks, F.col("seq")), [], ["seq", "_asked"], F.col("last_seq"), "_reach")
+            unknown = marks.filter((F.col("_asked") == 1) & (F.coalesce(F.col("_reach"), F.lit(-1)) < F.col("seq")))
+            first = unknown.select("seq").head(1)
+            if first:
+                raise OutOfOrderInput(f"seq {first[0]['seq']} arrived after seq {max_seq}")
+        rows = batch.filter(F.col("seq") > max_seq)
+
+    # The events are computed once; all that follows reads them as written.
+    folder = batch_folder(f"{root}/events", batch_id)
+    (with_value(event_rows(rows, read_item_prices(spark, base_dir), read_starter_guilds(spark, base_dir),
+                           known=known if batch_id else None, initial_total=total))
+     .select(*EVENT_COLUMNS, "value", F.lit(batch_id).cast("long").alias("_batch"))
+     .write.mode("overwrite").parquet(folder))
+    events = spark.read.schema(EVENTS).parquet(folder)
+    publish_events(events, batch_folder(f"{root}/log", batch_id), mode="overwrite")
+
+    latest = events.filter(F.col("guild_member_cnt").isNotNull()).groupBy("guild_name").agg(
+        F.max_by("guild_member_cnt", "seq").alias("guild_member_cnt"))
+    new_total = events.filter(F.col("tot_guild_member_cnt").isNotNull()).agg(
+        F.max_by("tot_guild_member_cnt", "seq")).first()[0]
+    batch_max = rows.agg(F.max("seq")).first()[0]
+    seqs = rows.select(F.col("seq").alias("first_seq"), F.col("seq").alias("last_seq")).distinct()
+    state.write(batch_id, known.join(latest, "guild_name", "left_anti").unionByName(latest),
+                joined_runs(seen.unionByName(seqs)),
+                total if new_total is None else new_total, max_seq if batch_max is None else batch_max)
 
 
 def start_request_events(spark: SparkSession, base_dir: str, root: str, available_now: bool = False,
