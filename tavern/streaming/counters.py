@@ -80,8 +80,9 @@ class CounterState:
             path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
-def process_batch(spark: SparkSession, base_dir: str, root: str, state: CounterState, batch: DataFrame,
-                  batch_id: int) -> None:
+def process_batch(spark: SparkSession, base_dir: str, root: str, batch: DataFrame, batch_id: int,
+                  state: CounterState | None = None) -> None:
+    state = state or CounterState(spark, root)
     # A stream's own session has adaptive execution off; the scans below are batch jobs and rely on it.
     batch.sparkSession.conf.set("spark.sql.adaptive.enabled", "true")
     known, seen, total, max_seq = state.read(batch_id)
@@ -127,7 +128,7 @@ def start_request_events(spark: SparkSession, base_dir: str, root: str, availabl
     requests = read_requests_stream(spark, base_dir, max_files_per_trigger)
     state = CounterState(spark, root)
     writer = (requests.writeStream
-              .foreachBatch(lambda df, batch_id: process_batch(spark, base_dir, root, state, df, batch_id))
+              .foreachBatch(lambda df, batch_id: process_batch(spark, base_dir, root, df, batch_id, state))
               .option("checkpointLocation", f"{root}/_checkpoint").queryName("request_events"))
     return with_trigger(writer, available_now).start()
 
