@@ -20,13 +20,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tavern.llm.wordhash import mix, powers, prefix_sums, span_hashes, text_blocks
-from tavern.session import job_dir
+from tavern.session import job_dir, shuffles_freed
 
 SAMPLE_BYTES = 40
 PLACE_BITS = 28
 CHOICE = np.uint64(0xD6E8FEB86659FD93)
-# Size of the filters that keep single suffixes out of the shuffles.  They only save work.
-FILTER_BITS = 1 << 27
+# Smallest and largest size, as a power of two, of the filters that keep single strings out of the shuffles.
+# They only save work: a filter that is too full lets more rows through, never fewer.
+FILTER_BITS = (27, 29)
 # Keys that are only counted for a filter are cut to 40 bits, which shuffle smaller.
 COUNTED = np.uint64((1 << 40) - 1)
 RUN = "bucket long, content long, id long, row long, start long, n long, settled boolean"
@@ -66,8 +67,14 @@ def sampled_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> dict[str
     return {"doc": doc[first], "start": start, "n": n, "bucket": span_hashes(sums, sample, sample + SAMPLE_BYTES), "content": content, "sums": sums}
 
 
-def slots(values: np.ndarray) -> np.ndarray:
-    return (mix(values.view(np.uint64)) % np.uint64(FILTER_BITS)).astype(np.int64)
+def filter_size(text_bytes: int) -> int:
+    """Bits of a filter over the strings of that much text: one for 16 bytes, within FILTER_BITS."""
+    low, high = FILTER_BITS
+    return 1 << min(max((text_bytes >> 4).bit_length(), low), high)
+
+
+def slots(values: np.ndarray, size: int) -> np.ndarray:
+    return (mix(values.view(np.uint64)) % np.uint64(size)).astype(np.int64)
 
 
 def place_keys(row: np.ndarray, start: np.ndarray) -> np.ndarray:
@@ -75,23 +82,23 @@ def place_keys(row: np.ndarray, start: np.ndarray) -> np.ndarray:
     return mix(row.view(np.uint64)) + start.view(np.uint64)
 
 
-def bit_filter(keys: DataFrame) -> Broadcast:
-    """A filter of fixed size that holds every long in the one column of ``keys``, or every place (row, start)."""
+def bit_filter(keys: DataFrame, size: int) -> Broadcast:
+    """A filter of ``size`` bits that holds every long in the one column of ``keys``, or every place (row, start)."""
     def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             columns = [c.to_numpy() for c in batch.columns]
-            place = slots(place_keys(*columns) if len(columns) == 2 else columns[0])
+            place = slots(place_keys(*columns) if len(columns) == 2 else columns[0], size)
             yield pa.RecordBatch.from_arrays([pa.array(place >> 6), pa.array(np.left_shift(np.int64(1), place & 63))], ["word", "bit"])
 
     words = keys.mapInArrow(marked, "word long, bit long").groupBy("word").agg(F.expr("bit_or(bit)").alias("bits"))
-    bits = np.zeros(FILTER_BITS >> 6, np.int64)
+    bits = np.zeros(size >> 6, np.int64)
     for batch in words.select("word", "bits").toArrow().to_batches():
         bits[batch.column(0).to_numpy()] = batch.column(1).to_numpy()
     return keys.sparkSession.sparkContext.broadcast(bits)
 
 
 def passes(held: Broadcast, values: np.ndarray) -> np.ndarray:
-    place = slots(values)
+    place = slots(values, len(held.value) << 6)
     return (held.value[place >> 6] >> (place & 63)) & 1 == 1
 
 
@@ -129,21 +136,13 @@ def cleaned(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[tuple[pa
         yield (batch.column(0), *(list(c) for c in zip(*rows))) if rows else (batch.column(0), [], [], [], [], [])
 
 
-def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 100, with_text: bool = False) -> DataFrame:
-    """One row per document: id, n_bytes, n_removed, n_spans, kept_sha256, and ``kept`` (the bytes) on request.
+def repeated_strings(rows: DataFrame, folder: str, length: int) -> tuple[DataFrame, Broadcast]:
+    """Where strings of ``rows`` (id, text, row) start that also start earlier, and a filter of the rows that hold them.
 
-    A byte goes if it lies in a string of ``length`` bytes that also starts
-    earlier: in a document with a smaller identifier, or before in the same
-    one.  Strings are judged on the input.  Null and shorter texts lose
-    nothing.  Of rows with the same identifier the one read first counts as
-    earlier; null identifiers come last.  Other columns of ``docs`` are not read.
+    The first result is (row, start, n): ``n`` consecutive starts each.
     """
-    spark = docs.sparkSession
-    folder = job_dir(spark, "substring-dedup")
-    rows = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(LAST)).alias("id"), F.col(text_col).cast("string").alias("text"), F.monotonically_increasing_id().alias("row"))
-    # Row numbers depend on how Spark splits the input, which can change between two passes.
-    rows.write.option("compression", "zstd").parquet(f"{folder}/rows")
-    rows = spark.read.schema("id long, text string, row long").parquet(f"{folder}/rows")
+    spark = rows.sparkSession
+    size = filter_size(rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
 
     def buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -152,7 +151,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(count)], ["bucket", "n"])
 
     repeated = rows.select("text").mapInArrow(buckets, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).where("n > 1").select("bucket")
-    shared = bit_filter(repeated)
+    shared = bit_filter(repeated, size)
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -180,7 +179,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     # Different runs in one bucket can still share some strings: these are compared one by one.
     unsettled = run.where("mixed and not later").select("row", "start")
-    open_runs = bit_filter(unsettled)
+    open_runs = bit_filter(unsettled, size)
 
     def strings(batches: Iterator[pa.RecordBatch], wanted: Broadcast | None) -> Iterator[pa.RecordBatch]:
         """Without ``wanted`` the distinct strings of each block, else where the wanted ones stand."""
@@ -207,16 +206,35 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 yield placed(parts, batch.column(0).to_numpy(), numbers)
 
     count = rows.mapInArrow(lambda batches: strings(batches, None), "content long, n long").groupBy("content").agg(F.sum("n").alias("n"))
-    double = bit_filter(count.where("n > 1").select("content"))
+    double = bit_filter(count.where("n > 1").select("content"), size)
     rows.mapInArrow(lambda batches: strings(batches, double), RUN).write.parquet(f"{folder}/strings")
     string = spark.read.schema(RUN).parquet(f"{folder}/strings")
     (string.where("not settled").withColumn("later", F.min(place).over(Window.partitionBy("content")) < place).where("later")
      .select("row", "start").write.parquet(f"{folder}/again"))
     again = spark.read.schema("row long, start long").parquet(f"{folder}/again")
     cut = later.union(string.where("settled").select("row", "start", "n")).union(again.select("row", "start", F.lit(1).cast("long")))
+    return cut, bit_filter(cut.select("row"), size)
+
+
+def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 100, with_text: bool = False) -> DataFrame:
+    """One row per document: id, n_bytes, n_removed, n_spans, kept_sha256, and ``kept`` (the bytes) on request.
+
+    A byte goes if it lies in a string of ``length`` bytes that also starts
+    earlier: in a document with a smaller identifier, or before in the same
+    one.  Strings are judged on the input.  Null and shorter texts lose
+    nothing.  Of rows with the same identifier the one read first counts as
+    earlier; null identifiers come last.  Other columns of ``docs`` are not read.
+    """
+    spark = docs.sparkSession
+    folder = job_dir(spark, "substring-dedup")
+    rows = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(LAST)).alias("id"), F.col(text_col).cast("string").alias("text"), F.monotonically_increasing_id().alias("row"))
+    # Row numbers depend on how Spark splits the input, which can change between two passes.
+    rows.write.option("compression", "zstd").parquet(f"{folder}/rows")
+    rows = spark.read.schema("id long, text string, row long").parquet(f"{folder}/rows")
+    with shuffles_freed(spark):
+        cut, losing = repeated_strings(rows, folder, length)
 
     # Only texts that lose something are moved to their cuts; the others are finished where they are read.
-    losing = bit_filter(cut.select("row"))
     columns = [id_col, "n_bytes", "n_removed", "n_spans", "kept_sha256"] + ["kept"] * with_text
     schema = f"`{id_col}` long, n_bytes long, n_removed long, n_spans long, kept_sha256 string" + ", kept binary" * with_text
 

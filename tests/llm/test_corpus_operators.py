@@ -8,6 +8,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import time
 from collections import Counter
 from itertools import combinations
 
@@ -140,6 +141,20 @@ def test_repeated_passages_in_late_partitions(spark):
     assert {r.doc_id: r.n_removed for r in found} == {1198: 0, 1199: len(shared)}
 
 
+def shuffle_files(spark) -> set[str]:
+    files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+    return {name for name in (files.apply(i).getName() for i in range(files.size())) if name.startswith("shuffle_")}
+
+
+def test_repeated_passages_leave_no_shuffles_on_disk(spark):
+    before = shuffle_files(spark)
+    substring_dedup.without_repeats(documents(spark, [(i, words(60, i % 3)) for i in range(20)]))
+    end = time.monotonic() + 20
+    while shuffle_files(spark) - before and time.monotonic() < end:
+        time.sleep(0.2)
+    assert not shuffle_files(spark) - before
+
+
 def test_pieces_match_the_library(spark):
     library = pytest.importorskip("sentencepiece")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
