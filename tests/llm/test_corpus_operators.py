@@ -108,6 +108,25 @@ def test_secrets_are_judged_by_their_whole_length(spark):
     assert found == {1000: "format:0:16", 1001: "format:0:40", 1002: ""}
 
 
+def test_every_credential_shapes_the_learned_format(spark):
+    # All keys are made up for this test: 1,000 of digits, and 60 of capitals that a part of them could miss.
+    rng = np.random.default_rng(6)
+    keys = ["".join(rng.choice(list("0123456789"), 20)) for _ in range(1000)] + ["".join(rng.choice(list("GHJKLMNPQR"), 20)) for _ in range(60)]
+    model, limit = secret_scan.fitted(spark.createDataFrame([(k,) for k in keys], "value string").repartition(5))
+    assert model.visits[0] >= len(keys)
+    assert sum(n for moves in model.moves for n, _ in moves.values()) == sum(map(len, keys))
+    rates = sorted(model.likelihood(secret_scan.classes(k)) for k in keys)
+    assert abs(limit - rates[int(0.02 * (len(keys) - 1))]) < 1e-3
+
+
+def test_counted_tree_gives_the_automaton_of_its_examples(spark):
+    keys = [hashlib.sha1(str(i).encode()).hexdigest() for i in range(200)]
+    model, _ = secret_scan.fitted(spark.createDataFrame([(k,) for k in keys], "value string"))
+    direct = secret_scan.FormatAutomaton([secret_scan.classes(k) for k in keys])
+    for text in ["0f" * 12, "z" * 24, "0" * 30]:
+        assert model.likelihood(text) == pytest.approx(direct.likelihood(text))
+
+
 def test_format_automaton_prefers_what_it_was_fitted_to():
     keys = [secret_scan.classes(hashlib.sha1(str(i).encode()).hexdigest()) for i in range(200)]
     model = secret_scan.FormatAutomaton(keys)
