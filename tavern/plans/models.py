@@ -21,6 +21,8 @@ from tavern.operators.scan import add_buckets, running_sums
 from tavern.plans.activity import SESSION_COLUMNS, all_events, sessions
 from tavern.plans.landing import purchases
 from tavern.plans.requests import routed
+from tavern.session import stored
+from tavern.sources.log import record_times
 from tavern.sources.requests import read_requests
 from tavern.sources.tables import read_item_prices
 
@@ -149,7 +151,8 @@ def player_features(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count(F.when(et == "purchase_sword", 1)).alias("swords"),
         F.count(F.when(et == "join_guild", 1)).alias("joins"),
         F.count(F.when(et == "leave_guild", 1)).alias("leaves"))
-    sess = sessions(events.select("host", "record_time", "log_partition", "log_offset", "event_type", "cost"))
+    sess = sessions(events.select("host", "record_time", "log_partition", "log_offset", "event_type", "cost"),
+                    times=record_times(spark, base_dir))
     habits = sess.groupBy("host").agg(
         F.count("*").alias("sessions"),
         F.avg((F.unix_micros("session_end") - F.unix_micros("session_start")) / 6e7).alias("session_minutes"))
@@ -164,7 +167,7 @@ FEATURES = ["events", "purchases", "spend", "sword_share", "joins", "leaves", "s
 def player_segments(spark: SparkSession, base_dir: str, k: int = 4, seed: int = 7) -> DataFrame:
     """Cluster hosts into ``k`` behaviour segments (k-means on standardised log features)."""
     feats = player_features(spark, base_dir)
-    logged = feats.select("host", *[F.log1p(F.col(c).cast("double")).alias(f"l_{c}") for c in FEATURES], *FEATURES)
+    logged = stored(feats.select("host", *[F.log1p(F.col(c).cast("double")).alias(f"l_{c}") for c in FEATURES], *FEATURES), "segments")
     pipe = Pipeline(stages=[
         VectorAssembler(inputCols=[f"l_{c}" for c in FEATURES], outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
