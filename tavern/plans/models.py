@@ -192,12 +192,12 @@ def guild_leave_risk(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count(F.when(et == "leave_guild", 1)).alias("leaves"),
         F.count(F.when(is_purchase(et), 1)).alias("purchases"),
         F.coalesce(F.sum(F.when(is_purchase(et), F.col("cost"))), F.lit(0)).alias("spend"))
-    daily = daily.withColumn("dn", F.datediff("day", F.lit("1970-01-01")).cast("long"))
+    daily = stored(daily.withColumn("dn", F.datediff("day", F.lit("1970-01-01")).cast("long")), "leave-risk-days")
     daily = add_buckets(daily, F.col("dn"), rows_per_bucket=500_000)
     daily = running_sums(daily, ["host"], ["day"], {"joins_to_date": F.col("joins"),
                                                     "leaves_to_date": F.col("leaves")})
     nxt = daily.select("host", (F.col("dn") - 1).alias("dn"), (F.col("leaves") > 0).cast("double").alias("label"))
-    snap = daily.join(nxt, ["host", "dn"], "left").fillna({"label": 0.0})
+    snap = stored(daily.join(nxt, ["host", "dn"], "left").fillna({"label": 0.0}), "leave-risk-snapshots")
     last_day = snap.agg(F.max("dn")).first()[0]
     cols = ["events", "joins", "leaves", "purchases", "spend", "joins_to_date", "leaves_to_date"]
     assembled = VectorAssembler(inputCols=cols, outputCol="raw").transform(
