@@ -220,11 +220,11 @@ def item_recommendations(spark: SparkSession, base_dir: str, k: int = 5) -> Data
     bought = purchases(spark, base_dir, columns=["host", "type"]).filter(
         F.col("host").isNotNull() & F.col("type").isNotNull())
     catalogue = read_item_prices(spark, base_dir).select(F.col("item").alias("type")).distinct()
-    counts = bought.join(catalogue, "type", "left_semi").groupBy("host", "type").agg(
-        F.count("*").cast("float").alias("n"))
-    hosts = _dense_ids(counts.select("host").distinct(), "host", "uid")
-    items = _dense_ids(catalogue, "type", "iid")
-    data = counts.join(hosts, "host").join(items, "type")
+    counts = stored(bought.join(catalogue, "type", "left_semi").groupBy("host", "type").agg(
+        F.count("*").cast("float").alias("n")), "item-counts")
+    hosts = stored(_dense_ids(counts.select("host").distinct(), "host", "uid"), "host-ids")
+    items = stored(_dense_ids(catalogue, "type", "iid"), "item-ids")
+    data = stored(counts.join(hosts, "host").join(items, "type"), "item-ratings")
     als = ALS(userCol="uid", itemCol="iid", ratingCol="n", implicitPrefs=True, rank=8, maxIter=8,
               regParam=0.1, seed=11, coldStartStrategy="drop")
     model = als.fit(data)
