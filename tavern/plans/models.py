@@ -49,9 +49,9 @@ def bot_host_detection(spark: SparkSession, base_dir: str) -> DataFrame:
     message log, a share of purchases far above the hosts' median.
     A host with 2 or more points is flagged.
     """
-    req = routed(read_requests(spark, base_dir)).select(
+    req = stored(routed(read_requests(spark, base_dir)).select(
         F.try_element_at("headers", F.lit("Host")).alias("host"), "ts", "routed",
-        F.try_element_at("headers", F.lit("User-Agent")).alias("ua")).filter(F.col("host").isNotNull())
+        F.try_element_at("headers", F.lit("User-Agent")).alias("ua")).filter(F.col("host").isNotNull()), "bot-requests")
     per_minute = req.groupBy("host", F.date_trunc("minute", "ts").alias("m")).agg(F.count("*").alias("n"))
     peak = per_minute.groupBy("host").agg(F.max("n").alias("peak_per_minute"))
     t = F.unix_micros("ts") / 1e6
@@ -66,6 +66,7 @@ def bot_host_detection(spark: SparkSession, base_dir: str) -> DataFrame:
     mix = events.groupBy("host").agg(
         F.count("*").alias("events"),
         F.avg(is_purchase(F.col("event_type")).cast("int")).alias("purchase_share"))
+    spread, mix = stored(spread, "bot-spread"), stored(mix, "bot-mix")
     median_share = mix.agg(F.percentile_approx("purchase_share", 0.5)).first()[0] or 0.0
     volume = spread.agg(F.percentile_approx("requests", 0.5), F.sum("requests")).first()
     median_requests, all_requests = volume[0] or 0, volume[1] or 0
