@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tavern.operators.scan import add_buckets, running_sums
 from tavern.plans.landing import LOG_EVENTS_SQL, guilds, land_guilds_batch, land_purchases_batch, purchases
+from tavern.sources.log import record_times
 from tavern.sources.tables import read_item_prices
 
 LOG_ORDER = ["record_time", "log_partition", "log_offset"]
@@ -259,7 +260,7 @@ def purchase_gap_per_player(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     rows = (purchases(spark, base_dir, columns=["host", "record_time", "log_partition", "log_offset"]).filter(F.col("host").isNotNull())
             .select("host", F.unix_micros("record_time").alias("t"), "log_partition", "log_offset"))
-    rows = add_buckets(rows, F.col("t"))
+    rows = add_buckets(rows, F.col("t"), stats_df=record_times(spark, base_dir).select(F.unix_micros("record_time").alias("t")))
     w = Window.partitionBy("host", "_bucket").orderBy("t", "log_partition", "log_offset")
     local = rows.withColumn("_gap", F.col("t") - F.lag("t").over(w))
     per_bucket = local.groupBy("host", "_bucket").agg(
