@@ -14,7 +14,7 @@ from tavern.functions.events import GUILD_MEMBERS, is_purchase
 from tavern.operators.scan import add_buckets, previous_value, running_max_before
 from tavern.plans.landing import LOG_EVENTS_SQL, route_rows, write_table
 from tavern.session import job_dir, use_utc
-from tavern.sources.log import read_log
+from tavern.sources.log import read_log, record_times
 
 LOG_ORDER = ["record_time", "log_partition", "log_offset"]
 
@@ -32,7 +32,7 @@ def guild_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = route_rows(read_log(spark, base_dir), [*GUILD_MEMBERS, ("cost", "cost", "bigint")],
                       lambda kind: is_purchase(kind) | kind.isin("join_guild", "leave_guild"),
                       columns=["record_time", "event_type", "host", "guild_name", "cost"])
-    rows = add_buckets(rows.where("host is not null"), F.unix_micros("record_time"))
+    rows = add_buckets(rows.where("host is not null"), F.unix_micros("record_time"), stats_df=record_times(spark, base_dir))
     joined = F.when(is_kind("join_guild") & F.col("guild_name").isNotNull(), F.struct(*LOG_ORDER, "guild_name"))
     # The greatest struct so far is the latest one.
     rows = running_max_before(rows, ["host"], LOG_ORDER, joined, "_joined")
