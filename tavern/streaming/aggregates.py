@@ -8,8 +8,8 @@ record time; with no watermark, late records still count in their own
 minute.
 
 Lateness against the highest time a partition has shown keeps each
-partition's high-water mark as per-batch state written next to the output;
-the first of a group of retried messages is a keyed streaming aggregate.
+partition's high-water mark as per-batch state written next to the output.
+Retried messages are found by looking them up in the table they are appended to.
 """
 
 from __future__ import annotations
@@ -210,27 +210,66 @@ def stream_late_records(spark: SparkSession, base_dir: str, root: str | None = N
     return read_batches(spark, f"{root}/late", LATE_SCHEMA)
 
 
-def _first_copies(spark: SparkSession, base_dir: str, max_files: int | None) -> DataFrame:
+# ---- messages without their retries ------------------------------------------------
+
+def _messages(spark: SparkSession, base_dir: str, max_files: int | None) -> DataFrame:
     use_utc(spark)
-    log = read_log_stream(spark, base_dir, max_files).dropDuplicates(["partition", "offset"])
-    digest = F.coalesce(F.sha2(F.col("value"), 256), F.concat(F.lit("null@"), F.col("offset").cast("string")))
-    return log.groupBy(F.col("partition").alias("log_partition"), "timestamp", digest.alias("digest")).agg(
-        F.min_by(F.struct(F.col("offset").alias("log_offset"), F.col("value")), F.col("offset")).alias("first"))
+    return read_log_stream(spark, base_dir, max_files).select(
+        F.col("partition").alias("log_partition"), F.col("offset").alias("log_offset"), "timestamp", "value")
+
+
+def first_copies(messages: DataFrame) -> DataFrame:
+    """The lowest offset of each message; a null value never matches another record's."""
+    own = F.when(F.col("value").isNull(), F.col("log_offset")).alias("_own")
+    return messages.groupBy("log_partition", "timestamp", "value", own).agg(F.min("log_offset").alias("log_offset")).drop("_own")
+
+
+class MessageTable(LiveTable):
+    """Messages appended once each.  What was passed on before is looked up in the table itself.
+
+    Copies share their create time, so a batch reads only the table's rows
+    from its own stretch of time, and the stream keeps no state in memory.
+    """
+
+    def start(self, spark: SparkSession, base_dir: str, root: str, available_now: bool = False,
+              max_files_per_trigger: int | None = None) -> StreamingQuery:
+        rows = self.rows(spark, base_dir, max_files_per_trigger)
+        schema = StructType([*rows.schema.fields, StructField("_batch", LongType())])
+
+        def append(batch: DataFrame, batch_id: int) -> None:
+            # A stream's own session has adaptive execution off; this is a batch job and relies on it.
+            batch.sparkSession.conf.set("spark.sql.adaptive.enabled", "true")
+            new = first_copies(batch)
+            if batch_id:
+                span = batch.agg(F.min("timestamp").alias("start"), F.max("timestamp").alias("end")).first()
+                passed = (read_batches(batch.sparkSession, f"{root}/changes", schema)
+                          .filter((F.col("_batch") < batch_id) & F.col("timestamp").between(span.start, span.end)).alias("passed"))
+                same = [F.col(f"new.{c}").eqNullSafe(F.col(f"passed.{c}")) for c in self.keys]
+                # Of null values only the same record is a copy.  A copy that arrives late with a lower offset is taken in.
+                copy = F.when(F.col("new.value").isNull(), F.col("passed.log_offset") == F.col("new.log_offset")).otherwise(
+                    F.col("passed.log_offset") <= F.col("new.log_offset"))
+                new = new.alias("new").join(passed, [*same, copy], "left_anti")
+            changelog_sink(f"{root}/changes")(new.select(*rows.columns), batch_id)
+
+        writer = (rows.writeStream.foreachBatch(append)
+                  .option("checkpointLocation", f"{root}/_checkpoint").queryName(self.name))
+        return with_trigger(writer, available_now).start()
+
+    def read(self, spark: SparkSession, base_dir: str, root: str) -> DataFrame:
+        schema = self.rows(spark, base_dir, None).schema
+        return first_copies(read_batches(spark, f"{root}/changes", schema))
 
 
-FIRST_COPIES = LiveTable("stream_dedupe_retries", ["log_partition", "timestamp", "digest"], _first_copies)
+FIRST_COPIES = MessageTable("stream_dedupe_retries", ["log_partition", "timestamp", "value"], _messages)
 
 
 def stream_dedupe_retries(spark: SparkSession, base_dir: str, root: str | None = None,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """The live log with producer retries and export copies dropped, each message passed on once.
 
-    Copies share partition, value bytes and create time.  A streaming
-    aggregate keyed by (partition, create time, SHA-256 of the value) keeps
-    the lowest-offset copy of each message; a later copy can only re-state the
-    same row in the changelog, and reading it gives each message once.  Null
-    values never match anything: their key is their own position.
+    Copies share partition, value bytes and create time.  Each micro-batch
+    appends the lowest-offset copy of every message that the table does not
+    hold yet.  Null values never match anything but copies of their own record.
     """
     current = FIRST_COPIES.run(spark, base_dir, root, max_files_per_trigger)
-    return current.select("log_partition", "first.log_offset", "timestamp",
-                          raw_text(F.col("first.value")).alias("raw_event"))
+    return current.select("log_partition", "log_offset", "timestamp", raw_text(F.col("value")).alias("raw_event"))
