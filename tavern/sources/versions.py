@@ -145,6 +145,7 @@ class VersionedTable:
         if not old:
             return
         files = max(1, -(-sum(map(self.size, old)) // file_bytes))
-        folder = self.write_folder(self.read(version).repartition(files))
+        # Each new file takes whole pieces of old ones, which stay compressed on their way, unlike rows in a shuffle.
+        folder = self.write_folder(self.read(version).coalesce(files))
         # If another compaction came first, its rows stand and these are not used.
         self.commit(lambda now: {"folders": [folder, *(f for f in now["folders"] if f not in old)]} if old <= set(now["folders"]) else None)

@@ -67,6 +67,20 @@ def test_compaction_beside_a_running_stream(spark, tmp_path):
     assert sorted(r.log_offset for r in live.landed(spark, "purchases").collect()) == list(range(20))
 
 
+def test_compaction_moves_no_rows_between_tasks(spark, tmp_path):
+    table = VersionedTable(spark, "many_files", str(tmp_path))
+    table.append(spark.range(100).repartition(5))
+    spark.sparkContext.setJobGroup("compaction", "")
+    try:
+        table.compact()
+        jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("compaction")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    # A shuffle would make a job of two stages.
+    assert jobs and all(len(spark.sparkContext.statusTracker().getJobInfo(j).stageIds) == 1 for j in jobs)
+    assert sorted(r.id for r in table.read().collect()) == list(range(100)) and len(table.read().inputFiles()) == 1
+
+
 def test_a_stream_reads_only_its_own_table(spark, tmp_path):
     add_file(log_of(spark, [sword(1)]), tmp_path, 0)
     add_file(log_of(spark, [sword(2)], first=5), tmp_path, 0, "event_log_archive")
