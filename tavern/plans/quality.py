@@ -12,15 +12,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tavern.functions.events import document, is_object, raw_text, record_time_text, string_member
+from tavern.functions.events import (
+    GUILD_MEMBERS, PURCHASE_MEMBERS, document, is_guild_event, is_object, is_purchase, member, raw_text, record_time_text,
+)
 from tavern.operators.joins import small_side
 from tavern.operators.scan import add_buckets, previous_value, prior_flag, running_max_before, running_sums
-from tavern.plans.landing import LOG_EVENTS_SQL, guild_events, land_guilds_batch, land_purchases_batch
-from tavern.session import job_dir, use_utc
+from tavern.plans.landing import GUILD_COLUMNS, LOG_EVENTS_SQL, PURCHASE_COLUMNS, ROUTES, guild_events, write_table
+from tavern.session import job_dir, stored, use_utc
 from tavern.sources.log import POSITION, one_per_position, read_log
 from tavern.sources.tables import read_starter_guilds
 
 REASONS = ["null_value", "not_utf8", "not_json", "not_object", "no_event_type"]
+QUARANTINE_COLUMNS = ["log_partition", "log_offset", "reason", "raw_event"]
 
 
 def decode_envelope(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -34,21 +37,21 @@ def decode_envelope(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col("offset").alias("log_offset")))
 
 
-def classified(log: DataFrame) -> DataFrame:
-    """Records with ``event_type`` (string member or null) and ``reason`` (null when readable)."""
-    text = F.col("value").cast("string")
-    doc = document(F.col("value"))
+def classified(log: DataFrame, members=(("event_type", "event_type", "string"),)) -> DataFrame:
+    """Records with ``members`` (null unless readable) and ``reason`` (null when readable), each value parsed once."""
+    # As in ``with_members``: tied to the task id, the parse is not repeated in filters.
+    doc = F.when(F.spark_partition_id() >= 0, document(F.col("value")))
     rows = log.select(F.col("partition").alias("log_partition"), F.col("offset").alias("log_offset"),
-                      F.col("timestamp").alias("record_time"), "value", doc.alias("_doc"),
-                      is_object(F.col("value"), doc).alias("_obj"))
-    event_type = F.when(F.col("_obj"), string_member(F.col("_doc"), "event_type"))
-    rows = rows.withColumn("event_type", event_type)
+                      F.col("timestamp").alias("record_time"), "value", doc.alias("_doc"))
+    obj = is_object(F.col("value"), F.col("_doc"))
+    rows = rows.select("log_partition", "log_offset", "record_time", "value", F.col("_doc").isNotNull().alias("_json"), obj.alias("_obj"),
+                       *[F.when(obj, member(F.col("_doc"), name, kind)).alias(alias) for alias, name, kind in members])
     reason = (F.when(F.col("value").isNull(), "null_value")
-              .when(~F.is_valid_utf8(text), "not_utf8")
-              .when(F.col("_doc").isNull(), "not_json")
+              .when(~F.is_valid_utf8(F.col("value").cast("string")), "not_utf8")
+              .when(~F.col("_json"), "not_json")
               .when(~F.col("_obj"), "not_object")
               .when(F.col("event_type").isNull(), "no_event_type"))
-    return rows.withColumn("reason", reason).drop("_doc", "_obj")
+    return rows.withColumn("reason", reason).drop("_json", "_obj")
 
 
 def routed_to(event_type) -> F.Column:
@@ -76,13 +79,34 @@ def quarantine_rows(log: DataFrame) -> DataFrame:
                        raw_text(F.col("value")).alias("raw_event"))
 
 
+def sorted_records(log: DataFrame, keep_raw: bool = False) -> DataFrame:
+    """Every record that a landed table or the quarantine takes, with the members of all of them.
+
+    The tables pick their rows from here, so that the log is parsed once for
+    all.  ``raw_event`` is there for unreadable records, and for all with ``keep_raw``.
+    """
+    rows = classified(log, list(dict.fromkeys([*PURCHASE_MEMBERS, *GUILD_MEMBERS])))
+    bad = F.col("reason").isNotNull()
+    text = raw_text(F.col("value"))
+    return rows.filter(bad | is_purchase(F.col("event_type")) | is_guild_event(F.col("event_type"))).withColumn(
+        "raw_event", text if keep_raw else F.when(bad, text)).drop("value")
+
+
+def landed_rows(records: DataFrame, table: str, columns: list[str]) -> DataFrame:
+    """The rows of one landed table among ``sorted_records``."""
+    return (records.filter(ROUTES[table](F.col("event_type")))
+            .withColumn("timestamp", record_time_text(F.col("record_time"))).select(*columns))
+
+
 def quarantine_bad_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Land the readable records and set the others aside, with their reason, in a quarantine table."""
-    land_purchases_batch(spark, base_dir)
-    land_guilds_batch(spark, base_dir)
-    rows = one_per_position(quarantine_rows(read_log(spark, base_dir)))
+    use_utc(spark)
+    records = stored(one_per_position(sorted_records(read_log(spark, base_dir))), "records")
+    folder = job_dir(spark, "tables")
+    for table, columns in (("purchases", PURCHASE_COLUMNS), ("guilds", GUILD_COLUMNS)):
+        write_table(landed_rows(records, table, columns), table, f"{folder}/{table}")
     target = job_dir(spark, "quarantine")
-    rows.write.mode("overwrite").parquet(target)
+    records.filter(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS).write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
 
 

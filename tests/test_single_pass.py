@@ -4,7 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tavern.operators.scan import add_buckets
-from tavern.plans import models
+from tavern.plans import landing, models, quality
+from tavern.sources.log import read_log
+from tests.conftest import data_dir
 
 
 @pytest.fixture
@@ -37,3 +39,12 @@ def test_segments_compute_the_features_once(spark, counted, monkeypatch):
     monkeypatch.setattr(models, "player_features", lambda spark, base_dir: watched(features))
     assert len(models.player_segments(spark, "").collect()) == 60
     assert count.value == 60
+
+
+def test_quarantine_reads_the_log_once(spark, counted, monkeypatch):
+    watched, count = counted
+    base = data_dir("sf0.001")
+    for module in (quality, landing):
+        monkeypatch.setattr(module, "read_log", lambda spark, base_dir: watched(read_log(spark, base_dir)))
+    assert quality.quarantine_bad_records(spark, base).count() > 0
+    assert count.value == read_log(spark, base).count()
