@@ -17,11 +17,11 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 from tavern.functions.events import GUILD_MEMBERS, PURCHASE_MEMBERS
 from tavern.plans.landing import GUILD_COLUMNS, PURCHASE_COLUMNS, ROUTES, STORED_NAMES, route_rows
-from tavern.plans.quality import quarantine_rows
+from tavern.plans.quality import QUARANTINE_COLUMNS, landed_rows, sorted_records
 from tavern.session import job_dir, use_utc
-from tavern.sources.log import read_log_stream
+from tavern.sources.log import one_per_position, read_log_stream
 from tavern.sources.versions import VersionedTable
-from tavern.streaming.runner import run_to_end, with_trigger
+from tavern.streaming.runner import batch_folder, changelog_sink, read_batches, run_to_end, with_trigger
 
 MEMBERS = {"sword_purchases": PURCHASE_MEMBERS, "purchases": PURCHASE_MEMBERS, "guilds": GUILD_MEMBERS}
 COLUMNS = {"sword_purchases": PURCHASE_COLUMNS, "purchases": PURCHASE_COLUMNS, "guilds": GUILD_COLUMNS}
@@ -48,15 +48,6 @@ def route_stream(log_stream: DataFrame, table: str) -> DataFrame:
     return rows.select("raw_event", *[F.col(c).alias(STORED_NAMES.get(c, c)) for c in COLUMNS[table]])
 
 
-def start_sink(rows: DataFrame, name: str, root: str, available_now: bool) -> StreamingQuery:
-    """Append a stream to the folder ``root/name``, with a checkpoint of its own."""
-    writer = (rows.writeStream.format("parquet").outputMode("append")
-              .option("path", f"{root}/{name}").option("compression", "snappy")
-              .option("checkpointLocation", f"{root}/_checkpoints/{name}")
-              .queryName(f"land_{name}"))
-    return with_trigger(writer, available_now).start()
-
-
 def start_table_sink(rows: DataFrame, target: VersionedTable, root: str, available_now: bool) -> StreamingQuery:
     """Append a stream to a versioned table, each micro-batch once, with a checkpoint of its own."""
     writer = (rows.writeStream.foreachBatch(lambda batch, number: target.append(batch, "stream", number))
@@ -104,8 +95,8 @@ def land_guilds_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---- several tables at once -------------------------------------------------------
 
 def start_all_routes(spark: SparkSession, base_dir: str, root: str, available_now: bool = False,
-                     max_files_per_trigger: int | None = None, with_quarantine: bool = False) -> list[StreamingQuery]:
-    """Start one query per landed table (and optionally one for unreadable records) over one log stream.
+                     max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
+    """Start one query per landed table over one log stream.
 
     Each table has its own folder and checkpoint, so one that fails leaves the
     others running and is restarted alone with ``start_landing``.  Each query
@@ -113,11 +104,7 @@ def start_all_routes(spark: SparkSession, base_dir: str, root: str, available_no
     """
     use_utc(spark)
     log = read_log_stream(spark, base_dir, max_files_per_trigger)
-    queries = [start_table_sink(route_stream(log, table), landed_table(spark, table, root), root, available_now) for table in ROUTES]
-    if with_quarantine:
-        bad = quarantine_rows(log).dropDuplicates(["log_partition", "log_offset"])
-        queries.append(start_sink(bad, "quarantine", root, available_now))
-    return queries
+    return [start_table_sink(route_stream(log, table), landed_table(spark, table, root), root, available_now) for table in ROUTES]
 
 
 def run_all_to_end(queries: list[StreamingQuery]) -> None:
@@ -156,12 +143,49 @@ def landed_table_columns(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, ordinal int, column_name string, data_type string")
 
 
+def start_sorting(spark: SparkSession, base_dir: str, root: str, available_now: bool = False,
+                  max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Start one stream that lands all tables and puts unreadable records into the table ``quarantine``.
+
+    Each micro-batch is parsed once and written to ``root/records``, from
+    where the tables take their rows.  Copies of a record share its time, so
+    those of earlier batches are looked up there, in the batch's own stretch
+    of time; the stream keeps no state in memory.
+    """
+    use_utc(spark)
+    log = read_log_stream(spark, base_dir, max_files_per_trigger).select("partition", "offset", "timestamp", "value")
+    schema = StructType([*sorted_records(log, keep_raw=True).schema.fields, StructField("_batch", LongType())])
+    targets = {table: landed_table(spark, table, root) for table in ROUTES}
+    quarantine = VersionedTable(spark, "quarantine", root)
+    quarantine.declare(StructType([schema[c] for c in QUARANTINE_COLUMNS]))
+
+    def sort(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        # A stream's own session has adaptive execution off; these are batch jobs and rely on it.
+        session.conf.set("spark.sql.adaptive.enabled", "true")
+        new = one_per_position(sorted_records(batch, keep_raw=True))
+        if batch_id:
+            span = batch.agg(F.min("timestamp").alias("start"), F.max("timestamp").alias("end")).first()
+            landed_before = read_batches(session, f"{root}/records", schema).filter(
+                (F.col("_batch") < batch_id) & F.col("record_time").between(span.start, span.end))
+            new = new.join(landed_before.select("log_partition", "log_offset"), ["log_partition", "log_offset"], "left_anti")
+        changelog_sink(f"{root}/records")(new, batch_id)
+        records = session.read.schema(schema).parquet(batch_folder(f"{root}/records", batch_id))
+        for table, target in targets.items():
+            rows = landed_rows(records, table, ["raw_event", *COLUMNS[table]])
+            target.append(rows.select("raw_event", *[F.col(c).alias(STORED_NAMES.get(c, c)) for c in COLUMNS[table]]), "stream", batch_id)
+        quarantine.append(records.filter(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS), "stream", batch_id)
+
+    writer = (log.writeStream.foreachBatch(sort)
+              .option("checkpointLocation", f"{root}/_checkpoints/records").queryName("land_records"))
+    return with_trigger(writer, available_now).start()
+
+
 def stream_quarantine_bad_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Land the live log and divert unreadable records into a quarantine table."""
     root = job_dir(spark, "quarantine_stream")
-    run_all_to_end(start_all_routes(spark, base_dir, root, available_now=True, with_quarantine=True))
-    schema = "log_partition int, log_offset bigint, reason string, raw_event string"
-    return spark.read.schema(schema).parquet(f"{root}/quarantine")
+    run_to_end(start_sorting(spark, base_dir, root, available_now=True))
+    return VersionedTable(spark, "quarantine", root).read()
 
 
 def compact_landed_table(spark: SparkSession, base_dir: str) -> DataFrame:

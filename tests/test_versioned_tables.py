@@ -81,6 +81,21 @@ def test_compaction_moves_no_rows_between_tasks(spark, tmp_path):
     assert sorted(r.id for r in table.read().collect()) == list(range(100)) and len(table.read().inputFiles()) == 1
 
 
+def test_sorting_stream_takes_each_record_once(spark, tmp_path):
+    folder, root = tmp_path / "log", str(tmp_path / "tables")
+    folder.mkdir()
+    # The second file exports the last three records of the first again.
+    values = [sword(0), b"no event", None, sword(3), b"neither", sword(5)]
+    add_file(log_of(spark, values[:4]), folder, 0)
+    run_to_end(live.start_sorting(spark, str(folder), root, True))
+    add_file(log_of(spark, values[1:], first=1), folder, 1)
+    run_to_end(live.start_sorting(spark, str(folder), root, True))
+    assert sorted(r.log_offset for r in live.landed(spark, "purchases").collect()) == [0, 3, 5]
+    bad = VersionedTable(spark, "quarantine", root).read().collect()
+    assert sorted((r.log_offset, r.reason, r.raw_event) for r in bad) == [(1, "not_json", "no event"), (2, "null_value", None), (4, "not_json", "neither")]
+    assert not (tmp_path / "tables" / "_checkpoints" / "records" / "state").exists()
+
+
 def test_a_stream_reads_only_its_own_table(spark, tmp_path):
     add_file(log_of(spark, [sword(1)]), tmp_path, 0)
     add_file(log_of(spark, [sword(2)], first=5), tmp_path, 0, "event_log_archive")
