@@ -32,3 +32,17 @@ def merged_with_headers(event: Column, headers: Column) -> Column:
 
 def to_json_text(merged: Column) -> Column:
     return F.to_json(merged)
+
+
+def object_text(members: list[tuple[str, Column]]) -> Column:
+    """A JSON object of plain members, nulls written out."""
+    return F.to_json(F.struct(*[col.alias(name) for name, col in members]), {"ignoreNullFields": "false"})
+
+
+def text_with_headers(event: Column, headers: Column) -> Column:
+    """The JSON text of a non-empty flat ``event`` object with every header added behind its members.
+
+    The same text as that of ``merged_with_headers`` where no header has a member's
+    name, without turning each header into a variant.
+    """
+    return F.when(F.size(headers) > 0, F.concat(F.rtrim(event, F.lit("}")), F.lit(","), F.substring(F.to_json(headers), 2, 1 << 30))).otherwise(event)

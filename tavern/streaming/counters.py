@@ -22,18 +22,19 @@ when it was seen before (a request shipped twice) and stops the job otherwise
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tavern.operators.scan import add_buckets, previous_value, running_max_before, running_sums
 from tavern.plans.requests import EVENT_COLUMNS, event_rows, publish_events, with_value
-from tavern.session import job_dir, use_utc
+from tavern.session import job_dir, stored, use_utc
 from tavern.sources.requests import read_requests_stream
 from tavern.sources.tables import read_item_prices, read_starter_guilds
 from tavern.streaming.runner import batch_folder, read_batches, run_to_end, with_trigger
 
 GUILD_STATE = "guild_name string, guild_member_cnt bigint"
 MARKER = "total bigint, max_seq bigint"
+SEQS_PER_BLOCK = 1 << 16
 SEEN = "first_seq bigint, last_seq bigint"
 EVENTS = ("seq bigint, ts timestamp, event_type string, host string, type string, cost bigint, "
           "guild_name string, guild_member_cnt bigint, tot_guild_member_cnt bigint, value string, _batch long")
@@ -51,6 +52,18 @@ def joined_runs(runs: DataFrame) -> DataFrame:
     return rows.groupBy("_run").agg(F.min("first_seq").alias("first_seq"), F.max("last_seq").alias("last_seq")).drop("_run")
 
 
+def seq_runs(seqs: DataFrame) -> DataFrame:
+    """Runs of consecutive numbers in ``seq``, each within one block of ``SEQS_PER_BLOCK``; repeated numbers count once."""
+    place = F.dense_rank().over(Window.partitionBy("_block").orderBy("seq"))
+    rows = seqs.select("seq", F.floor(F.col("seq") / SEQS_PER_BLOCK).alias("_block")).withColumn("_run", F.col("seq") - place)
+    return rows.groupBy("_block", "_run").agg(F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq")).drop("_block", "_run")
+
+
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 class CounterState:
     """Snapshots that one batch leaves for the next, each in a folder of its batch."""
 
@@ -76,8 +89,7 @@ class CounterState:
         self.spark.createDataFrame([(total, max_seq)], MARKER).write.mode("overwrite").parquet(f"{folder}/marker")
         self._written[batch_id] = folder
         for old in [b for b in self._written if b < batch_id - 1]:
-            path = self.spark._jvm.org.apache.hadoop.fs.Path(self._written.pop(old))
-            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+            remove_folder(self.spark, self._written.pop(old))
 
 
 def process_batch(spark: SparkSession, base_dir: str, root: str, batch: DataFrame, batch_id: int,
@@ -102,9 +114,9 @@ def process_batch(spark: SparkSession, base_dir: str, root: str, batch: DataFram
         rows = batch.filter(F.col("seq") > max_seq)
 
     # The events are computed once; all that follows reads them as written.
-    folder = batch_folder(f"{root}/events", batch_id)
+    folder, scratch = batch_folder(f"{root}/events", batch_id), job_dir(spark, "request_events_batch")
     (with_value(event_rows(rows, read_item_prices(spark, base_dir), read_starter_guilds(spark, base_dir),
-                           known=known if batch_id else None, initial_total=total))
+                           known=known if batch_id else None, initial_total=total, folder=scratch))
      .select(*EVENT_COLUMNS, "value", F.lit(batch_id).cast("long").alias("_batch"))
      .write.mode("overwrite").parquet(folder))
     events = spark.read.schema(EVENTS).parquet(folder)
@@ -114,11 +126,17 @@ def process_batch(spark: SparkSession, base_dir: str, root: str, batch: DataFram
         F.max_by("guild_member_cnt", "seq").alias("guild_member_cnt"))
     new_total = events.filter(F.col("tot_guild_member_cnt").isNotNull()).agg(
         F.max_by("tot_guild_member_cnt", "seq")).first()[0]
-    batch_max = rows.agg(F.max("seq")).first()[0]
-    seqs = rows.select(F.col("seq").alias("first_seq"), F.col("seq").alias("last_seq")).distinct()
+    runs = stored(seq_runs(rows), "runs", scratch)
+    batch_max = runs.agg(F.max("last_seq")).first()[0]
+    # Only runs at the ends of a block, or where this batch begins, can continue one another.
+    first, last = F.pmod("first_seq", F.lit(SEQS_PER_BLOCK)), F.pmod("last_seq", F.lit(SEQS_PER_BLOCK))
+    open_new = (first == 0) | (last == SEQS_PER_BLOCK - 1) | F.col("first_seq").eqNullSafe(F.lit(max_seq).cast("long") + 1)
+    open_seen = F.col("last_seq").eqNullSafe(F.lit(max_seq).cast("long"))
+    joined = joined_runs(seen.filter(open_seen).unionByName(runs.filter(open_new)))
     state.write(batch_id, known.join(latest, "guild_name", "left_anti").unionByName(latest),
-                joined_runs(seen.unionByName(seqs)),
+                joined.unionByName(seen.filter(~open_seen)).unionByName(runs.filter(~open_new)),
                 total if new_total is None else new_total, max_seq if batch_max is None else batch_max)
+    remove_folder(spark, scratch)
 
 
 def start_request_events(spark: SparkSession, base_dir: str, root: str, available_now: bool = False,
